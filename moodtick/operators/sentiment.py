@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtick import schemas
+from moodtick.functions.lexicon import NEGATIVE_WORDS, POSITIVE_WORDS
 from moodtick.operators.posts import Scorer, latest_in_hour, lexicon_scorer, tagged_scored_posts
 from moodtick.session import ship_library
 
@@ -63,12 +64,11 @@ def sentiment_by_coin_dedup(posts: DataFrame, scorer: Scorer = lexicon_scorer) -
 ModelFactory = Callable[[], Callable[[list[str]], Iterable[tuple[str, float]]]]
 
 
-def lexicon_model() -> Callable[[list[str]], list[tuple[str, float]]]:
+def lexicon_model(positive=POSITIVE_WORDS, negative=NEGATIVE_WORDS) -> Callable[[list[str]], list[tuple[str, float]]]:
     """The stand-in word-list model in classifier form: label and confidence."""
     import re
 
-    from moodtick.functions.lexicon import NEGATIVE_WORDS, POSITIVE_WORDS
-    pos, neg = set(POSITIVE_WORDS), set(NEGATIVE_WORDS)
+    pos, neg = set(positive), set(negative)
 
     def predict(texts: list[str]) -> list[tuple[str, float]]:
         out = []
