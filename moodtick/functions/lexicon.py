@@ -16,14 +16,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _token_regex(words) -> str:
+    """Matches a word that is a whole run of a-z letters: a token of the split on [^a-z]+."""
+    return "(?<![a-z])(?:" + "|".join(words) + ")(?![a-z])"
+
+
 def lexicon_counts(text: Column | str, positive=POSITIVE_WORDS, negative=NEGATIVE_WORDS,
                    max_chars: int = MAX_SCORED_CHARS) -> tuple[Column, Column]:
     """Counts of positive and negative tokens among the a-z runs of the lower-cased
-    first ``max_chars`` characters."""
+    first ``max_chars`` characters.
+
+    One native regex count per list (no per-token lambda): a word matches only
+    where it is not touched by another a-z letter, i.e. where it is a whole token.
+    """
     head = F.lower(F.substring(F.coalesce(_col(text), F.lit("")), 1, max_chars))
-    tokens = F.split(head, "[^a-z]+")
-    pos = F.size(F.filter(tokens, lambda t: t.isin(*positive)))
-    neg = F.size(F.filter(tokens, lambda t: t.isin(*negative)))
+    pos = F.regexp_count(head, F.lit(_token_regex(positive)))
+    neg = F.regexp_count(head, F.lit(_token_regex(negative)))
     return pos, neg
 
 

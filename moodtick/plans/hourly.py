@@ -13,7 +13,7 @@ from moodtick.functions.numbers import to_store_decimal
 from moodtick.operators import joins, prices as price_ops, sentiment as sentiment_ops
 from moodtick.operators.posts import Scorer, lexicon_scorer
 from moodtick.plans import sql_parts as q
-from moodtick.session import new_work_dir, use_utc
+from moodtick.session import new_work_dir, spread, stage, use_utc
 from moodtick.sinks import history, snapshot_store
 from moodtick.sources import landed
 from moodtick.sources.snapshots import typed_snapshots
@@ -47,16 +47,16 @@ def run_hourly_job(spark: SparkSession, landed_posts: DataFrame, landed_ticks: D
     Corrupt and untimed records are appended to the quarantine table with their
     file key; the result replaces the history partitions of its hours; one
     snapshot per result row is upserted under (coin, run time).  The result is
-    checkpointed once so both sinks read it without recomputing the plan.
+    staged once as a table so both sinks read it without recomputing the plan.
     """
     use_utc(spark)
     run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    posts = _in_hours(landed.scan_posts(landed_posts), hours)
+    posts = spread(_in_hours(landed.scan_posts(landed_posts), hours))
     ticks = _in_hours(landed.valid_ticks(landed_ticks), hours)
     rejects = landed.post_quarantine(landed_posts).unionByName(landed.tick_quarantine(landed_ticks))
     rejects.write.mode("append").parquet(quarantine_path)
 
-    result = hourly_result(posts, ticks, scorer).checkpoint()
+    result = stage(hourly_result(posts, ticks, scorer), "hourly")
     history.write_history(result, history_path)
     snapshot_store.upsert(spark, store_path, snapshot_store.to_items(result, run_time.isoformat(timespec="microseconds")))
     return result
@@ -74,7 +74,7 @@ def hourly_sentiment_price(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_sentiment_price_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship result without writing anything."""
     use_utc(spark)
-    return hourly_result(landed.scan_posts(read_table(spark, folder, "post_files")),
+    return hourly_result(spread(landed.scan_posts(read_table(spark, folder, "post_files"))),
                          landed.valid_ticks(read_table(spark, folder, "tick_files")))
 
 
@@ -85,7 +85,7 @@ def event_hour_sentiment_price(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship bucketed by each record's own time instead of its landing hour;
     posts without a valid time drop."""
     use_utc(spark)
-    posts = (landed.scan_posts(read_table(spark, folder, "post_files"))
+    posts = (spread(landed.scan_posts(read_table(spark, folder, "post_files")))
              .withColumn("ts_hour", hour_of(parse_iso_time("timestamp"))).where(F.col("ts_hour").isNotNull()))
     ticks = landed.valid_ticks(read_table(spark, folder, "tick_files")).withColumn("ts_hour", F.col("event_hour"))
     return hourly_result(posts, ticks).select(*RESULT_COLUMNS[:6])
@@ -105,7 +105,7 @@ SELECT s.coin, s.ts_hour, p.price_usd, p.price_sample_count, s.sentiment_label,
 def join_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Which (coin, hour) groups have posts, ticks or both: what the inner join drops."""
     use_utc(spark)
-    sentiment = sentiment_ops.sentiment_by_coin(landed.scan_posts(read_table(spark, folder, "post_files")))
+    sentiment = sentiment_ops.sentiment_by_coin(spread(landed.scan_posts(read_table(spark, folder, "post_files"))))
     prices = price_ops.hourly_price(landed.valid_ticks(read_table(spark, folder, "tick_files")))
     return joins.join_coverage(sentiment, prices)
 
@@ -165,7 +165,7 @@ def replay_hourly_runs(spark: SparkSession, folder: str, hours_per_batch: int =
     use_utc(spark)
     store = store or f"{new_work_dir(spark, 'replay')}/store"
     progress = f"{store}_progress"
-    posts = landed.scan_posts(read_table(spark, folder, "post_files"))
+    posts = spread(landed.scan_posts(read_table(spark, folder, "post_files")))
     ticks = landed.valid_ticks(read_table(spark, folder, "tick_files"))
     all_hours = (posts.select("ts_hour").unionByName(ticks.select("ts_hour")).where(F.col("ts_hour").isNotNull())
                  .distinct().orderBy("ts_hour"))

@@ -8,14 +8,14 @@ from moodtick.functions.coins import infer_coin as infer_coin_expr
 from moodtick.functions.lexicon import lexicon_score, sign_label
 from moodtick.operators import engagement, posts as post_ops, sentiment as sentiment_ops
 from moodtick.plans import sql_parts as q
-from moodtick.session import use_utc
+from moodtick.session import spread, use_utc
 from moodtick.sources import landed
 from moodtick.sources.tables import read_table
 
 
 def valid_posts(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return landed.scan_posts(read_table(spark, folder, "post_files"))
+    return spread(landed.scan_posts(read_table(spark, folder, "post_files")))
 
 
 def scan_posts_json(spark: SparkSession, folder: str) -> DataFrame:

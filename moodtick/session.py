@@ -54,3 +54,27 @@ def ship_library() -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(moodtick)
+
+
+def spread(df):
+    """Round-robin a batch DataFrame over the default parallelism when its scan
+    yields fewer partitions (e.g. a single large row group), so CPU-heavy
+    per-row work uses every core.  Inputs that already have enough splits and
+    streaming DataFrames are returned unchanged."""
+    if df.isStreaming:
+        return df
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
+def stage(df, name: str):
+    """Writes ``df`` once to a new folder under the shared folder and reads it back.
+
+    Used where a result feeds several sinks: the plan runs once, and the lineage
+    is cut at a table that survives the loss of executors.
+    """
+    path = new_work_dir(df.sparkSession, f"stage-{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

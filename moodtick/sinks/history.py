@@ -15,10 +15,14 @@ def write_history(result: DataFrame, path: str, mode: str = "replace") -> None:
     ``replace`` (default) overwrites only the partitions present in ``result``
     (dynamic partition overwrite), so re-running an hour leaves no duplicates;
     ``append`` keeps earlier rows.  Rows are clustered by partition first so
-    each partition is written as one file.
+    each partition is written as one file; the explicit partition count keeps
+    adaptive execution from folding the (tiny) result into a single writer task
+    that would then create every partition's file in turn.
     """
     out = result.select(*[f.name for f in schemas.HOURLY_RESULT.fields])
-    writer = out.repartition(*schemas.HISTORY_PARTITIONS).write.partitionBy(*schemas.HISTORY_PARTITIONS)
+    writers = result.sparkSession.sparkContext.defaultParallelism
+    clustered = out.repartition(writers, *schemas.HISTORY_PARTITIONS)
+    writer = clustered.write.partitionBy(*schemas.HISTORY_PARTITIONS)
     if mode == "replace":
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     elif mode == "append":

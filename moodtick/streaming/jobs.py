@@ -18,6 +18,7 @@ from moodtick.plans import feeds
 from moodtick.plans.hourly import hourly_result
 from moodtick.sinks import fs, history, snapshot_store
 from moodtick.sources import landed, notices
+from moodtick.session import stage
 from moodtick.streaming.io import start, write_batch
 
 
@@ -132,7 +133,7 @@ def recompute_hours(spark: SparkSession, posts_stream: DataFrame, ticks_stream:
         if hours:
             posts = landed.scan_posts(read_posts(hours)).where(F.col("ts_hour").isin(hours))
             ticks = landed.valid_ticks(read_ticks(hours)).where(F.col("ts_hour").isin(hours))
-            result = hourly_result(posts, ticks).checkpoint()
+            result = stage(hourly_result(posts, ticks), f"recompute-{batch_id}")
             history.clear_emptied_hours(spark, history_path, hours, result)
             history.write_history(result, history_path)
             if store_path:
