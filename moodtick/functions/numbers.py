@@ -45,3 +45,21 @@ def to_store_decimal(x: Column | str) -> Column:
 
 def from_store_decimal(x: Column | str) -> Column:
     return _col(x).cast("double")
+
+
+def _without_decimals(t):
+    from pyspark.sql.types import ArrayType, DecimalType, DoubleType, MapType, StructField, StructType
+    if isinstance(t, DecimalType):
+        return DoubleType()
+    if isinstance(t, ArrayType):
+        return ArrayType(_without_decimals(t.elementType), t.containsNull)
+    if isinstance(t, MapType):
+        return MapType(_without_decimals(t.keyType), _without_decimals(t.valueType), t.valueContainsNull)
+    if isinstance(t, StructType):
+        return StructType([StructField(f.name, _without_decimals(f.dataType), f.nullable) for f in t.fields])
+    return t
+
+
+def decimals_to_double(df):
+    """Every decimal in ``df``, at any depth of structs, arrays and maps, read back as a double."""
+    return df.select(*[F.col(f.name).cast(_without_decimals(f.dataType)).alias(f.name) for f in df.schema.fields])

@@ -36,6 +36,12 @@ def in_range(snapshots: DataFrame, start: TimeBound = None, end: TimeBound = Non
     return out
 
 
+def order_series(df: DataFrame, *keys: str) -> DataFrame:
+    """Sorts a result for presentation (coin then time by default); applied at
+    the output only, never inside a plan."""
+    return df.orderBy(*(keys or ("coin_key", "ts")))
+
+
 def distinct_coins(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy("coin_key").agg(F.min("coin_display").alias("coin_display"))
 

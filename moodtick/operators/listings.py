@@ -10,6 +10,15 @@ FORUMS = ("Bitcoin", "ethereum", "dogecoin")
 POSTS_PER_FORUM = 20
 
 
+def union_feeds(*frames: DataFrame) -> DataFrame:
+    """Concatenates per-forum (or per-source) results, keeping duplicates;
+    columns missing from a frame are NULL."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def latest_listing(submissions: DataFrame) -> DataFrame:
     """Each (subreddit, id) once, from its latest listing (ties to the greater request id)."""
     latest = F.struct("created_utc", "score", "num_comments")

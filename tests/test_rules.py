@@ -183,3 +183,28 @@ def test_notices_skip_bad_messages(spark):
     reasons = {r.message_id: r.reason for r in notices.notice_rejects(df).collect()}
     assert reasons == {"m2": "no_records", "m3": "empty_records", "m4": "missing_bucket_or_key",
                        "m5": "unparseable_body"}
+
+
+def test_prepare_posts_adapts_columns(spark):
+    from moodtick.operators.posts import prepare_posts
+    df = spark.createDataFrame([(1756685100.0, "positive")], "created_utc double, sentiment string")
+    r = prepare_posts(df).first()
+    assert r.event_hour == dt.datetime(2025, 9, 1, 0) and r.sentiment_label == "positive" and r.sentiment_score is None
+    with pytest.raises(ValueError):
+        prepare_posts(spark.createDataFrame([(1,)], "x long"))
+
+
+def test_nested_decimals_read_back_as_doubles(spark):
+    from moodtick.functions.numbers import decimals_to_double
+    df = spark.sql("SELECT CAST(1.5 AS DECIMAL(38,18)) AS a, array(CAST(2.25 AS DECIMAL(38,18))) AS b, "
+                   "map('k', named_struct('x', CAST(0.5 AS DECIMAL(38,18)))) AS c")
+    r = decimals_to_double(df).first()
+    assert r.a == 1.5 and r.b == [2.25] and r.c["k"].x == 0.5
+    assert "decimal" not in decimals_to_double(df).schema.simpleString()
+
+
+def test_union_feeds_keeps_duplicates(spark):
+    from moodtick.operators.listings import union_feeds
+    a = spark.createDataFrame([("1", "Bitcoin")], "id string, subreddit string")
+    b = spark.createDataFrame([("1",)], "id string")
+    assert union_feeds(a, b, a).count() == 3
