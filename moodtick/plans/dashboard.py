@@ -26,13 +26,8 @@ def scan_snapshots(spark: SparkSession, folder: str, n: int | None = None) -> Da
     return snap.scan_snapshots(_items(spark, folder), n)
 
 
-def _num(c: str) -> str:
-    return f"(CASE WHEN NOT isnan(try_cast(trim({c}) AS DOUBLE)) THEN try_cast(trim({c}) AS DOUBLE) END)"
-
-
-def _whole(c: str) -> str:
-    d = _num(c)
-    return f"coalesce(try_cast(trim({c}) AS BIGINT), CASE WHEN {d} = floor({d}) THEN {d}::BIGINT END)"
+_num = q.number
+_whole = q.whole
 
 
 def _display(k: str) -> str:

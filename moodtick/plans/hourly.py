@@ -125,6 +125,11 @@ def decimal_round_trip(spark: SparkSession, folder: str) -> DataFrame:
                     "sentiment_score", to_store_decimal("sentiment_score").alias("sentiment_score_dec"))
 
 
+DECIMAL_ROUND_TRIP_SQL = f"""SELECT coin, ts_hour, price_usd, CAST(CAST(price_usd AS VARCHAR) AS DECIMAL(38,18)) AS price_usd_dec,
+       sentiment_score, CAST(CAST(sentiment_score AS VARCHAR) AS DECIMAL(38,18)) AS sentiment_score_dec
+  FROM {q.HOURLY_RESULT}"""
+
+
 def existing_items(snapshot_items: DataFrame) -> DataFrame:
     """Every exported item as a store row: numbers parsed (NULL when not
     numeric), no row dropped."""
@@ -151,39 +156,53 @@ def upsert_snapshots(spark: SparkSession, folder: str, hour: dt.datetime | None
     return snapshot_store.read_store_doubles(spark, store)
 
 
+UPSERT_SNAPSHOTS_SQL = f"""WITH r AS (SELECT * FROM {q.HOURLY_RESULT}),
+h AS (SELECT max(ts_hour) AS h FROM r),
+new AS (SELECT coin, strftime(h.h + INTERVAL 1 HOUR, '%Y-%m-%dT%H:%M:%S.%f') AS current_ts, price_usd,
+               price_sample_count, sentiment_label, sentiment_score FROM r, h WHERE r.ts_hour = h.h),
+old AS (SELECT DISTINCT coin, current_ts, {q.number('price_usd')} AS price_usd,
+               {q.whole('price_sample_count')} AS price_sample_count, sentiment_label,
+               {q.number('sentiment_score')} AS sentiment_score FROM snapshot_items)
+SELECT * FROM new
+UNION ALL
+SELECT * FROM old WHERE NOT EXISTS (SELECT 1 FROM new WHERE new.coin = old.coin AND new.current_ts = old.current_ts)"""
+
+
 def replay_hourly_runs(spark: SparkSession, folder: str, hours_per_batch: int = 24,
                        store: str | None = None) -> DataFrame:
     """Backfill: runs the hourly job for every ingest hour in ascending order.
 
-    Each hour is its own run: it sees only its own hour's files and its items
-    are stamped with run time = hour + 1h.  Consecutive hours are committed
-    ``hours_per_batch`` at a time, oldest first, each commit being a new store
-    version plus a progress record; a restart (same ``store``) resumes after the
-    last committed hour.  Only the list of hours (bounded by the time span, not
-    the data) reaches the driver.
+    Each hour is its own run: its rows come only from its own hour's files and
+    are stamped with run time = hour + 1h.  The rows of all hours are computed
+    in one pass (grouping by hour keeps the runs independent) and staged as a
+    table, so the inputs are scanned once however many hours there are.  Runs
+    are then committed oldest first, ``hours_per_batch`` at a time, each commit
+    being a new store version plus a progress record; a restart with the same
+    ``store`` resumes after the last committed hour.  Only the list of hours
+    (bounded by the time span, not the data) reaches the driver.
     """
+    from moodtick.sinks import fs
+
     use_utc(spark)
     store = store or f"{new_work_dir(spark, 'replay')}/store"
     progress = f"{store}_progress"
     posts = spread(landed.scan_posts(read_table(spark, folder, "post_files")))
     ticks = landed.valid_ticks(read_table(spark, folder, "tick_files"))
     all_hours = (posts.select("ts_hour").unionByName(ticks.select("ts_hour")).where(F.col("ts_hour").isNotNull())
-                 .distinct().orderBy("ts_hour"))
-    done = None
-    from moodtick.sinks import fs
-    if fs.exists(spark, progress):
-        done = spark.read.parquet(progress).agg(F.max("ts_hour")).first()[0]
+                 .distinct())
+    done = spark.read.parquet(progress).agg(F.max("ts_hour")).first()[0] if fs.exists(spark, progress) else None
     if done is not None:
         all_hours = all_hours.where(F.col("ts_hour") > F.lit(done))
-    hours = [r[0] for r in all_hours.toLocalIterator()]
-    for i in range(0, len(hours), hours_per_batch):
-        batch = hours[i:i + hours_per_batch]
-        p = posts.where(F.col("ts_hour").isin(batch))
-        t = ticks.where(F.col("ts_hour").isin(batch))
-        rows = hourly_result(p, t)
+    hours = sorted(r[0] for r in all_hours.toLocalIterator())
+    if hours:
+        staged = stage(hourly_result(posts.where(F.col("ts_hour") >= F.lit(hours[0])),
+                                     ticks.where(F.col("ts_hour") >= F.lit(hours[0]))), "replay")
         run_ts = iso_local_micros(F.col("ts_hour") + F.expr("INTERVAL 1 HOUR"))
-        snapshot_store.upsert(spark, store, snapshot_store.to_items(rows, run_ts))
-        spark.createDataFrame([(h,) for h in batch], "ts_hour timestamp").write.mode("append").parquet(progress)
+        for i in range(0, len(hours), hours_per_batch):
+            batch = hours[i:i + hours_per_batch]
+            rows = staged.where(F.col("ts_hour").between(F.lit(batch[0]), F.lit(batch[-1])))
+            snapshot_store.upsert(spark, store, snapshot_store.to_items(rows, run_ts))
+            spark.createDataFrame([(h,) for h in batch], "ts_hour timestamp").write.mode("append").parquet(progress)
     out = snapshot_store.read_store_doubles(spark, store)
     return out.select("coin", F.to_timestamp("current_ts").alias("current_ts"), "price_usd", "price_sample_count",
                       "sentiment_label", "sentiment_score")
