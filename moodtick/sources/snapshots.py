@@ -26,14 +26,17 @@ def typed_snapshots(items: DataFrame, keep_bad_time: bool = False) -> DataFrame:
     """Numbers and times coerced, coin key and display name added.
 
     Numbers that are NULL, empty, non-numeric or NaN become NULL; the sample
-    count must be whole.  Rows whose ``current_ts`` is not an ISO-8601
-    date-time drop unless ``keep_bad_time``.
+    count must be whole.  ``ts`` is the ``timestamp`` column when present, else
+    ``current_ts``; rows whose time is not an ISO-8601 date-time drop unless
+    ``keep_bad_time``.
     """
     check_columns(items)
     count = F.col("price_sample_count") if "price_sample_count" in items.columns else F.lit(None).cast("string")
+    # The time axis is the item's own 'timestamp' when the export has one, else its run time.
+    time_col = "timestamp" if "timestamp" in items.columns else "current_ts"
     typed = items.select(
         "coin", "current_ts",
-        parse_iso_time("current_ts").alias("ts"),
+        parse_iso_time(F.col(time_col).cast("string")).alias("ts"),
         coin_key("coin").alias("coin_key"),
         to_double("price_usd").alias("price_usd"),
         to_whole(count).alias("price_sample_count"),
