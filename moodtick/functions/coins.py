@@ -49,9 +49,13 @@ def infer_coin(subreddit: Column | str = "subreddit", title: Column | str = "tit
     return tag
 
 
+# Leading or trailing white space, Unicode-aware (tabs, no-break and ideographic spaces included).
+_OUTER_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+
+
 def coin_key(coin: Column | str = "coin") -> Column:
-    """Coin text trimmed and lower-cased."""
-    return F.lower(F.trim(_col(coin)))
+    """Coin text with outer white space removed, lower-cased."""
+    return F.lower(F.regexp_replace(_col(coin), _OUTER_SPACE, ""))
 
 
 def title_case(text: Column | str) -> Column:

@@ -37,8 +37,10 @@ def _display(k: str) -> str:
             f"ELSE {titled} END)")
 
 
-TYPED_SNAPSHOTS = f"""(SELECT coin, current_ts, {q.iso_time('current_ts')} AS ts, lower(trim(coin)) AS coin_key,
-       {_display('lower(trim(coin))')} AS coin_display, {_num('price_usd')} AS price_usd,
+_KEY = r"lower(regexp_replace(coin, '^\s+|\s+$', '', 'g'))"
+
+TYPED_SNAPSHOTS = f"""(SELECT coin, current_ts, {q.iso_time('current_ts')} AS ts, {_KEY} AS coin_key,
+       {_display(_KEY)} AS coin_display, {_num('price_usd')} AS price_usd,
        {_whole('price_sample_count')} AS price_sample_count, sentiment_label, {_num('sentiment_score')} AS sentiment_score
   FROM snapshot_items WHERE {q.iso_time('current_ts')} IS NOT NULL)"""
 

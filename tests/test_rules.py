@@ -208,3 +208,9 @@ def test_union_feeds_keeps_duplicates(spark):
     a = spark.createDataFrame([("1", "Bitcoin")], "id string, subreddit string")
     b = spark.createDataFrame([("1",)], "id string")
     assert union_feeds(a, b, a).count() == 3
+
+
+def test_coin_key_strips_any_outer_space(spark):
+    from moodtick.functions.coins import coin_key
+    df = spark.createDataFrame([("\tBitcoin \n",), ("　Shiba_Inu ",), ("usd coin",)], "c string")
+    assert [r[0] for r in df.select(coin_key("c")).collect()] == ["bitcoin", "shiba_inu", "usd coin"]
