@@ -46,8 +46,10 @@ def clear_emptied_hours(spark: SparkSession, path: str, touched_hours: list, res
     """
     if not touched_hours or not fs.exists(spark, path):
         return
+    # A predicate on the partition columns only, so just the touched hours' folders are listed.
+    names = [h.strftime("%Y/%m/%d/%H") for h in touched_hours]
     existing = (read_history(spark, path)
-                .where(F.col("ts_hour").isin(touched_hours))
+                .where(F.concat_ws("/", "year", "month", "day", "hour").isin(names))
                 .select(*schemas.HISTORY_PARTITIONS).distinct())
     gone = existing.join(result.select(*schemas.HISTORY_PARTITIONS).distinct(), schemas.HISTORY_PARTITIONS,
                          "left_anti")

@@ -30,7 +30,9 @@ def new_posts(posts_stream: DataFrame, output: str, quarantine: str, checkpoint:
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         write_batch(landed.scan_posts(batch), output, batch_id)
-        write_batch(landed.post_quarantine(batch), quarantine, batch_id)
+        rejects = landed.post_quarantine(batch)
+        if not rejects.isEmpty():
+            write_batch(rejects, quarantine, batch_id)
         batch.unpersist()
 
     return start(posts_stream, checkpoint, handle, **trigger)
