@@ -33,3 +33,29 @@ def join_coverage(sentiment: DataFrame, prices: DataFrame) -> DataFrame:
     return j.select("coin", "ts_hour", F.coalesce("post_count", F.lit(0)).cast("long").alias("post_count"),
                     F.coalesce("price_sample_count", F.lit(0)).cast("long").alias("price_sample_count"),
                     status.alias("status"))
+
+
+def sentiment_price_lead_lag(hourly: DataFrame) -> DataFrame:
+    """Per coin: how well an hour's mean sentiment tracks the price return into
+    the next hour.
+
+    Each (coin, hour) row of the hourly result is paired with the same coin's
+    row exactly one hour later (no pair across a gap); the return is
+    next price / price - 1.  Pearson correlation over the pairs is NULL with
+    fewer than two pairs or a constant series.  Both sides are the small
+    aggregated result, so the self-join shuffles hours, not posts.
+    """
+    now = hourly.select("coin", "ts_hour", "sentiment_score", F.col("price_usd").alias("p0"))
+    later = hourly.select("coin", (F.col("ts_hour") - F.expr("INTERVAL 1 HOUR")).alias("ts_hour"),
+                          F.col("price_usd").alias("p1"))
+    pairs = (now.join(later, ["coin", "ts_hour"], "inner")
+             .select("coin", "sentiment_score", F.try_divide(F.col("p1"), F.col("p0")).alias("_ratio"))
+             .where(F.col("sentiment_score").isNotNull() & F.col("_ratio").isNotNull())
+             .withColumn("next_return", F.col("_ratio") - F.lit(1.0)))
+    agg = pairs.groupBy("coin").agg(
+        F.count(F.lit(1)).alias("pairs"), F.avg("sentiment_score").alias("mean_sentiment"),
+        F.avg("next_return").alias("mean_next_return"),
+        F.covar_samp("sentiment_score", "next_return").alias("_cov"),
+        F.stddev_samp("sentiment_score").alias("_ss"), F.stddev_samp("next_return").alias("_sr"))
+    corr = F.when((F.col("_ss") > 0) & (F.col("_sr") > 0), F.try_divide(F.col("_cov"), F.col("_ss") * F.col("_sr")))
+    return agg.select("coin", "pairs", "mean_sentiment", "mean_next_return", corr.alias("sentiment_return_corr"))

@@ -118,6 +118,22 @@ JOIN_COVERAGE_SQL = f"""SELECT coalesce(s.coin, p.coin) AS coin, coalesce(s.ts_h
     ON s.coin = p.coin AND s.ts_hour = p.ts_hour"""
 
 
+def sentiment_price_lead_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per coin: correlation of hourly mean sentiment with the next hour's price return."""
+    return joins.sentiment_price_lead_lag(hourly_sentiment_price_plan(spark, folder))
+
+
+SENTIMENT_PRICE_LEAD_LAG_SQL = f"""WITH r AS (SELECT * FROM {q.HOURLY_RESULT}),
+pairs AS (
+  SELECT a.coin, a.sentiment_score AS s, b.price_usd / a.price_usd - 1 AS ret
+    FROM r a JOIN r b ON a.coin = b.coin AND b.ts_hour = a.ts_hour + INTERVAL 1 HOUR
+   WHERE a.sentiment_score IS NOT NULL AND a.price_usd IS NOT NULL AND a.price_usd <> 0 AND b.price_usd IS NOT NULL)
+SELECT coin, count(*)::BIGINT AS pairs, avg(s) AS mean_sentiment, avg(ret) AS mean_next_return,
+       CASE WHEN stddev_samp(s) > 0 AND stddev_samp(ret) > 0 THEN covar_samp(s, ret) / (stddev_samp(s) * stddev_samp(ret))
+       END AS sentiment_return_corr
+  FROM pairs GROUP BY coin"""
+
+
 def decimal_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Flagship numbers as the decimals the snapshot writer stores."""
     r = hourly_sentiment_price_plan(spark, folder)
