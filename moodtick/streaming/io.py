@@ -43,12 +43,27 @@ def latest_by_key(changes: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def start(df: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], output_mode: str = "append",
-          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+          available_now: bool = True, processing_time: str | None = None,
+          state_partitions: int | None = None) -> StreamingQuery:
     """Starts ``handle`` on every micro-batch with progress checkpointed at
-    ``checkpoint``; by default processes what is available and stops."""
+    ``checkpoint``; by default processes what is available and stops.
+
+    ``state_partitions`` sets the number of state-store partitions of a new
+    stateful query (size it to the state, not to the input); a restarted query
+    keeps the number recorded in its checkpoint.  The query copies the session
+    settings when it starts, so the session's own value is restored right away.
+    """
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    conf = df.sparkSession.conf
+    before = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", before)
