@@ -45,3 +45,24 @@ def test_report_input_auto_detects_csv(spark):
         f.write("id,upvotes\np1,3\np2,5\n")
     df = read_report_input(spark, root, "auto")
     assert df.columns == ["id", "upvotes"] and df.count() == 2
+
+
+def test_raw_posts_stream_appends_each_file_once(spark):
+    from moodtick.streaming import jobs
+
+    root = tempfile.mkdtemp(prefix="moodtick-raw-stream-")
+    # Made-up landed posts for the test: two valid files and a truncated one.
+    for i, hour in enumerate(("09", "09", "10")):
+        post = {"id": f"p{i}", "title": "eth", "text": "rally", "subreddit": "ethereum",
+                "timestamp": f"2024-01-01T{hour}:01:00+00:00", "upvotes": i, "num_comments": 0}
+        put(root, f"raw/reddit/cryptocurrency/2024/01/01/{hour}/f{i}.json.gz", json.dumps(post))
+    put(root, "raw/reddit/cryptocurrency/2024/01/01/10/bad.json.gz", '{"id": "p9", "tit')
+    out, bad, ck = f"{root}/out", f"{root}/bad", f"{root}/ck"
+    glob = f"{root}/raw/reddit/cryptocurrency/*/*/*/*/*"
+    jobs.new_posts(landed.read_raw_posts(spark, glob, stream=True, max_files_per_trigger=2), out, bad, ck).awaitTermination()
+    put(root, "raw/reddit/cryptocurrency/2024/01/01/09/late.json.gz", json.dumps({"id": "p7", "text": None}))
+    jobs.new_posts(landed.read_raw_posts(spark, glob, stream=True, max_files_per_trigger=2), out, bad, ck).awaitTermination()
+    got = spark.read.parquet(out).collect()
+    assert sorted(r.id for r in got) == ["p0", "p1", "p2", "p7"]
+    assert {r.file_key.split("/")[-1] for r in got} == {"f0.json.gz", "f1.json.gz", "f2.json.gz", "late.json.gz"}
+    assert [r.reason for r in spark.read.parquet(bad).collect()] == ["corrupt"]
