@@ -12,17 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodtick.functions.coins import infer_coin
 from moodtick.functions.hours import hour_from_key, parse_iso_time
-from moodtick.operators.posts import score_posts, tagged_scored_posts
-from moodtick.operators.sentiment import label_mean
+from moodtick.operators.posts import score_posts
+from moodtick.operators.sentiment import label_mean, sentiment_by_coin
 from moodtick.plans import feeds
 from moodtick.plans.hourly import hourly_result
+from moodtick.session import stage
 from moodtick.sinks import fs, history, snapshot_store
 from moodtick.sources import landed, notices
-from moodtick.session import stage
 from moodtick.streaming.io import start, write_batch
 
 
-
 def new_posts(posts_stream: DataFrame, output: str, quarantine: str, checkpoint: str,
               **trigger) -> StreamingQuery:
     """Appends valid landed posts (with their ingest hour) to ``output`` and
@@ -38,24 +37,15 @@ def new_posts(posts_stream: DataFrame, output: str, quarantine: str, checkpoint:
     return start(posts_stream, checkpoint, handle, **trigger)
 
 
-def _sentiment_aggregate(posts_stream: DataFrame) -> DataFrame:
-    scored = tagged_scored_posts(landed.scan_posts(posts_stream))
-    return (scored.groupBy("coin", "ts_hour")
-            .agg(F.count(F.lit(1)).alias("post_count"),
-                 F.count_if(F.col("sentiment_label") == "positive").alias("positive_count"),
-                 F.count_if(F.col("sentiment_label") == "negative").alias("negative_count"),
-                 F.avg("sentiment_score").alias("sentiment_score")))
-
-
 def hourly_sentiment(posts_stream: DataFrame, changes: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Per-coin sentiment in one-hour windows on ingest time.  Every batch
     re-emits the hours it touched with their updated totals; aggregation state
     is checkpointed, so a restart resumes without double counting.  Late files
     of any age update their hour."""
-    agg = _sentiment_aggregate(posts_stream)
+    agg = sentiment_by_coin(landed.scan_posts(posts_stream))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("sentiment_label", label_mean("sentiment_score")), changes, batch_id)
+        write_batch(batch, changes, batch_id)
 
     return start(agg, checkpoint, handle, output_mode="update", **trigger)
 
