@@ -13,7 +13,7 @@ from moodtick.functions.numbers import to_store_decimal
 from moodtick.operators import joins, prices as price_ops, sentiment as sentiment_ops
 from moodtick.operators.posts import Scorer, lexicon_scorer
 from moodtick.plans import sql_parts as q
-from moodtick.session import new_work_dir, spread, stage, use_utc
+from moodtick.session import new_work_dir, spread, staged, use_utc
 from moodtick.sinks import history, snapshot_store
 from moodtick.sources import landed
 from moodtick.sources.snapshots import typed_snapshots
@@ -40,7 +40,7 @@ def _in_hours(df: DataFrame, hours: tuple | None) -> DataFrame:
 
 def run_hourly_job(spark: SparkSession, landed_posts: DataFrame, landed_ticks: DataFrame, history_path: str,
                    store_path: str, quarantine_path: str, run_time: dt.datetime | None = None,
-                   hours: tuple | None = None, scorer: Scorer = lexicon_scorer) -> DataFrame:
+                   hours: tuple | None = None, scorer: Scorer = lexicon_scorer) -> None:
     """Runs the hourly job over the landed files of ``hours`` (inclusive UTC
     range of ingest hours; all hours when None).
 
@@ -56,10 +56,10 @@ def run_hourly_job(spark: SparkSession, landed_posts: DataFrame, landed_ticks: D
     rejects = landed.post_quarantine(landed_posts).unionByName(landed.tick_quarantine(landed_ticks))
     rejects.write.mode("append").parquet(quarantine_path)
 
-    result = stage(hourly_result(posts, ticks, scorer), "hourly")
-    history.write_history(result, history_path)
-    snapshot_store.upsert(spark, store_path, snapshot_store.to_items(result, run_time.isoformat(timespec="microseconds")))
-    return result
+    with staged(hourly_result(posts, ticks, scorer), "hourly") as result:
+        history.write_history(result, history_path)
+        run_ts = run_time.isoformat(timespec="microseconds")
+        snapshot_store.upsert(spark, store_path, snapshot_store.to_items(result, run_ts))
 
 
 def hourly_sentiment_price(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,14 +211,15 @@ def replay_hourly_runs(spark: SparkSession, folder: str, hours_per_batch: int =
         all_hours = all_hours.where(F.col("ts_hour") > F.lit(done))
     hours = sorted(r[0] for r in all_hours.toLocalIterator())
     if hours:
-        staged = stage(hourly_result(posts.where(F.col("ts_hour") >= F.lit(hours[0])),
-                                     ticks.where(F.col("ts_hour") >= F.lit(hours[0]))), "replay")
+        result = hourly_result(posts.where(F.col("ts_hour") >= F.lit(hours[0])),
+                               ticks.where(F.col("ts_hour") >= F.lit(hours[0])))
         run_ts = iso_local_micros(F.col("ts_hour") + F.expr("INTERVAL 1 HOUR"))
-        for i in range(0, len(hours), hours_per_batch):
-            batch = hours[i:i + hours_per_batch]
-            rows = staged.where(F.col("ts_hour").between(F.lit(batch[0]), F.lit(batch[-1])))
-            snapshot_store.upsert(spark, store, snapshot_store.to_items(rows, run_ts))
-            spark.createDataFrame([(h,) for h in batch], "ts_hour timestamp").write.mode("append").parquet(progress)
+        with staged(result, "replay") as all_runs:
+            for i in range(0, len(hours), hours_per_batch):
+                batch = hours[i:i + hours_per_batch]
+                rows = all_runs.where(F.col("ts_hour").between(F.lit(batch[0]), F.lit(batch[-1])))
+                snapshot_store.upsert(spark, store, snapshot_store.to_items(rows, run_ts))
+                spark.createDataFrame([(h,) for h in batch], "ts_hour timestamp").write.mode("append").parquet(progress)
     out = snapshot_store.read_store_doubles(spark, store)
     return out.select("coin", F.to_timestamp("current_ts").alias("current_ts"), "price_usd", "price_sample_count",
                       "sentiment_label", "sentiment_score")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
 
@@ -69,12 +70,20 @@ def spread(df):
     return df.repartition(want)
 
 
-def stage(df, name: str):
-    """Writes ``df`` once to a new folder under the shared folder and reads it back.
+@contextlib.contextmanager
+def staged(df, name: str):
+    """Writes ``df`` once to a new folder under the shared folder and yields it read back.
 
     Used where a result feeds several sinks: the plan runs once, and the lineage
-    is cut at a table that survives the loss of executors.
+    is cut at a table that survives the loss of executors.  The folder, made
+    here, is removed when the block ends.
     """
-    path = new_work_dir(df.sparkSession, f"stage-{name}")
+    spark = df.sparkSession
+    path = new_work_dir(spark, f"stage-{name}")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

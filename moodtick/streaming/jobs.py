@@ -16,7 +16,7 @@ from moodtick.operators.posts import score_posts
 from moodtick.operators.sentiment import label_mean, sentiment_by_coin
 from moodtick.plans import feeds
 from moodtick.plans.hourly import hourly_result
-from moodtick.session import stage
+from moodtick.session import staged
 from moodtick.sinks import fs, history, snapshot_store
 from moodtick.sources import landed, notices
 from moodtick.streaming.io import start, write_batch
@@ -125,13 +125,13 @@ def recompute_hours(spark: SparkSession, posts_stream: DataFrame, ticks_stream:
         if hours:
             posts = landed.scan_posts(read_posts(hours)).where(F.col("ts_hour").isin(hours))
             ticks = landed.valid_ticks(read_ticks(hours)).where(F.col("ts_hour").isin(hours))
-            result = stage(hourly_result(posts, ticks), f"recompute-{batch_id}")
-            history.clear_emptied_hours(spark, history_path, hours, result)
-            history.write_history(result, history_path)
-            if store_path:
-                run_ts = _run_time(spark, f"{checkpoint}/run_times", batch_id)
-                items = snapshot_store.to_items(result, run_ts.isoformat(timespec="microseconds"))
-                snapshot_store.upsert(spark, store_path, items)
+            with staged(hourly_result(posts, ticks), f"recompute-{batch_id}") as result:
+                history.clear_emptied_hours(spark, history_path, hours, result)
+                history.write_history(result, history_path)
+                if store_path:
+                    run_ts = _run_time(spark, f"{checkpoint}/run_times", batch_id)
+                    items = snapshot_store.to_items(result, run_ts.isoformat(timespec="microseconds"))
+                    snapshot_store.upsert(spark, store_path, items)
         batch.unpersist()
 
     return start(changes, checkpoint, handle, **trigger)
