@@ -8,13 +8,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtick.functions.hours import hour_of, iso_local_micros, parse_iso_time
+from moodtick.functions.hours import hour_from_key, hour_of, iso_local_micros, parse_iso_time
 from moodtick.functions.numbers import to_store_decimal
 from moodtick.operators import joins, prices as price_ops, sentiment as sentiment_ops
 from moodtick.operators.posts import Scorer, lexicon_scorer
 from moodtick.plans import sql_parts as q
 from moodtick.session import new_work_dir, spread, staged, use_utc
 from moodtick.sinks import history, snapshot_store
+from moodtick.sinks.quarantine import write_quarantine
 from moodtick.sources import landed
 from moodtick.sources.snapshots import typed_snapshots
 from moodtick.sources.tables import read_table
@@ -44,8 +45,9 @@ def run_hourly_job(spark: SparkSession, landed_posts: DataFrame, landed_ticks: D
     """Runs the hourly job over the landed files of ``hours`` (inclusive UTC
     range of ingest hours; all hours when None).
 
-    Corrupt and untimed records are appended to the quarantine table with their
-    file key; the result replaces the history partitions of its hours; one
+    Corrupt and untimed records replace the quarantine partitions of their
+    hours, with their file key; the result replaces the history partitions of
+    its hours; one
     snapshot per result row is upserted under (coin, run time).  The result is
     staged once as a table so both sinks read it without recomputing the plan.
     """
@@ -54,7 +56,8 @@ def run_hourly_job(spark: SparkSession, landed_posts: DataFrame, landed_ticks: D
     posts = spread(_in_hours(landed.scan_posts(landed_posts), hours))
     ticks = _in_hours(landed.valid_ticks(landed_ticks), hours)
     rejects = landed.post_quarantine(landed_posts).unionByName(landed.tick_quarantine(landed_ticks))
-    rejects.write.mode("append").parquet(quarantine_path)
+    write_quarantine(_in_hours(rejects.withColumn("ts_hour", hour_from_key("file_key")), hours).drop("ts_hour"),
+                     quarantine_path)
 
     with staged(hourly_result(posts, ticks, scorer), "hourly") as result:
         history.write_history(result, history_path)

@@ -73,6 +73,8 @@ def test_hourly_job_rerun_leaves_no_duplicates(spark, data_dir):
     h = history.read_history(spark, f"{work}/h")
     assert h.count() == h.select("coin", "ts_hour").distinct().count() == hourly.hourly_sentiment_price_plan(spark, folder).count()
     assert snapshot_store.read_store(spark, f"{work}/s").count() == h.count()
+    q = spark.read.parquet(f"{work}/q")
+    assert q.count() == q.select("feed", "file_key", "raw").distinct().count() > 0
 
 
 def test_landed_files_round_trip(spark, data_dir):
