@@ -75,7 +75,8 @@ def post_quarantine(landed_posts: DataFrame) -> DataFrame:
     The reason is 'corrupt' when no field of the record parsed and 'partial'
     when some did (a type mismatch in one field).
     """
-    parsed_any = F.coalesce(*[F.col(c).cast("string") for c in ("id", "title", "text", "subreddit", "timestamp")])
+    # Short fields only, so the check never reads post bodies.
+    parsed_any = F.coalesce(*[F.col(c).cast("string") for c in ("id", "subreddit", "timestamp", "upvotes")])
     return (landed_posts.where(F.col("corrupt_record").isNotNull())
             .select(F.lit("posts").alias("feed"), "file_key",
                     F.when(parsed_any.isNull(), F.lit("corrupt")).otherwise(F.lit("partial")).alias("reason"),
