@@ -22,7 +22,7 @@ POST_COLUMNS = ["file_key", "landed_at", "id", "title", "text", "subreddit", "ti
 _KEY_REGEX = r".*/(raw/.+)$"
 
 
-def _read_raw(spark: SparkSession, root: str, record: StructType, stream: bool = False,
+def _read_raw(spark: SparkSession, root: str | list[str], record: StructType, stream: bool = False,
               max_files_per_trigger: int | None = None) -> DataFrame:
     schema = StructType(record.fields + [StructField("corrupt_record", StringType())])
     reader = spark.readStream if stream else spark.read
@@ -33,7 +33,7 @@ def _read_raw(spark: SparkSession, root: str, record: StructType, stream: bool =
         reader = reader.option("maxFileAge", "3650d")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.json(root)
+    df = reader.json(root if isinstance(root, str) or stream else list(root))
     return df.select(
         F.regexp_extract(F.col("_metadata.file_path"), _KEY_REGEX, 1).alias("file_key"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
@@ -42,14 +42,15 @@ def _read_raw(spark: SparkSession, root: str, record: StructType, stream: bool =
     )
 
 
-def read_raw_posts(spark: SparkSession, root: str, stream: bool = False,
+def read_raw_posts(spark: SparkSession, root: str | list[str], stream: bool = False,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Post files under ``root`` (plain or gzip JSON, one or many records per
-    file) as landed rows; the landing time is the file's write time."""
+    """Post files under ``root`` (a folder, glob or list of folders; plain or
+    gzip JSON, one or many records per file) as landed rows; the landing time
+    is the file's write time."""
     return _read_raw(spark, root, schemas.POST_RECORD, stream, max_files_per_trigger)
 
 
-def read_raw_ticks(spark: SparkSession, root: str, stream: bool = False,
+def read_raw_ticks(spark: SparkSession, root: str | list[str], stream: bool = False,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Tick files under ``root``; a file holding a JSON array gives one row per tick."""
     return _read_raw(spark, root, schemas.TICK_RECORD, stream, max_files_per_trigger)

@@ -66,3 +66,29 @@ def test_raw_posts_stream_appends_each_file_once(spark):
     assert sorted(r.id for r in got) == ["p0", "p1", "p2", "p7"]
     assert {r.file_key.split("/")[-1] for r in got} == {"f0.json.gz", "f1.json.gz", "f2.json.gz", "late.json.gz"}
     assert [r.reason for r in spark.read.parquet(bad).collect()] == ["corrupt"]
+
+
+def test_hourly_run_reads_only_its_hours(spark):
+    import datetime as dt
+
+    from moodtick.plans import run_hours
+    from moodtick.sinks import history
+
+    root = tempfile.mkdtemp(prefix="moodtick-run-")
+    # Made-up landed posts and ticks for two hours; only 09 is run.
+    for hour in ("09", "10"):
+        post = {"id": f"p{hour}", "title": "btc", "text": "rally gains", "subreddit": "Bitcoin",
+                "timestamp": f"2024-01-01T{hour}:01:00+00:00", "upvotes": 1, "num_comments": 0}
+        put(root, f"raw/reddit/cryptocurrency/2024/01/01/{hour}/p.json.gz", json.dumps(post))
+        tick = {"coin": "bitcoin", "price_usd": 40000.0, "timestamp": f"2024-01-01T{hour}:02:00.000001+00:00"}
+        put(root, f"raw/coingecko/bitcoin/2024/01/01/{hour}/t.json.gz", json.dumps(tick))
+    put(root, "raw/coingecko/bitcoin/2024/01/01/09/bad.json.gz", '{"coin": "bitc')
+    out = f"{root}/out"
+    run_hours.main(["--raw", root, "--out", out, "--start", "2024-01-01T09"])
+    h = history.read_history(spark, f"{out}/history").collect()
+    assert [(r.coin, str(r.ts_hour), r.sentiment_label, r.price_sample_count, r.hour) for r in h] == [
+        ("bitcoin", "2024-01-01 09:00:00", "positive", 1, "09")]
+    q = spark.read.parquet(f"{out}/quarantine").collect()
+    assert [(r.feed, r.reason) for r in q] == [("ticks", "corrupt")]
+    assert run_hours.hour_range(dt.datetime(2024, 1, 1, 10, 30), dt.datetime(2024, 1, 1, 9)) == [
+        dt.datetime(2024, 1, 1, 9), dt.datetime(2024, 1, 1, 10)]
