@@ -8,7 +8,8 @@ from moodtick.functions.coins import infer_coin as infer_coin_expr
 from moodtick.functions.lexicon import lexicon_score, sign_label
 from moodtick.operators import engagement, posts as post_ops, sentiment as sentiment_ops
 from moodtick.plans import sql_parts as q
-from moodtick.session import spread, use_utc
+from moodtick.session import new_work_dir, spread, use_utc
+from moodtick.sinks.quarantine import write_quarantine
 from moodtick.sources import landed
 from moodtick.sources.tables import read_table
 
@@ -19,8 +20,12 @@ def valid_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_posts_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid landed posts with the ingest hour from the key (corrupt files set aside)."""
-    return valid_posts(spark, folder)
+    """Valid landed posts with the ingest hour from the key; corrupt files are
+    written to a quarantine table (by ingest hour) with their key and raw text."""
+    use_utc(spark)
+    files = read_table(spark, folder, "post_files")
+    write_quarantine(landed.post_quarantine(files), f"{new_work_dir(spark, 'post-quarantine')}")
+    return landed.scan_posts(files)
 
 
 def post_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from moodtick.operators import prices as price_ops
 from moodtick.plans import sql_parts as q
-from moodtick.session import use_utc
+from moodtick.session import new_work_dir, use_utc
+from moodtick.sinks.quarantine import write_quarantine
 from moodtick.sources import api, landed
 from moodtick.sources.tables import read_table
 
@@ -22,8 +23,12 @@ def valid_ticks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_prices_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Every landed tick with parsed time, event and ingest hours and a validity flag."""
-    return landed.scan_ticks(_ticks(spark, folder))
+    """Every landed tick with parsed time, event and ingest hours and a validity
+    flag; corrupt and untimed ticks are also written to a quarantine table with
+    their reason."""
+    ticks = _ticks(spark, folder)
+    write_quarantine(landed.tick_quarantine(ticks), new_work_dir(spark, "tick-quarantine"))
+    return landed.scan_ticks(ticks)
 
 
 def tick_quarantine(spark: SparkSession, folder: str) -> DataFrame:
