@@ -214,3 +214,34 @@ def test_coin_key_strips_any_outer_space(spark):
     from moodtick.functions.coins import coin_key
     df = spark.createDataFrame([("\tBitcoin \n",), ("　Shiba_Inu ",), ("usd coin",)], "c string")
     assert [r[0] for r in df.select(coin_key("c")).collect()] == ["bitcoin", "shiba_inu", "usd coin"]
+
+
+def test_time_bounds_default_to_last_week(spark):
+    empty = snapshots(spark, [])
+    r = dashboard.time_bounds(empty, now=dt.datetime(2025, 10, 8, 12)).first()
+    assert (r.min_ts, r.max_ts) == (dt.datetime(2025, 10, 1, 12), dt.datetime(2025, 10, 8, 12))
+
+
+def test_scan_snapshots_rejects_bad_input(spark):
+    from moodtick.sources.snapshots import scan_snapshots
+    items = spark.createDataFrame([("bitcoin", "junk", "1", "2", "neutral", "0.1")],
+                                  "coin string, current_ts string, price_usd string, price_sample_count string, "
+                                  "sentiment_label string, sentiment_score string")
+    with pytest.raises(RuntimeError):
+        scan_snapshots(items)
+    with pytest.raises(ValueError):
+        scan_snapshots(items, n=0)
+    with pytest.raises(ValueError):
+        scan_snapshots(items.drop("sentiment_score"))
+
+
+def test_submissions_are_recorded_once_per_hour(spark):
+    import tempfile
+
+    from moodtick.plans.operations import record_submissions
+    plan = spark.createDataFrame([(dt.datetime(2025, 9, 1, 9), "2025/09/01/09", "raw/x/2025/09/01/09", 3)],
+                                 "ts_hour timestamp, job_name string, input_path string, notice_count long")
+    path = tempfile.mkdtemp(prefix="moodtick-runs-") + "/job_runs"
+    record_submissions(plan, path, now=dt.datetime(2025, 9, 1, 9, 30))
+    runs = spark.read.parquet(path).collect()
+    assert [(r.name, r.state, r.updated_at) for r in runs] == [("2025/09/01/09", "SUBMITTED", None)]
