@@ -14,7 +14,7 @@ from moodtick.operators import joins, prices as price_ops, sentiment as sentimen
 from moodtick.operators.posts import Scorer, lexicon_scorer
 from moodtick.plans import sql_parts as q
 from moodtick.session import new_work_dir, spread, staged, use_utc
-from moodtick.sinks import history, snapshot_store
+from moodtick.sinks import fs, history, snapshot_store
 from moodtick.sinks.quarantine import write_quarantine
 from moodtick.sources import landed
 from moodtick.sources.snapshots import typed_snapshots
@@ -32,11 +32,18 @@ def hourly_result(valid_posts: DataFrame, valid_ticks: DataFrame, scorer: Scorer
     return joins.join_sentiment_price(sentiment, prices)
 
 
+def _utc(value) -> F.Column:
+    """A UTC time given as text or as a naive UTC datetime, independent of the
+    Python process's local zone."""
+    text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else str(value)
+    return F.lit(text).cast("timestamp")
+
+
 def _in_hours(df: DataFrame, hours: tuple | None) -> DataFrame:
     if hours is None:
         return df
     start, end = hours
-    return df.where(F.col("ts_hour").between(F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")))
+    return df.where(F.col("ts_hour").between(_utc(start), _utc(end)))
 
 
 def run_hourly_job(spark: SparkSession, landed_posts: DataFrame, landed_ticks: DataFrame, history_path: str,
@@ -47,9 +54,9 @@ def run_hourly_job(spark: SparkSession, landed_posts: DataFrame, landed_ticks: D
 
     Corrupt and untimed records replace the quarantine partitions of their
     hours, with their file key; the result replaces the history partitions of
-    its hours; one
-    snapshot per result row is upserted under (coin, run time).  The result is
-    staged once as a table so both sinks read it without recomputing the plan.
+    its hours; one snapshot per result row is upserted under (coin, run time).
+    The result is staged once as a table so both sinks read it without
+    recomputing the plan.
     """
     use_utc(spark)
     run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -200,8 +207,6 @@ def replay_hourly_runs(spark: SparkSession, folder: str, hours_per_batch: int =
     ``store`` resumes after the last committed hour.  Only the list of hours
     (bounded by the time span, not the data) reaches the driver.
     """
-    from moodtick.sinks import fs
-
     use_utc(spark)
     store = store or f"{new_work_dir(spark, 'replay')}/store"
     progress = f"{store}_progress"
