@@ -5,12 +5,13 @@ from __future__ import annotations
 from typing import Callable, Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtick import schemas
+from moodtick.functions.coins import infer_coin
 from moodtick.functions.lexicon import NEGATIVE_WORDS, POSITIVE_WORDS
-from moodtick.operators.posts import Scorer, latest_in_hour, lexicon_scorer, tagged_scored_posts
+from moodtick.operators.posts import Scorer, latest_in_hour, lexicon_scorer, score_posts, tagged_scored_posts
 from moodtick.session import ship_library
 
 # A coin-hour whose mean score reaches +-0.2 is labelled positive / negative.
@@ -56,6 +57,35 @@ def sentiment_by_coin_dedup(posts: DataFrame, scorer: Scorer = lexicon_scorer) -
     return sentiment_by_coin(latest_in_hour(posts), "ts_hour", scorer)
 
 
+def sentiment_by_forum(posts: DataFrame, hour_col: str = "ts_hour", scorer: Scorer = lexicon_scorer) -> DataFrame:
+    """Per (coin, hour, forum) of tagged observations: counts, mean score and label,
+    plus the forum's share of the coin-hour's posts and its contribution to the
+    coin-hour mean (contributions of all forums add up to that mean).
+
+    Rows are pre-aggregated before the shuffle, so a forum or coin holding a
+    large share of all posts never reaches one task as raw rows; the window that
+    forms the shares runs over the aggregated rows only (one per forum).
+    """
+    tagged = (posts.select(F.col(hour_col).alias("ts_hour"), "subreddit",
+                           infer_coin("subreddit", "title", "text").alias("coin"), "text")
+              .where(F.col("coin").isNotNull()))
+    per_forum = (score_posts(tagged, scorer).groupBy("coin", "ts_hour", "subreddit")
+                 .agg(F.count(F.lit(1)).alias("post_count"),
+                      F.count_if(F.col("sentiment_label") == "positive").alias("positive_count"),
+                      F.count_if(F.col("sentiment_label") == "negative").alias("negative_count"),
+                      F.sum("sentiment_score").alias("_score_sum")))
+    coin_hour = Window.partitionBy("coin", "ts_hour")
+    coin_hour_posts = F.sum("post_count").over(coin_hour)
+    return (per_forum
+            .withColumn("sentiment_score", F.col("_score_sum") / F.col("post_count"))
+            .withColumn("sentiment_label", label_mean("sentiment_score"))
+            .withColumn("coin_hour_posts", coin_hour_posts)
+            .withColumn("post_share", F.col("post_count") / F.col("coin_hour_posts"))
+            .withColumn("score_contribution", F.col("_score_sum") / F.col("coin_hour_posts"))
+            .select("coin", "ts_hour", "subreddit", "post_count", "positive_count", "negative_count",
+                    "sentiment_score", "sentiment_label", "coin_hour_posts", "post_share", "score_contribution"))
+
+
 # ---------------------------------------------------------------------------
 # Pretrained classifier: distributed inference through an iterator pandas UDF.
 # ---------------------------------------------------------------------------

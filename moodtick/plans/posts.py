@@ -97,6 +97,26 @@ SENTIMENT_BY_COIN_SQL = f"""SELECT coin, ts_hour, post_count, positive_count, ne
        sentiment_label FROM {q.SENTIMENT_GROUPS}"""
 
 
+def forum_sentiment_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Per coin, ingest hour and forum: the forum's posts, mean score and label, its
+    share of the coin-hour's posts and its part of the coin-hour mean sentiment."""
+    return sentiment_ops.sentiment_by_forum(valid_posts(spark, folder))
+
+
+FORUM_SENTIMENT_BY_HOUR_SQL = f"""WITH g AS (
+  SELECT coin, ts_hour, subreddit, count(*)::BIGINT AS post_count,
+         count(*) FILTER (WHERE score > 0)::BIGINT AS positive_count,
+         count(*) FILTER (WHERE score < 0)::BIGINT AS negative_count, sum(score) AS score_sum
+    FROM (SELECT ts_hour, subreddit, {q.infer_coin()} AS coin, {q.lexicon_score()} AS score FROM {q.VALID_POSTS})
+   WHERE coin IS NOT NULL GROUP BY coin, ts_hour, subreddit)
+SELECT coin, ts_hour, subreddit, post_count, positive_count, negative_count, score_sum / post_count AS sentiment_score,
+       {q.mean_label('score_sum / post_count')} AS sentiment_label,
+       sum(post_count) OVER (PARTITION BY coin, ts_hour)::BIGINT AS coin_hour_posts,
+       post_count / sum(post_count) OVER (PARTITION BY coin, ts_hour) AS post_share,
+       score_sum / sum(post_count) OVER (PARTITION BY coin, ts_hour) AS score_contribution
+  FROM g"""
+
+
 def sentiment_by_coin_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """As sentiment_by_coin, each post once per hour by its latest observation."""
     return sentiment_ops.sentiment_by_coin_dedup(valid_posts(spark, folder))

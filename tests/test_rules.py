@@ -245,3 +245,26 @@ def test_submissions_are_recorded_once_per_hour(spark):
     record_submissions(plan, path, now=dt.datetime(2025, 9, 1, 9, 30))
     runs = spark.read.parquet(path).collect()
     assert [(r.name, r.state, r.updated_at) for r in runs] == [("2025/09/01/09", "SUBMITTED", None)]
+
+
+def test_forum_shares_add_up_to_the_coin_hour(spark):
+    h1, h2 = dt.datetime(2025, 9, 1, 3), dt.datetime(2025, 9, 1, 4)
+    rows = [(h1, "Bitcoin", "btc", "bullish rally"), (h1, "Bitcoin", "btc", "crash"),
+            (h1, "CryptoCurrency", "btc now", "bullish"), (h1, None, "btc", None),
+            (h1, "CryptoCurrency", "btc now", "bullish"),  # repeated observation counts again
+            (h2, "ethereum", None, "scam scam bullish"), (h2, "other", "nothing here", "bullish"),
+            (None, "Bitcoin", "x", "gains")]
+    posts = spark.createDataFrame(rows, "ts_hour timestamp, subreddit string, title string, text string")
+    forums = sentiment.sentiment_by_forum(posts)
+    got = {(r.coin, r.ts_hour, r.subreddit): r for r in forums.collect()}
+    assert set(got) == {("bitcoin", h1, "Bitcoin"), ("bitcoin", h1, "CryptoCurrency"), ("bitcoin", h1, None),
+                        ("ethereum", h2, "ethereum"), ("bitcoin", None, "Bitcoin")}
+    cc = got[("bitcoin", h1, "CryptoCurrency")]
+    assert (cc.post_count, cc.positive_count, cc.coin_hour_posts, cc.sentiment_label) == (2, 2, 5, "positive")
+    assert cc.post_share == pytest.approx(0.4)
+    whole = {(r.coin, r.ts_hour): r for r in sentiment.sentiment_by_coin(posts).collect()}
+    for key, r in whole.items():
+        parts = [g for k, g in got.items() if k[:2] == key]
+        assert sum(g.post_count for g in parts) == r.post_count
+        assert sum(g.post_share for g in parts) == pytest.approx(1.0)
+        assert sum(g.score_contribution for g in parts) == pytest.approx(r.sentiment_score)
