@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from moodtick import schemas
 from moodtick.sinks import fs
@@ -40,9 +41,12 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 
 
 def clear_emptied_hours(spark: SparkSession, path: str, touched_hours: list, result: DataFrame) -> None:
-    """Removes partitions of touched hours that the recomputed ``result`` no longer has.
+    """Empties the partitions of touched hours that the recomputed ``result`` no longer has.
 
-    ``touched_hours`` is the small list of hours a batch recomputed.
+    Each such partition is overwritten with an empty result, the same way
+    ``write_history`` replaces the partitions it has rows for, so no hour keeps
+    rows from an older computation.  ``touched_hours`` is the small list of
+    hours a batch recomputed; the partitions found are at most coins x hours.
     """
     if not touched_hours or not fs.exists(spark, path):
         return
@@ -53,5 +57,8 @@ def clear_emptied_hours(spark: SparkSession, path: str, touched_hours: list, res
                 .select(*schemas.HISTORY_PARTITIONS).distinct())
     gone = existing.join(result.select(*schemas.HISTORY_PARTITIONS).distinct(), schemas.HISTORY_PARTITIONS,
                          "left_anti")
+    columns = [f for f in schemas.HOURLY_RESULT.fields if f.name not in schemas.HISTORY_PARTITIONS]
+    empty = spark.createDataFrame([], StructType(columns))
     for row in gone.toLocalIterator():
-        fs.delete_partition_dir(spark, path, "/".join(f"{k}={row[k]}" for k in schemas.HISTORY_PARTITIONS))
+        partition = "/".join(f"{k}={row[k]}" for k in schemas.HISTORY_PARTITIONS)
+        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition}")

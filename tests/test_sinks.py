@@ -48,6 +48,19 @@ def test_emptied_hour_is_cleared(spark):
     assert [r.coin for r in history.read_history(spark, path).collect()] == ["bitcoin"]
 
 
+def test_fully_emptied_hour_reads_empty_and_can_refill(spark):
+    path = f"{fresh()}/history"
+    h9, h10 = dt.datetime(2025, 9, 1, 9), dt.datetime(2025, 9, 1, 10)
+    history.write_history(rows(spark, h9, ["bitcoin", "ethereum"]).unionByName(rows(spark, h10, ["bitcoin"])), path)
+    nothing = rows(spark, h9, ["bitcoin"]).limit(0)
+    history.clear_emptied_hours(spark, path, [h9], nothing)
+    history.write_history(nothing, path)
+    assert [(r.coin, r.ts_hour) for r in history.read_history(spark, path).collect()] == [("bitcoin", h10)]
+    history.write_history(rows(spark, h9, ["ethereum"]), path)
+    got = sorted((r.coin, r.ts_hour) for r in history.read_history(spark, path).collect())
+    assert got == [("bitcoin", h10), ("ethereum", h9)]
+
+
 def test_snapshot_upsert_replaces_equal_keys_and_is_repeatable(spark):
     store = f"{fresh()}/store"
     first = snapshot_store.to_items(rows(spark, dt.datetime(2025, 9, 1, 9), ["bitcoin", "ethereum"]),
