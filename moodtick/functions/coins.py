@@ -25,30 +25,42 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def infer_coin(subreddit: Column | str = "subreddit", title: Column | str = "title",
-               text: Column | str = "text",
-               aliases: tuple[tuple[str, tuple[str, ...]], ...] = COIN_ALIASES) -> Column:
-    """First coin, in dictionary order, whose name equals the lower-cased forum
-    or one of whose aliases stands between two spaces in ' title text '.
-
-    Only U+0020 delimits, so '$btc', 'btc,' or 'btc' before a newline do not
-    match.  The whole text is searched.  NULL when nothing matches.
-    """
-    forum = F.lower(_col(subreddit))
-    words = F.concat(
+def coin_words(title: Column | str = "title", text: Column | str = "text") -> Column:
+    """' title text ', lower-cased: the text that coin aliases are searched in."""
+    return F.concat(
         F.lit(" "),
         F.lower(F.concat(F.coalesce(_col(title), F.lit("")), F.lit(" "), F.coalesce(_col(text), F.lit("")))),
         F.lit(" "),
     )
+
+
+def coin_from_words(subreddit: Column | str, words: Column | str,
+                    aliases: tuple[tuple[str, tuple[str, ...]], ...] = COIN_ALIASES) -> Column:
+    """First coin, in dictionary order, whose name equals the lower-cased forum
+    or one of whose aliases stands between two spaces in ``words`` (see ``coin_words``)."""
+    forum = F.lower(_col(subreddit))
+    w = _col(words)
     tag = None
     for coin, names in aliases:
         hit = forum == F.lit(coin)
         for alias in names:
-            hit = hit | (F.instr(words, f" {alias} ") > 0)
+            hit = hit | (F.instr(w, f" {alias} ") > 0)
         tag = F.when(hit, F.lit(coin)) if tag is None else tag.when(hit, F.lit(coin))
     return tag
 
 
+def infer_coin(subreddit: Column | str = "subreddit", title: Column | str = "title",
+               text: Column | str = "text",
+               aliases: tuple[tuple[str, tuple[str, ...]], ...] = COIN_ALIASES) -> Column:
+    """First coin, in dictionary order, whose name equals the lower-cased forum
+    or one of whose aliases stands between two spaces in ' title text '.
+
+    Only U+0020 delimits, so '$btc', 'btc,' or 'btc' before a newline do not
+    match.  The whole text is searched.  NULL when nothing matches.
+    """
+    return coin_from_words(subreddit, coin_words(title, text), aliases)
+
+
 # Leading or trailing white space, Unicode-aware (tabs, no-break and ideographic spaces included).
 _OUTER_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 

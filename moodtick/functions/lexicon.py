@@ -39,6 +39,12 @@ def lexicon_score(text: Column | str, positive=POSITIVE_WORDS, negative=NEGATIVE
                   max_chars: int = MAX_SCORED_CHARS) -> Column:
     """(p - n) / (p + n), or 0.0 with no hits; NULL and blank text score 0.0."""
     p, n = lexicon_counts(text, positive, negative, max_chars)
+    return score_from_counts(p, n)
+
+
+def score_from_counts(positive: Column | str, negative: Column | str) -> Column:
+    """(p - n) / (p + n) from the two token counts, or 0.0 with no hits."""
+    p, n = _col(positive), _col(negative)
     return F.when(p + n == 0, F.lit(0.0)).otherwise((p - n).cast("double") / (p + n).cast("double"))
 
 

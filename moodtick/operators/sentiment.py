@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtick import schemas
-from moodtick.functions.coins import infer_coin
 from moodtick.functions.lexicon import NEGATIVE_WORDS, POSITIVE_WORDS
-from moodtick.operators.posts import Scorer, latest_in_hour, lexicon_scorer, score_posts, tagged_scored_posts
+from moodtick.operators.posts import (Scorer, latest_in_hour, lexicon_scorer, score_posts, tag_coin,
+                                     tagged_scored_posts)
 from moodtick.session import ship_library
 
 # A coin-hour whose mean score reaches +-0.2 is labelled positive / negative.
@@ -66,8 +66,8 @@ def sentiment_by_forum(posts: DataFrame, hour_col: str = "ts_hour", scorer: Scor
     large share of all posts never reaches one task as raw rows; the window that
     forms the shares runs over the aggregated rows only (one per forum).
     """
-    tagged = (posts.select(F.col(hour_col).alias("ts_hour"), "subreddit",
-                           infer_coin("subreddit", "title", "text").alias("coin"), "text")
+    tagged = (tag_coin(posts.select(F.col(hour_col).alias("ts_hour"), "subreddit", "title", "text"))
+              .select("ts_hour", "subreddit", "coin", "text")
               .where(F.col("coin").isNotNull()))
     per_forum = (score_posts(tagged, scorer).groupBy("coin", "ts_hour", "subreddit")
                  .agg(F.count(F.lit(1)).alias("post_count"),

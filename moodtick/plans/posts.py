@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodtick.functions.coins import infer_coin as infer_coin_expr
 from moodtick.functions.lexicon import lexicon_score, sign_label
 from moodtick.operators import engagement, posts as post_ops, sentiment as sentiment_ops
 from moodtick.plans import sql_parts as q
@@ -48,7 +47,8 @@ NORMALIZE_POST_TIME_SQL = f"""SELECT file_key, id, {q.iso_time('timestamp')} AS
 
 def infer_coin(spark: SparkSession, folder: str) -> DataFrame:
     """The coin each post names, by forum or by a space-delimited alias."""
-    return valid_posts(spark, folder).select("file_key", "id", infer_coin_expr().alias("coin"))
+    return post_ops.tag_coin(valid_posts(spark, folder).select("file_key", "id", "subreddit", "title", "text")) \
+        .select("file_key", "id", "coin")
 
 
 INFER_COIN_SQL = f"SELECT file_key, id, {q.infer_coin()} AS coin FROM {q.VALID_POSTS}"
