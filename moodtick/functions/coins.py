@@ -49,6 +49,20 @@ def coin_from_words(subreddit: Column | str, words: Column | str,
     return tag
 
 
+def names_a_coin(subreddit: Column | str = "subreddit", title: Column | str = "title",
+                 text: Column | str = "text",
+                 aliases: tuple[tuple[str, tuple[str, ...]], ...] = COIN_ALIASES) -> Column:
+    """True exactly when ``infer_coin`` gives a coin (false otherwise, never NULL).
+
+    One pass of one pattern over the lower-cased words instead of one search
+    per alias, so it is cheap enough to filter untagged posts at the scan.
+    """
+    names = [alias for _, group in aliases for alias in group]
+    pattern = " (?:" + "|".join(f"\\Q{a}\\E" for a in names) + ") "
+    forum = F.coalesce(F.lower(_col(subreddit)).isin([coin for coin, _ in aliases]), F.lit(False))
+    return forum | coin_words(title, text).rlike(pattern)
+
+
 def infer_coin(subreddit: Column | str = "subreddit", title: Column | str = "title",
                text: Column | str = "text",
                aliases: tuple[tuple[str, tuple[str, ...]], ...] = COIN_ALIASES) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtick import schemas
+from moodtick.functions.coins import names_a_coin
 from moodtick.functions.lexicon import NEGATIVE_WORDS, POSITIVE_WORDS
 from moodtick.operators.posts import (Scorer, latest_in_hour, lexicon_scorer, score_posts, tag_coin,
                                      tagged_scored_posts)
@@ -66,9 +67,9 @@ def sentiment_by_forum(posts: DataFrame, hour_col: str = "ts_hour", scorer: Scor
     large share of all posts never reaches one task as raw rows; the window that
     forms the shares runs over the aggregated rows only (one per forum).
     """
-    tagged = (tag_coin(posts.select(F.col(hour_col).alias("ts_hour"), "subreddit", "title", "text"))
-              .select("ts_hour", "subreddit", "coin", "text")
-              .where(F.col("coin").isNotNull()))
+    tagged = (tag_coin(posts.select(F.col(hour_col).alias("ts_hour"), "subreddit", "title", "text")
+                       .where(names_a_coin()))
+              .select("ts_hour", "subreddit", "coin", "text"))
     per_forum = (score_posts(tagged, scorer).groupBy("coin", "ts_hour", "subreddit")
                  .agg(F.count(F.lit(1)).alias("post_count"),
                       F.count_if(F.col("sentiment_label") == "positive").alias("positive_count"),

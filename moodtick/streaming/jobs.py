@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from moodtick.functions.coins import names_a_coin
 from moodtick.functions.hours import hour_from_key, parse_iso_time
 from moodtick.operators.posts import score_posts, tag_coin
 from moodtick.operators.sentiment import label_mean, sentiment_by_coin
@@ -175,7 +176,7 @@ def event_time_sentiment(posts_stream: DataFrame, ticks_stream: DataFrame, senti
     posts = (landed.scan_posts(posts_stream).withColumn("event_ts", parse_iso_time("timestamp"))
              .where(F.col("event_ts").isNotNull() & F.col("id").isNotNull())
              .withWatermark("event_ts", lateness).dropDuplicatesWithinWatermark(["id"]))
-    tagged = tag_coin(posts).where(F.col("coin").isNotNull())
+    tagged = tag_coin(posts.where(names_a_coin()))
     scored = score_posts(tagged)
     s_agg = (scored.groupBy("coin", F.window("event_ts", "1 hour").alias("w"))
              .agg(F.count(F.lit(1)).alias("post_count"),

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from moodtick.functions.coins import COIN_ALIASES, coin_display, infer_coin
+from moodtick.functions.coins import COIN_ALIASES, coin_display, infer_coin, names_a_coin
 from moodtick.functions.hours import epoch_to_iso, hour_from_key, parse_iso_time
 from moodtick.functions.lexicon import lexicon_score, sign_label
 from moodtick.functions.numbers import to_double, to_store_decimal, to_whole
@@ -50,6 +50,15 @@ def test_infer_coin_matches_plain_rule(spark, rows):
     assert tag(spark, rows) == [plain_rule(*r) for r in rows]
 
 
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["bitcoin", "Ethereum", "solana", "other", None, "CARDANO"]), text, text),
+                min_size=1, max_size=20))
+def test_coin_test_agrees_with_tag(spark, rows):
+    df = spark.createDataFrame(rows, "subreddit string, title string, text string")
+    got = [r[0] for r in df.select(names_a_coin()).collect()]
+    assert got == [plain_rule(*r) is not None for r in rows]
+
+
 def score(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     return [(r[0], r[1]) for r in df.select(sign_label(lexicon_score("text")), lexicon_score("text")).collect()]
