@@ -11,6 +11,7 @@ of all islands is the result.
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,8 @@ from moodtick.llm.words import to_bytes
 CAPACITY = 2048
 BLOCK_PIECES = 8192
 SEPARATOR = b" \x01 "
+#: Between a letter a-z and a comma or full stop.
+AFTER_LETTER = re.compile(rb"(?<=[a-z])(?=[.,])")
 #: Encoded words that a task remembers; it starts anew when they are more.
 REMEMBERED = 400_000
 
@@ -31,8 +34,9 @@ REMEMBERED = 400_000
 class Encoder:
     """Token ids of texts as little-endian unsigned 32-bit numbers.
 
-    The tokenizer drops white space and never joins tokens across it, so words are encoded once and
-    remembered. New words are encoded together, between separators with an id of their own.
+    The tokenizer ignores case, drops white space and never joins tokens across it, nor across a
+    letter and a comma or full stop. So words are lower-cased, parted from these marks, encoded once
+    and remembered. New words are encoded together, between separators with an id of their own.
     """
 
     def __init__(self, path: str):
@@ -58,7 +62,7 @@ class Encoder:
         self.known.update((w, self.ids(w).tobytes()) for w in words if b"\x01" in w)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [to_bytes(text).split() for text in texts]
+        split = [AFTER_LETTER.sub(b" ", to_bytes(text).lower()).split() for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         self.learn([w for w in set().union(*split) if w not in self.known])

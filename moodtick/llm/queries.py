@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtick.llm import packing, quality_classifier, quality_rules, simhash, tables
+from moodtick.llm import byte_bpe, licenses, nearest, packing, quality_classifier, quality_rules, simhash, tables
 from moodtick.sources.tables import read_table
 
 
@@ -40,3 +40,21 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash of every document and the smallest id among its near duplicates."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"), keep=["doc_id"])
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector among all others."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest.search(nearest.index(vectors, k=5), vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of every document, with checksums of its ids and of the bytes decoded from them."""
+    decoded = byte_bpe.decode(byte_bpe.encode(read_table(spark, folder, "documents"), keep=["doc_id"]), keep=["doc_id", "ids"])
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that each document states, with the places of the three most common phrases."""
+    return licenses.scan(read_table(spark, folder, "documents"))
