@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtick.llm import byte_bpe, licenses, nearest, packing, quality_classifier, quality_rules, simhash, tables
+from moodtick.llm import byte_bpe, language_model, licenses, nearest, packing, quality_classifier, quality_rules, simhash, tables
 from moodtick.sources.tables import read_table
 
 
@@ -58,3 +58,10 @@ def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def license_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Licenses that each document states, with the places of the three most common phrases."""
     return licenses.scan(read_table(spark, folder, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document by a model of six sevenths of them, and by plain word counts."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", F.coalesce(remainder(7) != 2, F.lit(True)).alias("learn"))
+    return language_model.scores(documents, "learn").select(
+        "doc_id", (remainder(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
