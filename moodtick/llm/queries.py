@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtick.llm import byte_bpe, language_model, licenses, nearest, packing, quality_classifier, quality_rules, simhash, tables
+from moodtick.llm import (
+    byte_bpe,
+    html_text,
+    language_model,
+    licenses,
+    nearest,
+    packing,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    tables,
+    url_filter,
+)
 from moodtick.sources.tables import read_table
 
 
@@ -65,3 +77,14 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents").select("doc_id", "text", F.coalesce(remainder(7) != 2, F.lit(True)).alias("learn"))
     return language_model.scores(documents, "learn").select(
         "doc_id", (remainder(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every page."""
+    return html_text.extract(read_table(spark, folder, "pages"), keep=["page_id"])
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by rule or by its words; the pages' texts teach the words."""
+    pages = read_table(spark, folder, "pages")
+    return url_filter.judge(pages, tables.written(url_filter.word_counts(pages, "html"), "words"))
