@@ -8,7 +8,7 @@ averaged.
 
 All restaurants' seats for one word lie in one row, so a sweep is a pass over the vocabulary, given
 the numbers of tables in each context. Texts travel as arrays of numbers that hold within a batch,
-so a frequent word costs a few rows for each batch instead of one for each use.
+so a frequent word costs one row for each batch instead of one for each use.
 """
 
 from __future__ import annotations
@@ -50,41 +50,68 @@ def seat(customers: np.ndarray, opening: np.ndarray, discount: float, draw: np.r
     return tables_of
 
 
+def pack(ids: np.ndarray) -> bytes:
+    """Compressed 32-bit numbers after their count."""
+    return len(ids).to_bytes(8, "little") + pa.compress(ids.astype(np.int32).tobytes(), "zstd", asbytes=True)
+
+
+def unpack(data: bytes) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data[8:], 4 * int.from_bytes(data[:8], "little"), "zstd", asbytes=True), np.int32)
+
+
+def with_contexts(words: list[bytes], texts: list[np.ndarray]) -> np.ndarray:
+    """word * 256 + context for every word of every text; ``texts`` hold word numbers.
+
+    The context is the last byte of the word before.
+    """
+    last = np.frombuffer(b"".join(word[-1:] or START for word in words), np.uint8).astype(np.int64)
+    joined = np.concatenate([np.empty(0, np.int32), *texts]).astype(np.int64)
+    before = np.concatenate([[START[0]], last[joined]])[:-1]  # every text ends with END, whose own context is START
+    return joined * 256 + before
+
+
 def numbered(documents: DataFrame, learn: str) -> DataFrame:
-    """A row for each text with the numbers of its words in context, and one for each batch that lists these.
+    """A row for each text with its word numbers, and one for each word of a batch with its contexts.
 
-    A word in context is the last byte of the word before, then the word. Counts cover the texts for
-    which the boolean column ``learn`` is true.
+    Numbers hold within a batch. Counts cover the texts for which the boolean column ``learn`` is true.
     """
     session.ship_library()
     key = documents.schema["doc_id"].dataType
-    schema = pa.schema([("batch", pa.int64()), ("doc_id", to_arrow_type(key)), ("tokens", pa.binary()), ("words", pa.list_(pa.binary())), ("counts", pa.list_(pa.int64()))])
+    kinds = [pa.int64(), to_arrow_type(key), pa.binary(), pa.int32(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int64())]
+    names = ["batch", "doc_id", "tokens", "number", "word", "contexts", "counts"]
+
+    def rows(known: dict[str, pa.Array], size: int) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([known[name].cast(kind) if name in known else pa.nulls(size, kind) for name, kind in zip(names, kinds)], names)
 
     def run(batches):
         first = TaskContext.get().partitionId() << 32
         for number, batch in enumerate(batches, first):
             numbers: dict[bytes, int] = {}
             unseen = count()
-            ids, learned = [], [np.empty(0, np.int32)]
-            for text, learns in zip(batch.column(1), batch.column(2).to_pylist()):
+            ids = []
+            for text in batch.column(1):
                 words = lower_words_of(text.as_py())
-                words = [before[-1:] + word for before, word in zip([START, *words], [*words, END])]
+                words.append(END)
                 numbers.update((word, next(unseen)) for word in set(words) if word not in numbers)
                 ids.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
-                if learns:
-                    learned.append(ids[-1])
-            n = batch.num_rows
-            yield pa.RecordBatch.from_arrays([pa.array([number] * n, pa.int64()), batch.column(0).cast(schema.field(1).type), pa.array([x.tobytes() for x in ids], pa.binary()),
-                                              pa.nulls(n, schema.field(3).type), pa.nulls(n, schema.field(4).type)], schema=schema)
-            counts = np.bincount(np.concatenate(learned), minlength=len(numbers))
-            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), pa.nulls(1, schema.field(1).type), pa.nulls(1, pa.binary()),
-                                              pa.array([list(numbers)], schema.field(3).type), pa.array([counts], schema.field(4).type)], schema=schema)
-
-    rows = documents.select("doc_id", "text", learn).mapInArrow(run, f"batch long, doc_id {key.simpleString()}, tokens binary, words array<binary>, counts array<long>")
-    return tables.written(rows, "numbered")
-
-
-def sweep(vocabulary: DataFrame, totals: np.ndarray, opened: np.ndarray, shared: tuple[int, int], types: int, discounts: tuple[float, float], seed: int) -> DataFrame:
+            yield rows({"batch": pa.array([number] * len(ids)), "doc_id": batch.column(0), "tokens": pa.array([pack(x) for x in ids], pa.binary())}, len(ids))
+            words = list(numbers)
+            codes, place = np.unique(with_contexts(words, ids), return_inverse=True)
+            learned = np.repeat(np.array(batch.column(2).to_pylist(), bool), [len(x) for x in ids])
+            counts = np.bincount(place[learned], minlength=len(codes))
+            offsets = np.searchsorted(codes, np.arange(len(words) + 1) << 8).astype(np.int32)
+            for start in range(0, len(words), 1 << 16):
+                part = slice(start, start + (1 << 16))
+                ends = offsets[start : part.stop + 1]
+                of_word = lambda values: pa.ListArray.from_arrays(ends - ends[0], pa.array(values[ends[0] : ends[-1]]))
+                n = len(words[part])
+                yield rows({"batch": pa.array([number] * n), "number": pa.array(np.arange(start, start + n)), "word": pa.array(words[part], pa.binary()), "contexts": of_word(codes & 255), "counts": of_word(counts)}, n)
+
+    declared = f"batch long, doc_id {key.simpleString()}, tokens binary, number int, word binary, contexts array<int>, counts array<long>"
+    return tables.written(documents.select("doc_id", "text", learn).mapInArrow(run, declared), "numbered")
+
+
+def sweep(vocabulary: DataFrame, totals: np.ndarray, opened: np.ndarray, shared: tuple[int, int], types: int, discounts: tuple[float, float], seed: int) -> tuple[DataFrame, str]:
     """Seats all customers of every word anew and adds the word's predictive probabilities.
 
     ``vocabulary`` has a row for each word: contexts, their customers, the tables of each and the
@@ -109,10 +136,10 @@ def sweep(vocabulary: DataFrame, totals: np.ndarray, opened: np.ndarray, shared:
             total = total + (customers - low * seats + opening) / (STRENGTH + totals[contexts])
             offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             of_word = lambda values, kind: pa.ListArray.from_arrays(offsets, pa.array(values, kind))
-            yield pa.RecordBatch.from_arrays([batch.column(0), of_word(contexts, pa.int32()), of_word(customers, pa.int64()), of_word(seats, pa.int64()), pa.array(own, pa.int64()), of_word(total, pa.float64())],
+            yield pa.RecordBatch.from_arrays([batch.column(0), of_word(contexts, pa.int32()), of_word(customers, pa.int64()), of_word(seats, pa.int64()), pa.array(own, pa.int64()), of_word(total.astype(np.float32), pa.float32())],
                                              ["word", "contexts", "customers", "seats", "own", "total"])
 
-    return tables.written(vocabulary.mapInArrow(run, vocabulary.schema), "seats")
+    return tables.written_to(vocabulary.mapInArrow(run, vocabulary.schema), "seats")
 
 
 def by_context(vocabulary: DataFrame, column: str) -> np.ndarray:
@@ -137,14 +164,14 @@ def scores(documents: DataFrame, learn: str, burn_in: int = 1, samples: int = 2)
     is empty and has its end only.
     """
     rows = numbered(documents, learn)
-    uses = rows.where("words is not null").select(F.col("batch").alias("of_batch"), F.posexplode(F.arrays_zip("words", "counts")).alias("number", "use")).select("of_batch", "number", F.col("use.words").alias("word"), F.col("use.counts").alias("n"))
-    summed = uses.groupBy("word").agg(F.sum("n").alias("n"))
-    context = F.conv(F.hex(F.substring("word", 1, 1)), 16, 10).cast("int")
-    dishes = summed.select(F.expr("substring(word, 2)").alias("word"), F.struct(context.alias("context"), "n").alias("dish"))
+    uses = rows.where("word is not null").select(F.col("batch").alias("of_batch"), "number", "word", "contexts", "counts")
+    # One shuffle, by word, serves both groupings.
+    dishes = uses.select("word", "contexts", "counts").repartition("word").select("word", F.explode(F.arrays_zip("contexts", "counts")).alias("x"))
+    dishes = dishes.groupBy("word", F.col("x.contexts").alias("context")).agg(F.sum("x.counts").alias("n"))
     one_table = lambda n: F.least(n, F.lit(1))
-    vocabulary = tables.written(dishes.groupBy("word").agg(F.collect_list("dish").alias("d")).select(
+    vocabulary, current = tables.written_to(dishes.groupBy("word").agg(F.collect_list(F.struct("context", "n")).alias("d")).select(
         "word", F.col("d.context").alias("contexts"), F.col("d.n").alias("customers"), F.transform("d.n", one_table).alias("seats"),
-        F.lit(0).cast("long").alias("own"), F.transform("d.n", lambda n: F.lit(0.0)).alias("total")), "vocabulary")
+        F.lit(0).cast("long").alias("own"), F.transform("d.n", lambda n: F.lit(0.0).cast("float")).alias("total")), "vocabulary")
     count_of = lambda x: F.aggregate(x, F.lit(0).cast("long"), lambda a, b: a + b)
     n = count_of(F.col("customers"))
     within = lambda k: F.sum(F.size(F.filter("customers", lambda x: x == k)))
@@ -155,24 +182,36 @@ def scores(documents: DataFrame, learn: str, burn_in: int = 1, samples: int = 2)
     for number in range(burn_in + samples):
         opened = by_context(vocabulary, "seats")
         if number == burn_in:
-            vocabulary = vocabulary.withColumn("total", F.transform("total", lambda x: F.lit(0.0)))
-        vocabulary = sweep(vocabulary, totals, opened, (int(opened.sum()), own), types, discounts, number)
+            vocabulary = vocabulary.withColumn("total", F.transform("total", lambda x: F.lit(0.0).cast("float")))
+        vocabulary, new = sweep(vocabulary, totals, opened, (int(opened.sum()), own), types, discounts, number)
+        tables.remove(documents.sparkSession, current)
+        current = new
         own = int(vocabulary.agg(F.sum("own")).first()[0] or 0)
 
-    found = vocabulary.select("word", n.alias("n"), F.explode(F.arrays_zip("contexts", "total")).alias("x")).select(
-        F.concat(F.unhex(F.lpad(F.hex("x.contexts"), 2, "0")), "word").alias("word"), "n", F.log10(F.col("x.total") / samples).cast("float").alias("score"))
-    words = uses.drop("n").join(found, "word").drop("word")
+    found = vocabulary.select("word", n.alias("n"), F.transform(F.arrays_zip("contexts", "total"), lambda x: F.struct(
+        x["contexts"].alias("context"), F.log10(x["total"] / samples).cast("float").alias("score"))).alias("every"))
+    last = F.when(F.length("word") == 0, F.lit(START[0])).otherwise(F.conv(F.hex(F.expr("substring(word, -1)")), 16, 10).cast("int"))
+    words = uses.drop("counts").join(found, "word").withColumn("own", F.filter("every", lambda x: F.array_contains("contexts", x["context"]))).select(
+        "of_batch", "number", "n", F.col("own.context").alias("contexts"), F.col("own.score").alias("scores"), last.alias("last"))
     texts = rows.where("tokens is not null").select("batch", "doc_id", "tokens")
     key = documents.schema["doc_id"].dataType
     kind = to_arrow_type(key)
 
     def add_up(texts: pa.Table, words: pa.Table) -> pa.Table:
         order = np.argsort(words.column("number").to_numpy())
-        n, score = words.column("n").to_numpy()[order], words.column("score").to_numpy()[order].astype(np.float64)
+        n, last = words.column("n").to_numpy()[order], words.column("last").to_numpy()[order]
         base = np.log10((n + 1) / (tokens + types + 1))
-        ids = [np.frombuffer(x.as_py(), np.int32) for x in texts.column("tokens")]
-        return pa.table({"doc_id": texts.column("doc_id").cast(kind), "n_tokens": pa.array([len(x) for x in ids], pa.int64()), "n_known": pa.array([int((n[x] > 0).sum()) for x in ids], pa.int64()),
-                         "base_score": pa.array([base[x].sum() for x in ids], pa.float64()), "score": pa.array([score[x].sum() for x in ids], pa.float64())})
+        contexts, scores = words.column("contexts").combine_chunks(), words.column("scores").combine_chunks()
+        codes = np.repeat(words.column("number").to_numpy().astype(np.int64) << 8, np.asarray(contexts.value_lengths())) + contexts.flatten().to_numpy()
+        by_code = np.argsort(codes)
+        codes, values = codes[by_code], scores.flatten().to_numpy()[by_code].astype(np.float64)
+        found = []
+        for text in texts.column("tokens"):
+            ids = unpack(text.as_py())
+            before = np.concatenate([[START[0]], last[ids[:-1]]])
+            found.append((len(ids), int((n[ids] > 0).sum()), float(base[ids].sum()), float(values[np.searchsorted(codes, ids.astype(np.int64) * 256 + before)].sum())))
+        sums = [pa.array(column, kind) for column, kind in zip(zip(*found), (pa.int64(), pa.int64(), pa.float64(), pa.float64()))]
+        return pa.Table.from_arrays([texts.column("doc_id").cast(kind), *sums], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     session.ship_library()
     summed = texts.groupBy("batch").cogroup(words.groupBy("of_batch")).applyInArrow(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,9 +22,20 @@ def written(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage: later stages, and tasks that run again after an executor is lost,
     read the files. They stay until the shared folder is cleaned, as checkpoints do.
     """
+    return written_to(df, name)[0]
+
+
+def written_to(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """As ``written``, with the new folder's path for ``remove``."""
     path = session.new_work_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Removes a folder that ``written_to`` made in this run and that nothing reads any more."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def with_computed(df: DataFrame, rows: Callable[..., Iterable[tuple]], inputs: list[str], outputs: str, keep: list[str] | None = None) -> DataFrame:
