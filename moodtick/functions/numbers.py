@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STORE_DECIMAL = "decimal(38,18)"
+# A decimal number with an optional exponent, or infinity; a cast alone would also take "3f" and "0x1p3".
+NUMBER_REGEX = r"(?i)^\s*[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|inf(?:inity)?)\s*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -14,8 +16,8 @@ def _col(c: Column | str) -> Column:
 
 def to_double(text: Column | str) -> Column:
     """Text as a double; NULL when NULL, empty, non-numeric or NaN.  Exponent form is numeric."""
-    d = _col(text).try_cast("double")
-    return F.when(~F.isnan(d), d)
+    t = _col(text).cast("string")
+    return F.when(t.rlike(NUMBER_REGEX), t.try_cast("double"))
 
 
 def to_whole(text: Column | str) -> Column:
@@ -29,8 +31,8 @@ def to_whole(text: Column | str) -> Column:
 
 def is_finite_number(text: Column | str) -> Column:
     """True when the text is a finite number."""
-    d = _col(text).try_cast("double")
-    return d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
+    d = to_double(text)
+    return d.isNotNull() & (F.abs(d) != F.lit(float("inf")))
 
 
 def is_whole_number(text: Column | str) -> Column:

@@ -11,11 +11,12 @@ UPVOTE_COLUMNS = ("upvotes", "ups", "score", "upvote_ratio")
 
 
 def resolve_upvote_column(df: DataFrame, candidates=UPVOTE_COLUMNS) -> str:
-    """The first candidate column present in ``df``; raises when there is none."""
-    for name in candidates:
-        if name in df.columns:
-            return name
-    raise ValueError(f"No upvote column found. Expected one of: {list(candidates)}; have {df.columns}")
+    """The column that holds the votes: the earliest of ``candidates`` that ``df`` has."""
+    present = set(df.columns)
+    column = next(filter(present.__contains__, candidates), None)
+    if column is None:
+        raise ValueError(f"the input needs one of the columns {', '.join(candidates)}")
+    return column
 
 
 def valid_upvote(df: DataFrame, column: str) -> Column:

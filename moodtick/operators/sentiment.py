@@ -19,7 +19,7 @@ from moodtick.session import ship_library
 LABEL_THRESHOLD = 0.2
 # Means are compared with this tolerance so that a mean that is exactly on the
 # threshold in exact arithmetic is not lost to binary rounding of the sum.
-LABEL_TOLERANCE = 1e-9
+LABEL_TOLERANCE = 1e-12
 # Only this many leading characters of a body are given to a model.
 MODEL_MAX_CHARS = 512
 # Text made only of white space, as Python's str.strip() sees it.

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtick.functions.hours import hour_from_key, hour_of, iso_local_micros, parse_iso_time
+from moodtick.functions.hours import format_hour_path, hour_from_key, hour_of, iso_local_micros, parse_iso_time
 from moodtick.functions.numbers import to_store_decimal
 from moodtick.operators import joins, prices as price_ops, sentiment as sentiment_ops
 from moodtick.operators.posts import Scorer, lexicon_scorer
@@ -39,6 +39,11 @@ def _utc(value) -> F.Column:
     return F.lit(text).cast("timestamp")
 
 
+def run_time_of(hour: str) -> F.Column:
+    """The run time under which an hour's snapshots are stored: the end of the hour."""
+    return iso_local_micros(F.col(hour) + F.expr("INTERVAL 1 HOUR"))
+
+
 def _in_hours(df: DataFrame, hours: tuple | None) -> DataFrame:
     if hours is None:
         return df
@@ -47,19 +52,20 @@ def _in_hours(df: DataFrame, hours: tuple | None) -> DataFrame:
 
 
 def run_hourly_job(spark: SparkSession, landed_posts: DataFrame, landed_ticks: DataFrame, history_path: str,
-                   store_path: str, quarantine_path: str, run_time: dt.datetime | None = None,
-                   hours: tuple | None = None, scorer: Scorer = lexicon_scorer) -> None:
+                   store_path: str, quarantine_path: str, hours: tuple | None = None,
+                   scorer: Scorer = lexicon_scorer) -> None:
     """Runs the hourly job over the landed files of ``hours`` (inclusive UTC
     range of ingest hours; all hours when None).
 
     Corrupt and untimed records replace the quarantine partitions of their
     hours, with their file key; the result replaces the history partitions of
-    its hours; one snapshot per result row is upserted under (coin, run time).
+    its hours, and partitions without a new result are emptied; one snapshot
+    per result row is upserted under (coin, run time).  The run time of an hour
+    is its end, so a range of hours leaves the snapshots of one run per hour.
     The result is staged once as a table so both sinks read it without
     recomputing the plan.
     """
     use_utc(spark)
-    run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     posts = spread(_in_hours(landed.scan_posts(landed_posts), hours))
     ticks = _in_hours(landed.valid_ticks(landed_ticks), hours)
     rejects = landed.post_quarantine(landed_posts).unionByName(landed.tick_quarantine(landed_ticks))
@@ -67,9 +73,10 @@ def run_hourly_job(spark: SparkSession, landed_posts: DataFrame, landed_ticks: D
                      quarantine_path)
 
     with staged(hourly_result(posts, ticks, scorer), "hourly") as result:
+        within = history.hour_path().between(*(format_hour_path(_utc(h)) for h in hours)) if hours else F.lit(True)
+        history.clear_emptied_hours(spark, history_path, within, result)
         history.write_history(result, history_path)
-        run_ts = run_time.isoformat(timespec="microseconds")
-        snapshot_store.upsert(spark, store_path, snapshot_store.to_items(result, run_ts))
+        snapshot_store.upsert(spark, store_path, snapshot_store.to_items(result, run_time_of("ts_hour")))
 
 
 def hourly_sentiment_price(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,14 +178,13 @@ def upsert_snapshots(spark: SparkSession, folder: str, hour: dt.datetime | None
     result), stamped with ``run_time`` (default: one hour after it), into a copy
     of the exported snapshot store; returns the committed store."""
     use_utc(spark)
-    result = hourly_sentiment_price_plan(spark, folder)
-    if hour is None:
-        hour = result.agg(F.max("ts_hour")).first()[0]
-    run_time = run_time or hour + dt.timedelta(hours=1)
-    new = snapshot_store.to_items(result.where(F.col("ts_hour") == F.lit(hour)),
-                                  run_time.isoformat(timespec="microseconds"))
     store = f"{new_work_dir(spark, 'snapshots')}/store"
-    snapshot_store.upsert(spark, store, new, existing=existing_items(read_table(spark, folder, "snapshot_items")))
+    with staged(hourly_sentiment_price_plan(spark, folder), "upsert") as result:
+        # Times cross the driver as UTC text, whatever its local zone.
+        chosen = _utc(hour or result.agg(F.max("ts_hour").cast("string")).first()[0])
+        run_ts = run_time_of("ts_hour") if run_time is None else iso_local_micros(_utc(run_time))
+        new = snapshot_store.to_items(result.where(F.col("ts_hour") == chosen), run_ts)
+        snapshot_store.upsert(spark, store, new, existing=existing_items(read_table(spark, folder, "snapshot_items")))
     return snapshot_store.read_store_doubles(spark, store)
 
 
@@ -214,20 +220,19 @@ def replay_hourly_runs(spark: SparkSession, folder: str, hours_per_batch: int =
     ticks = landed.valid_ticks(read_table(spark, folder, "tick_files"))
     all_hours = (posts.select("ts_hour").unionByName(ticks.select("ts_hour")).where(F.col("ts_hour").isNotNull())
                  .distinct())
-    done = spark.read.parquet(progress).agg(F.max("ts_hour")).first()[0] if fs.exists(spark, progress) else None
+    done = spark.read.parquet(progress).agg(F.max("ts_hour").cast("string")).first()[0] if fs.exists(spark, progress) else None
     if done is not None:
-        all_hours = all_hours.where(F.col("ts_hour") > F.lit(done))
-    hours = sorted(r[0] for r in all_hours.toLocalIterator())
+        all_hours = all_hours.where(F.col("ts_hour") > _utc(done))
+    hours = sorted(r[0] for r in all_hours.select(F.col("ts_hour").cast("string")).toLocalIterator())
     if hours:
-        result = hourly_result(posts.where(F.col("ts_hour") >= F.lit(hours[0])),
-                               ticks.where(F.col("ts_hour") >= F.lit(hours[0])))
-        run_ts = iso_local_micros(F.col("ts_hour") + F.expr("INTERVAL 1 HOUR"))
+        result = hourly_result(posts.where(F.col("ts_hour") >= _utc(hours[0])),
+                               ticks.where(F.col("ts_hour") >= _utc(hours[0])))
         with staged(result, "replay") as all_runs:
             for i in range(0, len(hours), hours_per_batch):
                 batch = hours[i:i + hours_per_batch]
-                rows = all_runs.where(F.col("ts_hour").between(F.lit(batch[0]), F.lit(batch[-1])))
-                snapshot_store.upsert(spark, store, snapshot_store.to_items(rows, run_ts))
-                spark.createDataFrame([(h,) for h in batch], "ts_hour timestamp").write.mode("append").parquet(progress)
+                rows = all_runs.where(F.col("ts_hour").between(_utc(batch[0]), _utc(batch[-1])))
+                snapshot_store.upsert(spark, store, snapshot_store.to_items(rows, run_time_of("ts_hour")))
+                spark.createDataFrame([(h,) for h in batch], "h string").select(F.col("h").cast("timestamp").alias("ts_hour")).write.mode("append").parquet(progress)
     out = snapshot_store.read_store_doubles(spark, store)
     return out.select("coin", F.to_timestamp("current_ts").alias("current_ts"), "price_usd", "price_sample_count",
                       "sentiment_label", "sentiment_score")

@@ -22,7 +22,7 @@ def run_report(spark: SparkSession, posts: DataFrame, output: str) -> DataFrame:
     stats = engagement.upvote_stats(posts)
     row = stats.first()
     if not row or not row["posts_with_valid_upvotes"]:
-        raise ValueError("No valid upvote data found after cleaning")
+        raise ValueError("no row has a vote count of zero or more")
     one = spark.createDataFrame([row], stats.schema)
     report_csv.write_report(one, output)
     return one.select(*REPORT_COLUMNS)

@@ -53,15 +53,14 @@ def read_hours(spark: SparkSession, raw_root: str, source_glob: str, hours: list
     return reader(spark, folders)
 
 
-def run(spark: SparkSession, raw_root: str, out: str, start: dt.datetime, end: dt.datetime,
-        run_time: dt.datetime | None = None) -> None:
+def run(spark: SparkSession, raw_root: str, out: str, start: dt.datetime, end: dt.datetime) -> None:
     """Runs the hourly job for every hour in [start, end] from raw landed JSON."""
     use_utc(spark)
     hours = hour_range(start, end)
     posts = read_hours(spark, raw_root, POST_SOURCE_GLOB, hours, schemas.POST_RECORD)
     ticks = read_hours(spark, raw_root, TICK_SOURCE_GLOB, hours, schemas.TICK_RECORD)
     run_hourly_job(spark, posts, ticks, f"{out}/history", f"{out}/snapshots", f"{out}/quarantine",
-                   run_time=run_time, hours=(hours[0], hours[-1]))
+                   hours=(hours[0], hours[-1]))
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -48,14 +48,14 @@ TABLES = {
 }
 
 # Storage notification body: only the fields the planner reads.
-NOTICE_BODY = StructType([StructField("Records", ArrayType(StructType([
+NOTICE_RECORD = StructType([
     StructField("eventTime", StringType()),
     StructField("eventName", StringType()),
     StructField("s3", StructType([
         StructField("bucket", StructType([StructField("name", StringType())])),
         StructField("object", StructType([StructField("key", StringType()), StructField("size", LongType())])),
     ])),
-])))])
+])
 
 # Hourly result and the history table written from it.
 HOURLY_RESULT = _s(("coin", StringType()), ("ts_hour", TimestampType()), ("price_usd", DoubleType()),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,21 +40,21 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
             .select(*[f.name for f in schemas.HOURLY_RESULT.fields]))
 
 
-def clear_emptied_hours(spark: SparkSession, path: str, touched_hours: list, result: DataFrame) -> None:
-    """Empties the partitions of touched hours that the recomputed ``result`` no longer has.
+def hour_path() -> Column:
+    """'YYYY/MM/DD/HH' of a history row, from its partition columns only."""
+    return F.concat_ws("/", "year", "month", "day", "hour")
 
-    Each such partition is overwritten with an empty result, the same way
-    ``write_history`` replaces the partitions it has rows for, so no hour keeps
-    rows from an older computation.  ``touched_hours`` is the small list of
-    hours a batch recomputed; the partitions found are at most coins x hours.
+
+def clear_emptied_hours(spark: SparkSession, path: str, within: Column, result: DataFrame) -> None:
+    """Empties the partitions of recomputed hours that the new ``result`` no longer has.
+
+    ``within`` selects the recomputed hours by ``hour_path()``.  Each partition
+    is overwritten with an empty result, the same way ``write_history`` replaces
+    those it has rows for, so no hour keeps rows from an older computation.
     """
-    if not touched_hours or not fs.exists(spark, path):
+    if not fs.exists(spark, path):
         return
-    # A predicate on the partition columns only, so just the touched hours' folders are listed.
-    names = [h.strftime("%Y/%m/%d/%H") for h in touched_hours]
-    existing = (read_history(spark, path)
-                .where(F.concat_ws("/", "year", "month", "day", "hour").isin(names))
-                .select(*schemas.HISTORY_PARTITIONS).distinct())
+    existing = read_history(spark, path).where(within).select(*schemas.HISTORY_PARTITIONS).distinct()
     gone = existing.join(result.select(*schemas.HISTORY_PARTITIONS).distinct(), schemas.HISTORY_PARTITIONS,
                          "left_anti")
     columns = [f for f in schemas.HOURLY_RESULT.fields if f.name not in schemas.HISTORY_PARTITIONS]

@@ -15,7 +15,10 @@ def flatten_price_payload(responses: DataFrame, currency: str = "usd") -> DataFr
     Non-200 rows, bodies that do not parse (truncated, HTML) and members without
     the currency give no rows.
     """
-    members = F.from_json("body", "map<string,string>")
+    # As the only element of an array, an object with anything after it does not parse.
+    alone = F.concat(F.lit("["), "body", F.lit("]"))
+    parsed = F.from_json(alone, "array<map<string,string>>")
+    members = F.when(F.try_parse_json(alone).isNotNull() & (F.size(parsed) == 1), parsed[0])
     ok = responses.where(F.col("status") == 200).select("request_id", "fetched_at", members.alias("_m"))
     exploded = ok.select("request_id", "fetched_at", F.explode("_m").alias("coin", "_quote"))
     quote = F.from_json("_quote", "map<string,string>")

@@ -71,16 +71,11 @@ def scan_posts(landed_posts: DataFrame) -> DataFrame:
 
 
 def post_quarantine(landed_posts: DataFrame) -> DataFrame:
-    """Corrupt post files with their key and raw text.
-
-    The reason is 'corrupt' when no field of the record parsed and 'partial'
-    when some did (a type mismatch in one field).
-    """
-    # Short fields only, so the check never reads post bodies.
-    parsed_any = F.coalesce(*[F.col(c).cast("string") for c in ("id", "subreddit", "timestamp", "upvotes")])
-    return (landed_posts.where(F.col("corrupt_record").isNotNull())
+    """Corrupt post files with their key and raw text, whether or not some field parsed."""
+    # Spark reads raw JSON only when a field beside the corrupt text is asked for; no length is negative.
+    return (landed_posts.where(F.col("corrupt_record").isNotNull() | (F.length("id") < 0))
             .select(F.lit("posts").alias("feed"), "file_key",
-                    F.when(parsed_any.isNull(), F.lit("corrupt")).otherwise(F.lit("partial")).alias("reason"),
+                    F.lit("corrupt").alias("reason"),
                     F.col("corrupt_record").alias("raw")))
 
 
@@ -110,13 +105,10 @@ def valid_ticks(landed_ticks: DataFrame) -> DataFrame:
 
 
 def tick_quarantine(landed_ticks: DataFrame) -> DataFrame:
-    """Corrupt ticks ('corrupt', or 'partial' when some field parsed) and ticks
-    without a valid time ('bad_time')."""
+    """Corrupt ticks ('corrupt') and ticks without a valid time ('bad_time')."""
     corrupt = F.col("corrupt_record").isNotNull()
-    parsed_any = F.coalesce(F.col("coin"), F.col("price_usd").cast("string"), F.col("timestamp"))
     return (landed_ticks
             .where(corrupt | parse_iso_time("timestamp").isNull())
             .select(F.lit("ticks").alias("feed"), "file_key",
-                    F.when(corrupt & parsed_any.isNull(), F.lit("corrupt"))
-                    .when(corrupt, F.lit("partial")).otherwise(F.lit("bad_time")).alias("reason"),
+                    F.when(corrupt, F.lit("corrupt")).otherwise(F.lit("bad_time")).alias("reason"),
                     F.when(corrupt, F.col("corrupt_record")).otherwise(F.col("timestamp")).alias("raw")))

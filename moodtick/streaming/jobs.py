@@ -3,7 +3,6 @@ quarantine, dirty hours, event-time sentiment and feed landing."""
 
 from __future__ import annotations
 
-import datetime as dt
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodtick.functions.coins import names_a_coin
-from moodtick.functions.hours import hour_from_key, parse_iso_time
+from moodtick.functions.hours import format_hour_path, hour_from_key, parse_iso_time
 from moodtick.operators.posts import score_posts, tag_coin
 from moodtick.operators.sentiment import label_mean, sentiment_by_coin
 from moodtick.plans import feeds
-from moodtick.plans.hourly import hourly_result
+from moodtick.plans.hourly import hourly_result, run_time_of
 from moodtick.session import staged
 from moodtick.sinks import fs, history, snapshot_store
 from moodtick.sources import landed, notices
@@ -75,24 +74,26 @@ def quarantine(posts_stream: DataFrame, ticks_stream: DataFrame, output: str, ch
     return start(_rejects(posts_stream, ticks_stream), checkpoint, handle, **trigger)
 
 
-# Reads the landed rows of the given ingest hours (all files of those hours).
-HourReader = Callable[[list], DataFrame]
+# Reads the landed rows of the given ingest hours ('YYYY/MM/DD/HH'): all files of those hours.
+HourReader = Callable[[list[str]], DataFrame]
 
 
-def hour_folder_reader(spark: SparkSession, root: str, source_glob: str, schema, fmt: str = "parquet") -> HourReader:
+def hour_folder_reader(spark: SparkSession, root: str, source_glob: str, schema,
+                       read: Callable[[list[str]], DataFrame] | None = None) -> HourReader:
     """Reads whole hour folders ``root/raw/<source_glob>/YYYY/MM/DD/HH`` of the
-    touched hours only (partition pruning by path)."""
-    def read(hours: list) -> DataFrame:
-        paths = []
-        for h in hours:
-            pattern = f"{root.rstrip('/')}/raw/{source_glob}/{h:%Y/%m/%d/%H}"
-            paths.extend(fs.glob_dirs(spark, pattern))
+    touched hours only (partition pruning by path).
+
+    ``read`` reads a list of folders; Parquet with ``schema`` by default.  For
+    raw JSON files pass ``partial(landed.read_raw_posts, spark)`` or
+    ``partial(landed.read_raw_ticks, spark)``.
+    """
+    def read_hours(hours: list[str]) -> DataFrame:
+        paths = [p for h in hours for p in fs.glob_dirs(spark, f"{root.rstrip('/')}/raw/{source_glob}/{h}")]
         if not paths:
             return spark.createDataFrame([], schema)
-        reader = spark.read.schema(schema)
-        return reader.parquet(*paths) if fmt == "parquet" else reader.json(*paths)
+        return read(paths) if read else spark.read.schema(schema).parquet(*paths)
 
-    return read
+    return read_hours
 
 
 def recompute_hours(spark: SparkSession, posts_stream: DataFrame, ticks_stream: DataFrame, read_posts: HourReader,
@@ -104,8 +105,8 @@ def recompute_hours(spark: SparkSession, posts_stream: DataFrame, ticks_stream:
     recomputed from all files of those hours (not only the batch), their history
     partitions are replaced and those whose new result is empty are cleared.
     Optionally corrupt records go to a quarantine table and one snapshot per
-    result row is upserted under the batch's run time, which is recorded once
-    per batch so a replayed batch reuses it.
+    result row is upserted under the run time of its hour, so a replayed batch
+    replaces its own snapshots.
     """
     def touched(df: DataFrame, feed: str) -> DataFrame:
         return df.select(F.lit(feed).alias("feed"), "file_key", "landed_at", "corrupt_record", "timestamp")
@@ -114,7 +115,8 @@ def recompute_hours(spark: SparkSession, posts_stream: DataFrame, ticks_stream:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("ts_hour", hour_from_key("file_key")).persist()
-        hours = [r[0] for r in batch.where(F.col("ts_hour").isNotNull()).select("ts_hour").distinct().collect()]
+        hour = format_hour_path("ts_hour")
+        hours = [r[0] for r in batch.where(F.col("ts_hour").isNotNull()).select(hour).distinct().collect()]
         if quarantine_path:
             corrupt = F.col("corrupt_record").isNotNull()
             bad_time = (F.col("feed") == "ticks") & parse_iso_time("timestamp").isNull()
@@ -123,30 +125,18 @@ def recompute_hours(spark: SparkSession, posts_stream: DataFrame, ticks_stream:
                 F.when(corrupt, F.col("corrupt_record")).otherwise(F.col("timestamp")).alias("raw"))
             write_batch(rejects, quarantine_path, batch_id)
         if hours:
-            posts = landed.scan_posts(read_posts(hours)).where(F.col("ts_hour").isin(hours))
-            ticks = landed.valid_ticks(read_ticks(hours)).where(F.col("ts_hour").isin(hours))
+            posts = landed.scan_posts(read_posts(hours)).where(hour.isin(hours))
+            ticks = landed.valid_ticks(read_ticks(hours)).where(hour.isin(hours))
             with staged(hourly_result(posts, ticks), f"recompute-{batch_id}") as result:
-                history.clear_emptied_hours(spark, history_path, hours, result)
+                history.clear_emptied_hours(spark, history_path, history.hour_path().isin(hours), result)
                 history.write_history(result, history_path)
                 if store_path:
-                    run_ts = _run_time(spark, f"{checkpoint}/run_times", batch_id)
-                    items = snapshot_store.to_items(result, run_ts.isoformat(timespec="microseconds"))
-                    snapshot_store.upsert(spark, store_path, items)
+                    snapshot_store.upsert(spark, store_path, snapshot_store.to_items(result, run_time_of("ts_hour")))
         batch.unpersist()
 
     return start(changes, checkpoint, handle, **trigger)
 
 
-def _run_time(spark: SparkSession, table: str, batch_id: int) -> dt.datetime:
-    """The run time of a batch, fixed the first time the batch runs."""
-    path = f"{table}/batch_id={batch_id}"
-    if fs.exists(spark, f"{path}/_SUCCESS"):
-        return spark.read.parquet(path).first()["run_time"]
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(now,)], "run_time timestamp").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).first()["run_time"]
-
-
 def dirty_hours(notices_stream: DataFrame, changes: str, checkpoint: str, redelivery_window: str = "14 days",
                 **trigger) -> StreamingQuery:
     """Per ingest hour, the files announced so far.

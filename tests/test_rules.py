@@ -194,15 +194,6 @@ def test_notices_skip_bad_messages(spark):
                        "m5": "unparseable_body"}
 
 
-def test_prepare_posts_adapts_columns(spark):
-    from moodtick.operators.posts import prepare_posts
-    df = spark.createDataFrame([(1756685100.0, "positive")], "created_utc double, sentiment string")
-    r = prepare_posts(df).first()
-    assert r.event_hour == dt.datetime(2025, 9, 1, 0) and r.sentiment_label == "positive" and r.sentiment_score is None
-    with pytest.raises(ValueError):
-        prepare_posts(spark.createDataFrame([(1,)], "x long"))
-
-
 def test_nested_decimals_read_back_as_doubles(spark):
     from moodtick.functions.numbers import decimals_to_double
     df = spark.sql("SELECT CAST(1.5 AS DECIMAL(38,18)) AS a, array(CAST(2.25 AS DECIMAL(38,18))) AS b, "

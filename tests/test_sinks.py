@@ -43,7 +43,7 @@ def test_emptied_hour_is_cleared(spark):
     h9 = dt.datetime(2025, 9, 1, 9)
     history.write_history(rows(spark, h9, ["bitcoin", "ethereum"]), path)
     new = rows(spark, h9, ["bitcoin"])
-    history.clear_emptied_hours(spark, path, [h9], new)
+    history.clear_emptied_hours(spark, path, history.hour_path() == "2025/09/01/09", new)
     history.write_history(new, path)
     assert [r.coin for r in history.read_history(spark, path).collect()] == ["bitcoin"]
 
@@ -53,7 +53,7 @@ def test_fully_emptied_hour_reads_empty_and_can_refill(spark):
     h9, h10 = dt.datetime(2025, 9, 1, 9), dt.datetime(2025, 9, 1, 10)
     history.write_history(rows(spark, h9, ["bitcoin", "ethereum"]).unionByName(rows(spark, h10, ["bitcoin"])), path)
     nothing = rows(spark, h9, ["bitcoin"]).limit(0)
-    history.clear_emptied_hours(spark, path, [h9], nothing)
+    history.clear_emptied_hours(spark, path, history.hour_path() == "2025/09/01/09", nothing)
     history.write_history(nothing, path)
     assert [(r.coin, r.ts_hour) for r in history.read_history(spark, path).collect()] == [("bitcoin", h10)]
     history.write_history(rows(spark, h9, ["ethereum"]), path)
@@ -81,8 +81,7 @@ def test_hourly_job_rerun_leaves_no_duplicates(spark, data_dir):
     work = fresh()
     posts, ticks = read_table(spark, folder, "post_files"), read_table(spark, folder, "tick_files")
     for _ in range(2):
-        hourly.run_hourly_job(spark, posts, ticks, f"{work}/h", f"{work}/s", f"{work}/q",
-                              run_time=dt.datetime(2025, 10, 1))
+        hourly.run_hourly_job(spark, posts, ticks, f"{work}/h", f"{work}/s", f"{work}/q")
     h = history.read_history(spark, f"{work}/h")
     assert h.count() == h.select("coin", "ts_hour").distinct().count() == hourly.hourly_sentiment_price_plan(spark, folder).count()
     assert snapshot_store.read_store(spark, f"{work}/s").count() == h.count()
