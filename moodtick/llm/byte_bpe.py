@@ -32,7 +32,7 @@ INSIDE, LEAD, LETTERS, NUMBERS, OTHERS, ONE_LEFT, TWO_LEFT, ENDED = range(8)
 #: Characters by what they can do. Space and break are the last white space before another character.
 WHITE, SPACE, BREAK, LETTER, NUMBER, OTHER, SHORT, LONG, BORDER = range(9)
 RUNS = {LETTER: LETTERS, NUMBER: NUMBERS, OTHER: OTHERS, WHITE: INSIDE}
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 ROW = 64
 
 
@@ -63,22 +63,30 @@ def automaton() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             if (h := tuple(g[s] for s in f)) not in number:
                 number[h] = len(functions)
                 functions.append(h)
-    composed = np.array([[number[tuple(g[s] for s in f)] for g in functions] for f in functions], np.uint16)
-    return np.array(functions, np.uint8), composed, np.array([[step(s, kind)[1] for kind in range(9)] for s in range(8)])
+    after = np.array(functions, np.uint8)
+    code = lambda f: f.astype(np.int64) @ (8 ** np.arange(8))
+    order = np.argsort(code(after))
+    composed = order[np.searchsorted(code(after)[order], code(after[np.arange(len(after))[None, :, None], after[:, None, :]]))]
+    return after, composed.astype(np.uint16), np.array([[step(s, kind)[1] for kind in range(9)] for s in range(8)])
 
 
 @cache
-def kinds() -> np.ndarray:
-    """The kind of every code point, looking at no other: WHITE, LETTER, NUMBER or OTHER."""
-    found = np.full(0x110000, OTHER, np.uint8)
-    every = "".join(map(chr, range(0x110000)))
-    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
-        for match in regex.finditer(pattern, every):
-            found[match.start() : match.end()] = kind
+def known_kinds() -> np.ndarray:
+    """The kind of every code point met so far; BORDER for the others."""
+    found = np.full(0x110000, BORDER, np.uint8)
     found[WHITE_SPACE] = WHITE
     return found
 
 
+def kinds(points: np.ndarray) -> np.ndarray:
+    """WHITE, LETTER, NUMBER or OTHER for each code point, looking at no other."""
+    known = known_kinds()
+    for point in np.unique(points[known[points] == BORDER]).tolist():
+        character = chr(point)
+        known[point] = LETTER if regex.match(r"\p{L}", character) else NUMBER if regex.match(r"\p{N}", character) else OTHER
+    return known[points]
+
+
 def states_before(kind: np.ndarray) -> np.ndarray:
     """The automaton's state before each character: a scan of rows side by side, then of the rows' ends."""
     functions, composed, _ = automaton()
@@ -105,7 +113,7 @@ def split(texts: list[str]) -> list[list[str]]:
     joined = "\0".join([*texts, ""])
     points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
     borders = np.cumsum([len(t) + 1 for t in texts]) - 1
-    kind = kinds()[points]
+    kind = kinds(points)
     kind[borders] = BORDER
     following = np.append(kind[1:], BORDER)
     last = (kind == WHITE) & (following != WHITE) & (following != BORDER)
@@ -139,7 +147,7 @@ class Coder:
                  if (a := self.ranks.get(token[:i])) is not None and (b := self.ranks.get(token[i:])) is not None}
         keys = np.array([a * size + b for a, b in pairs], np.int64)
         order = np.argsort(keys)
-        self.size, self.pairs, self.joined = size, np.append(keys[order], size * size), np.append(np.array(list(pairs.values()), np.int64)[order], size)
+        self.size, self.pairs, self.joined = size, np.append(keys[order], size * size), np.append(np.array(list(pairs.values()), np.int32)[order], np.int32(size))
 
     def merge(self, word: bytes) -> list[int]:
         """Joins the neighbours with the lowest rank, the leftmost first, until none has one."""
@@ -165,9 +173,9 @@ class Coder:
 
     def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that each pair of tokens joins to, or the number of tokens if to none."""
-        keys = left * self.size + right
+        keys = left.astype(np.int64) * self.size + right
         at = np.searchsorted(self.pairs, keys)
-        return np.where(self.pairs[at] == keys, self.joined[at], self.size)
+        return np.where(self.pairs[at] == keys, self.joined[at], np.int32(self.size))
 
     def learn(self, words: list[str]) -> None:
         """Merges and remembers new words: short ones side by side, a matrix for each length in bytes."""
@@ -175,7 +183,7 @@ class Coder:
         for word in words:
             data = word.encode("utf-8", "surrogatepass")
             by_length.setdefault(len(data), []).append((word, data))
-        single = np.array([self.ranks[bytes([i])] for i in range(256)], np.int64)
+        single = np.array([self.ranks[bytes([i])] for i in range(256)], np.int32)
         for length, group in by_length.items():
             if length > ROW:
                 self.known.update((word, np.array(self.merge(data), np.int32).tobytes()) for word, data in group)
@@ -186,9 +194,9 @@ class Coder:
             while len(tokens):
                 width = tokens.shape[1]
                 at = ranks.argmin(axis=1) if width > 1 else np.zeros(len(tokens), np.int64)
-                best = ranks[np.arange(len(ranks)), at] if width > 1 else np.full(len(tokens), self.size)
+                best = ranks[np.arange(len(ranks)), at] if width > 1 else np.full(len(tokens), self.size, np.int32)
                 ready = best == self.size
-                data = tokens[ready].astype(np.int32).tobytes()
+                data = tokens[ready].tobytes()
                 self.known.update((word, data[4 * width * i : 4 * width * (i + 1)]) for i, word in enumerate(names[ready].tolist()))
                 names, tokens, ranks, at, best = (x[~ready] for x in (names, tokens, ranks, at, best))
                 row, column = np.arange(len(at)), np.arange(width - 1)

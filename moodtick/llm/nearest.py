@@ -158,7 +158,8 @@ def index(vectors: DataFrame, k: int) -> DataFrame:
         return pa.table({"size": table.column("size")[:1], "points": [table.num_rows], "top": [graph.top], "vectors": [original.tobytes()],
                          "ids": [table.column("ids").to_pylist()], "layers": [[layer.astype(np.int32).tobytes() for layer in graph.layers]]})
 
-    built = dealt.withColumn("first", F.col("ids")[0]).groupBy("size", "shard").applyInArrow(
+    # A task for each graph: by size alone, small shards would be put together.
+    built = dealt.withColumn("first", F.col("ids")[0]).repartition(max(1, shards), "size", "shard").groupBy("size", "shard").applyInArrow(
         graph_of, "size int, points long, top long, vectors binary, ids array<array<long>>, layers array<binary>")
     return tables.written(built, "graphs")
 

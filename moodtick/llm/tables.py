@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,13 @@ def remove(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def values_of(column: pa.Array) -> list:
+    """A column's values as Python objects; lists of numbers as arrays, unless some are null."""
+    if pa.types.is_list(column.type) and pa.types.is_primitive(column.type.value_type) and len(column) and not column.null_count and not column.flatten().null_count:
+        return np.split(column.flatten().to_numpy(zero_copy_only=False), np.cumsum(column.value_lengths())[:-1])
+    return column.to_pylist()
+
+
 def with_computed(df: DataFrame, rows: Callable[..., Iterable[tuple]], inputs: list[str], outputs: str, keep: list[str] | None = None) -> DataFrame:
     """``df`` with columns that a Python function computes from slices of its rows.
 
@@ -56,7 +64,7 @@ def with_computed(df: DataFrame, rows: Callable[..., Iterable[tuple]], inputs: l
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(start, SLICE_ROWS)
-                found = list(rows(*(column.to_pylist() for column in part.columns[n:])))
+                found = list(rows(*map(values_of, part.columns[n:])))
                 new = [pa.array(values, kind) for values, kind in zip(zip(*found), types)]
                 old = [column.cast(kind) for column, kind in zip(part.columns[:n], arrow.types)]
                 yield pa.RecordBatch.from_arrays([*old, *new], schema=arrow)

@@ -123,7 +123,7 @@ def judge(urls: DataFrame, counts: DataFrame, rules: list[tuple[str, str]] = RUL
     weights = np.log((seen[0] + 1) / (seen[0].sum() + used + 1)) - np.log((seen[1] + 1) / (seen[1].sum() + used + 1))
     prior = math.log(blocked / allowed) if blocked and allowed else -math.inf
 
-    odds = lambda buckets: ((float(prior + weights[b].sum()) if b else prior,) for b in buckets)
+    odds = lambda buckets: ((float(prior + weights[b].sum()) if len(b) else prior,) for b in buckets)
     scored = tables.with_computed(read.withColumn("buckets", F.transform("words", bucket)), odds, ["buckets"], "log_odds double", keep=["page_id", "host", "path"])
     rule, verdict = first_rule(F.col("host"), F.col("path"), rules)
     own = F.when(F.col("log_odds") > 0, "block").otherwise("allow")
