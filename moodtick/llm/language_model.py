@@ -51,12 +51,13 @@ def seat(customers: np.ndarray, opening: np.ndarray, discount: float, draw: np.r
 
 
 def pack(ids: np.ndarray) -> bytes:
-    """Compressed 32-bit numbers after their count."""
-    return len(ids).to_bytes(8, "little") + pa.compress(ids.astype(np.int32).tobytes(), "zstd", asbytes=True)
+    """Compressed 32-bit numbers after their count: all lowest bytes first, which are the least alike."""
+    return len(ids).to_bytes(8, "little") + pa.compress(ids.astype(np.int32).view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
 
 
 def unpack(data: bytes) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data[8:], 4 * int.from_bytes(data[:8], "little"), "zstd", asbytes=True), np.int32)
+    planes = pa.decompress(data[8:], 4 * int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
 
 
 def with_contexts(words: list[bytes], texts: list[np.ndarray]) -> np.ndarray:
@@ -73,12 +74,12 @@ def with_contexts(words: list[bytes], texts: list[np.ndarray]) -> np.ndarray:
 def numbered(documents: DataFrame, learn: str) -> DataFrame:
     """A row for each text with its word numbers, and one for each word of a batch with its contexts.
 
-    Numbers hold within a batch. Counts cover the texts for which the boolean column ``learn`` is true.
+    Numbers hold within a batch. ``contexts`` lists count * 256 + context. Counts cover the texts for which the boolean column ``learn`` is true.
     """
     session.ship_library()
     key = documents.schema["doc_id"].dataType
-    kinds = [pa.int64(), to_arrow_type(key), pa.binary(), pa.int32(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int64())]
-    names = ["batch", "doc_id", "tokens", "number", "word", "contexts", "counts"]
+    kinds = [pa.int64(), to_arrow_type(key), pa.binary(), pa.int32(), pa.binary(), pa.list_(pa.int64())]
+    names = ["batch", "doc_id", "tokens", "number", "word", "contexts"]
 
     def rows(known: dict[str, pa.Array], size: int) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([known[name].cast(kind) if name in known else pa.nulls(size, kind) for name, kind in zip(names, kinds)], names)
@@ -105,9 +106,9 @@ def numbered(documents: DataFrame, learn: str) -> DataFrame:
                 ends = offsets[start : part.stop + 1]
                 of_word = lambda values: pa.ListArray.from_arrays(ends - ends[0], pa.array(values[ends[0] : ends[-1]]))
                 n = len(words[part])
-                yield rows({"batch": pa.array([number] * n), "number": pa.array(np.arange(start, start + n)), "word": pa.array(words[part], pa.binary()), "contexts": of_word(codes & 255), "counts": of_word(counts)}, n)
+                yield rows({"batch": pa.array([number] * n), "number": pa.array(np.arange(start, start + n)), "word": pa.array(words[part], pa.binary()), "contexts": of_word(counts << 8 | codes & 255)}, n)
 
-    declared = f"batch long, doc_id {key.simpleString()}, tokens binary, number int, word binary, contexts array<int>, counts array<long>"
+    declared = f"batch long, doc_id {key.simpleString()}, tokens binary, number int, word binary, contexts array<long>"
     return tables.written(documents.select("doc_id", "text", learn).mapInArrow(run, declared), "numbered")
 
 
@@ -164,10 +165,11 @@ def scores(documents: DataFrame, learn: str, burn_in: int = 1, samples: int = 2)
     is empty and has its end only.
     """
     rows = numbered(documents, learn)
-    uses = rows.where("word is not null").select(F.col("batch").alias("of_batch"), "number", "word", "contexts", "counts")
+    uses = rows.where("word is not null").select(F.col("batch").alias("of_batch"), "number", "word", "contexts")
     # One shuffle, by word, serves both groupings.
-    dishes = uses.select("word", "contexts", "counts").repartition("word").select("word", F.explode(F.arrays_zip("contexts", "counts")).alias("x"))
-    dishes = dishes.groupBy("word", F.col("x.contexts").alias("context")).agg(F.sum("x.counts").alias("n"))
+    dishes = uses.select("word", "contexts").repartition("word").select("word", F.explode("contexts").alias("x"))
+    context_of = lambda x: x.bitwiseAND(255).cast("int")
+    dishes = dishes.groupBy("word", context_of(F.col("x")).alias("context")).agg(F.sum(F.shiftright("x", 8)).alias("n"))
     one_table = lambda n: F.least(n, F.lit(1))
     vocabulary, current = tables.written_to(dishes.groupBy("word").agg(F.collect_list(F.struct("context", "n")).alias("d")).select(
         "word", F.col("d.context").alias("contexts"), F.col("d.n").alias("customers"), F.transform("d.n", one_table).alias("seats"),
@@ -191,7 +193,7 @@ def scores(documents: DataFrame, learn: str, burn_in: int = 1, samples: int = 2)
     found = vocabulary.select("word", n.alias("n"), F.transform(F.arrays_zip("contexts", "total"), lambda x: F.struct(
         x["contexts"].alias("context"), F.log10(x["total"] / samples).cast("float").alias("score"))).alias("every"))
     last = F.when(F.length("word") == 0, F.lit(START[0])).otherwise(F.conv(F.hex(F.expr("substring(word, -1)")), 16, 10).cast("int"))
-    words = uses.drop("counts").join(found, "word").withColumn("own", F.filter("every", lambda x: F.array_contains("contexts", x["context"]))).select(
+    words = uses.withColumn("contexts", F.transform("contexts", context_of)).join(found, "word").withColumn("own", F.filter("every", lambda x: F.array_contains("contexts", x["context"]))).select(
         "of_batch", "number", "n", F.col("own.context").alias("contexts"), F.col("own.score").alias("scores"), last.alias("last"))
     texts = rows.where("tokens is not null").select("batch", "doc_id", "tokens")
     key = documents.schema["doc_id"].dataType
