@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import functools
+import importlib
+import json
 from typing import Callable, Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodtick import schemas
 from moodtick.functions.coins import names_a_coin
 from moodtick.functions.lexicon import NEGATIVE_WORDS, POSITIVE_WORDS
-from moodtick.operators.posts import (Scorer, latest_in_hour, lexicon_scorer, score_posts, tag_coin,
+from moodtick.operators.posts import (Scorer, lexicon_scorer, once_per_post, score_posts, tag_coin,
                                      tagged_scored_posts)
 from moodtick.session import ship_library
 
@@ -55,7 +58,7 @@ def sentiment_by_coin(posts: DataFrame, hour_col: str = "ts_hour", scorer: Score
 def sentiment_by_coin_dedup(posts: DataFrame, scorer: Scorer = lexicon_scorer) -> DataFrame:
     """As ``sentiment_by_coin``, counting each post id once per ingest hour by its
     latest observation in that hour."""
-    return sentiment_by_coin(latest_in_hour(posts), "ts_hour", scorer)
+    return aggregate_sentiment(once_per_post(posts, "ts_hour", scorer=scorer))
 
 
 def sentiment_by_forum(posts: DataFrame, hour_col: str = "ts_hour", scorer: Scorer = lexicon_scorer) -> DataFrame:
@@ -116,14 +119,46 @@ def lexicon_model(positive=POSITIVE_WORDS, negative=NEGATIVE_WORDS) -> Callable[
     return predict
 
 
-def model_scorer(factory: ModelFactory = lexicon_model, max_chars: int = MODEL_MAX_CHARS) -> Scorer:
+def save_classifier(spark: SparkSession, path: str, factory: str, **arguments) -> None:
+    """Describes a classifier in the folder ``path``: the factory as 'module:function'
+    and the keyword arguments to build it with (plain JSON values, such as where its weights are)."""
+    text = json.dumps({"factory": factory, "arguments": arguments})
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+
+def load_classifier(spark: SparkSession, path: str) -> ModelFactory:
+    """The model factory described in the folder ``path`` (see ``save_classifier``).
+
+    The factory is imported and run, so load only folders that you trust.
+    """
+    described = json.loads(spark.read.text(path, wholetext=True).first()[0])
+    module, function = described["factory"].split(":")
+    return functools.partial(getattr(importlib.import_module(module), function), **described["arguments"])
+
+
+def compare_scorers(posts: DataFrame, current: Scorer, candidate: Scorer) -> DataFrame:
+    """Per (coin, ts_hour) of tagged observations: how many posts two scorers label
+    differently, both mean scores and labels, and whether the hour's label changes."""
+    tagged = tag_coin(posts.select("ts_hour", "subreddit", "title", "text").where(names_a_coin())).select("coin", "ts_hour", "text")
+    old = score_posts(tagged, current).withColumnsRenamed({"sentiment_label": "_old_label", "sentiment_score": "_old_score"})
+    return (score_posts(old, candidate).groupBy("coin", "ts_hour")
+            .agg(F.count(F.lit(1)).alias("post_count"),
+                 F.count_if(F.col("_old_label") != F.col("sentiment_label")).alias("changed_posts"),
+                 F.avg("_old_score").alias("current_score"), F.avg("sentiment_score").alias("candidate_score"))
+            .withColumn("current_label", label_mean("current_score"))
+            .withColumn("candidate_label", label_mean("candidate_score"))
+            .withColumn("label_changed", F.col("current_label") != F.col("candidate_label")))
+
+
+def model_scorer(factory: ModelFactory = lexicon_model, max_chars: int = MODEL_MAX_CHARS,
+                 batch_size: int = 256) -> Scorer:
     """A scorer that runs a pretrained classifier on executors.
 
     The model is built once per task.  NULL and white-space-only bodies are
     (neutral, 0.0) and never reach the model; others are cut to ``max_chars``
     characters on the JVM side before crossing to Python.  The label is
     lower-cased and the confidence signed by it; any label other than positive
-    or negative scores 0.0.
+    or negative scores 0.0.  The model is given at most ``batch_size`` texts at a time.
     """
 
     ship_library()
@@ -136,7 +171,9 @@ def model_scorer(factory: ModelFactory = lexicon_model, max_chars: int = MODEL_M
             scores = [0.0] * len(texts)
             present = [i for i, t in enumerate(texts) if isinstance(t, str) and t.strip()]
             if present:
-                for i, (label, conf) in zip(present, predict([texts.iloc[i] for i in present])):
+                found = (pair for start in range(0, len(present), batch_size)
+                         for pair in predict([texts.iloc[i] for i in present[start:start + batch_size]]))
+                for i, (label, conf) in zip(present, found):
                     label = str(label).lower()
                     labels[i] = label
                     scores[i] = float(conf) if label == "positive" else -float(conf) if label == "negative" else 0.0

@@ -41,10 +41,13 @@ SNAPSHOT_ITEMS = _s(("coin", StringType()), ("current_ts", StringType()), ("pric
                     ("price_sample_count", StringType()), ("sentiment_label", StringType()),
                     ("sentiment_score", StringType()))
 
+RUN_WRITES = _s(("write_id", StringType()), ("written_at", TimestampType()), ("store", StringType()),
+                ("coin", StringType()), ("ts_hour", TimestampType()))
+
 TABLES = {
     "post_files": POST_FILES, "tick_files": TICK_FILES, "quote_responses": QUOTE_RESPONSES,
     "submission_polls": SUBMISSION_POLLS, "bucket_notices": BUCKET_NOTICES, "job_runs": JOB_RUNS,
-    "snapshot_items": SNAPSHOT_ITEMS,
+    "snapshot_items": SNAPSHOT_ITEMS, "run_writes": RUN_WRITES,
 }
 
 # Storage notification body: only the fields the planner reads.

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("post_files", "tick_files", "quote_responses", "submission_polls", "bucket_notices", "job_runs",
-          "snapshot_items")
+          "snapshot_items", "run_writes")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
@@ -36,6 +36,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
