@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtick.functions.hours import partition_strings
@@ -42,16 +42,14 @@ def sentiment_price_lead_lag(hourly: DataFrame) -> DataFrame:
     Each (coin, hour) row of the hourly result is paired with the same coin's
     row exactly one hour later (no pair across a gap); the return is
     next price / price - 1.  Pearson correlation over the pairs is NULL with
-    fewer than two pairs or a constant series.  Both sides are the small
-    aggregated result, so the self-join shuffles hours, not posts.
+    fewer than two pairs or a constant series.  The window runs over the
+    aggregated result, one row per hour of a coin.
     """
-    now = hourly.select("coin", "ts_hour", "sentiment_score", F.col("price_usd").alias("p0"))
-    later = hourly.select("coin", (F.col("ts_hour") - F.expr("INTERVAL 1 HOUR")).alias("ts_hour"),
-                          F.col("price_usd").alias("p1"))
-    pairs = (now.join(later, ["coin", "ts_hour"], "inner")
-             .select("coin", "sentiment_score", F.try_divide(F.col("p1"), F.col("p0")).alias("_ratio"))
-             .where(F.col("sentiment_score").isNotNull() & F.col("_ratio").isNotNull())
-             .withColumn("next_return", F.col("_ratio") - F.lit(1.0)))
+    hours = Window.partitionBy("coin").orderBy("ts_hour")
+    is_next = F.lead("ts_hour").over(hours) == F.col("ts_hour") + F.expr("INTERVAL 1 HOUR")
+    ratio = F.try_divide(F.when(is_next, F.lead("price_usd").over(hours)), F.col("price_usd"))
+    pairs = (hourly.select("coin", "sentiment_score", (ratio - F.lit(1.0)).alias("next_return"))
+             .where(F.col("sentiment_score").isNotNull() & F.col("next_return").isNotNull()))
     agg = pairs.groupBy("coin").agg(
         F.count(F.lit(1)).alias("pairs"), F.avg("sentiment_score").alias("mean_sentiment"),
         F.avg("next_return").alias("mean_next_return"),

@@ -71,7 +71,7 @@ def land(records: DataFrame, root: str, tag: str | None = None) -> DataFrame:
     """Lands records under ``root`` and returns the manifest of written files
     (path, size, records), itself stored under ``root/_manifest``."""
     tag = tag or uuid.uuid4().hex[:12]
-    raw_json.land_records(records, root, tag).write.mode("append").parquet(f"{root}/_manifest/tag={tag}")
+    raw_json.land_records(records, root, tag).write.mode("overwrite").parquet(f"{root}/_manifest/tag={tag}")
     return records.sparkSession.read.parquet(f"{root}/_manifest/tag={tag}")
 
 

@@ -13,8 +13,8 @@ from moodtick.functions.numbers import to_store_decimal
 from moodtick.operators import joins, prices as price_ops, sentiment as sentiment_ops
 from moodtick.operators.posts import Scorer, lexicon_scorer
 from moodtick.plans import sql_parts as q
-from moodtick.session import new_work_dir, spread, staged, use_utc
-from moodtick.sinks import fs, history, snapshot_store
+from moodtick.session import new_work_dir, staged, use_utc
+from moodtick.sinks import history, snapshot_store
 from moodtick.sinks.quarantine import write_quarantine
 from moodtick.sources import landed
 from moodtick.sources.snapshots import typed_snapshots
@@ -66,7 +66,7 @@ def run_hourly_job(spark: SparkSession, landed_posts: DataFrame, landed_ticks: D
     recomputing the plan.
     """
     use_utc(spark)
-    posts = spread(_in_hours(landed.scan_posts(landed_posts), hours))
+    posts = _in_hours(landed.scan_posts(landed_posts), hours)
     ticks = _in_hours(landed.valid_ticks(landed_ticks), hours)
     rejects = landed.post_quarantine(landed_posts).unionByName(landed.tick_quarantine(landed_ticks))
     write_quarantine(_in_hours(rejects.withColumn("ts_hour", hour_from_key("file_key")), hours).drop("ts_hour"),
@@ -91,7 +91,7 @@ def hourly_sentiment_price(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_sentiment_price_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship result without writing anything."""
     use_utc(spark)
-    return hourly_result(spread(landed.scan_posts(read_table(spark, folder, "post_files"))),
+    return hourly_result(landed.scan_posts(read_table(spark, folder, "post_files")),
                          landed.valid_ticks(read_table(spark, folder, "tick_files")))
 
 
@@ -102,7 +102,7 @@ def event_hour_sentiment_price(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship bucketed by each record's own time instead of its landing hour;
     posts without a valid time drop."""
     use_utc(spark)
-    posts = (spread(landed.scan_posts(read_table(spark, folder, "post_files")))
+    posts = (landed.scan_posts(read_table(spark, folder, "post_files"))
              .withColumn("ts_hour", hour_of(parse_iso_time("timestamp"))).where(F.col("ts_hour").isNotNull()))
     ticks = landed.valid_ticks(read_table(spark, folder, "tick_files")).withColumn("ts_hour", F.col("event_hour"))
     return hourly_result(posts, ticks).select(*RESULT_COLUMNS[:6])
@@ -122,7 +122,7 @@ SELECT s.coin, s.ts_hour, p.price_usd, p.price_sample_count, s.sentiment_label,
 def join_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Which (coin, hour) groups have posts, ticks or both: what the inner join drops."""
     use_utc(spark)
-    sentiment = sentiment_ops.sentiment_by_coin(spread(landed.scan_posts(read_table(spark, folder, "post_files"))))
+    sentiment = sentiment_ops.sentiment_by_coin(landed.scan_posts(read_table(spark, folder, "post_files")))
     prices = price_ops.hourly_price(landed.valid_ticks(read_table(spark, folder, "tick_files")))
     return joins.join_coverage(sentiment, prices)
 
@@ -184,7 +184,8 @@ def upsert_snapshots(spark: SparkSession, folder: str, hour: dt.datetime | None
         chosen = _utc(hour or result.agg(F.max("ts_hour").cast("string")).first()[0])
         run_ts = run_time_of("ts_hour") if run_time is None else iso_local_micros(_utc(run_time))
         new = snapshot_store.to_items(result.where(F.col("ts_hour") == chosen), run_ts)
-        snapshot_store.upsert(spark, store, new, existing=existing_items(read_table(spark, folder, "snapshot_items")))
+        snapshot_store.upsert(spark, store, existing_items(read_table(spark, folder, "snapshot_items")))
+        snapshot_store.upsert(spark, store, new)
     return snapshot_store.read_store_doubles(spark, store)
 
 
@@ -200,39 +201,25 @@ UNION ALL
 SELECT * FROM old WHERE NOT EXISTS (SELECT 1 FROM new WHERE new.coin = old.coin AND new.current_ts = old.current_ts)"""
 
 
-def replay_hourly_runs(spark: SparkSession, folder: str, hours_per_batch: int = 24,
-                       store: str | None = None) -> DataFrame:
+def replay_hourly_runs(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Backfill: runs the hourly job for every ingest hour in ascending order.
 
     Each hour is its own run: its rows come only from its own hour's files and
     are stamped with run time = hour + 1h.  The rows of all hours are computed
     in one pass (grouping by hour keeps the runs independent) and staged as a
-    table, so the inputs are scanned once however many hours there are.  Runs
-    are then committed oldest first, ``hours_per_batch`` at a time, each commit
-    being a new store version plus a progress record; a restart with the same
-    ``store`` resumes after the last committed hour.  Only the list of hours
-    (bounded by the time span, not the data) reaches the driver.
+    table, so the inputs are scanned once however many hours there are.  Then
+    every hour with a result is committed on its own, oldest first; a restart
+    with the same ``store`` resumes after the newest hour that it holds.  Only
+    the list of hours (bounded by the time span, not the data) reaches the driver.
     """
     use_utc(spark)
     store = store or f"{new_work_dir(spark, 'replay')}/store"
-    progress = f"{store}_progress"
-    posts = spread(landed.scan_posts(read_table(spark, folder, "post_files")))
-    ticks = landed.valid_ticks(read_table(spark, folder, "tick_files"))
-    all_hours = (posts.select("ts_hour").unionByName(ticks.select("ts_hour")).where(F.col("ts_hour").isNotNull())
-                 .distinct())
-    done = spark.read.parquet(progress).agg(F.max("ts_hour").cast("string")).first()[0] if fs.exists(spark, progress) else None
-    if done is not None:
-        all_hours = all_hours.where(F.col("ts_hour") > _utc(done))
-    hours = sorted(r[0] for r in all_hours.select(F.col("ts_hour").cast("string")).toLocalIterator())
-    if hours:
-        result = hourly_result(posts.where(F.col("ts_hour") >= _utc(hours[0])),
-                               ticks.where(F.col("ts_hour") >= _utc(hours[0])))
-        with staged(result, "replay") as all_runs:
-            for i in range(0, len(hours), hours_per_batch):
-                batch = hours[i:i + hours_per_batch]
-                rows = all_runs.where(F.col("ts_hour").between(_utc(batch[0]), _utc(batch[-1])))
-                snapshot_store.upsert(spark, store, snapshot_store.to_items(rows, run_time_of("ts_hour")))
-                spark.createDataFrame([(h,) for h in batch], "h string").select(F.col("h").cast("timestamp").alias("ts_hour")).write.mode("append").parquet(progress)
+    done = snapshot_store.read_store(spark, store).agg(F.max("current_ts")).first()[0]
+    with staged(hourly_sentiment_price_plan(spark, folder), "replay") as all_runs:
+        items = snapshot_store.to_items(all_runs, run_time_of("ts_hour"))
+        waiting = items if done is None else items.where(F.col("current_ts") > done)
+        for run_time in sorted(r[0] for r in waiting.select("current_ts").distinct().collect()):
+            snapshot_store.upsert(spark, store, items.where(F.col("current_ts") == run_time))
     out = snapshot_store.read_store_doubles(spark, store)
     return out.select("coin", F.to_timestamp("current_ts").alias("current_ts"), "price_usd", "price_sample_count",
                       "sentiment_label", "sentiment_score")

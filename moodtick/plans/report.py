@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moodtick.operators import engagement
 from moodtick.session import new_work_dir, use_utc
 from moodtick.sinks import report_csv
+from moodtick.sources.reports import read_report_input
 from moodtick.sources.tables import read_table
 
 REPORT_COLUMNS = ["total_posts", "posts_with_valid_upvotes", "average_upvotes", "max_upvotes", "min_upvotes",
@@ -28,6 +29,11 @@ def run_report(spark: SparkSession, posts: DataFrame, output: str) -> DataFrame:
     return one.select(*REPORT_COLUMNS)
 
 
+def report_from_path(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """The report over the JSON or CSV files at ``path``, whose format is found from their content."""
+    return run_report(spark, read_report_input(spark, path), output)
+
+
 def upvote_report(spark: SparkSession, folder: str) -> DataFrame:
     """The report over every landed post row (corrupt rows count in the total only)."""
     use_utc(spark)

@@ -57,19 +57,6 @@ def ship_library() -> None:
     cloudpickle.register_pickle_by_value(moodtick)
 
 
-def spread(df):
-    """Round-robin a batch DataFrame over the default parallelism when its scan
-    yields fewer partitions (e.g. a single large row group), so CPU-heavy
-    per-row work uses every core.  Inputs that already have enough splits and
-    streaming DataFrames are returned unchanged."""
-    if df.isStreaming:
-        return df
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
-
-
 @contextlib.contextmanager
 def staged(df, name: str):
     """Writes ``df`` once to a new folder under the shared folder and yields it read back.

@@ -1,35 +1,38 @@
 """Key-value snapshot store on Parquet, keyed by (coin, current_ts).
 
-Each upsert stages the complete merged store as a new version folder
-``v<number>``; Spark's ``_SUCCESS`` marker commits it and readers take the
-newest committed version.  A failed upsert therefore never leaves a
-half-written store, and readers never see one.  Numbers are held as
-DECIMAL(38,18), as they cross the store boundary.
+Each upsert adds one folder ``commit=<number>`` that holds only its own items;
+Spark's ``_SUCCESS`` marker commits it.  Readers take the newest committed item
+of each key, so the cost of a commit does not grow with the store, and a failed
+upsert is never seen.  Numbers are held as DECIMAL(38,18), as they cross the
+store boundary.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from moodtick import schemas
 from moodtick.functions.numbers import from_store_decimal, to_store_decimal
 from moodtick.sinks import fs
 
-_VERSION = "v{:010d}"
 
-
-def _committed_versions(spark: SparkSession, store: str) -> list[str]:
-    return [d for d in fs.list_dirs(spark, store)
-            if d.startswith("v") and d[1:].isdigit() and fs.exists(spark, f"{store}/{d}/_SUCCESS")]
+def _commit_number(folder: str) -> int:
+    return int(folder.rsplit("commit=", 1)[1].split("/")[0])
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The current store (decimals), empty when nothing was committed yet."""
-    versions = _committed_versions(spark, store)
-    if not versions:
+    committed = {_commit_number(p) for p in fs.glob(spark, f"{store}/commit=*/_SUCCESS")}
+    if not committed:
         return spark.createDataFrame([], schemas.SNAPSHOT_STORE)
-    return spark.read.schema(schemas.SNAPSHOT_STORE).parquet(f"{store}/{versions[-1]}")
+    unfinished = {_commit_number(p) for p in fs.glob(spark, f"{store}/commit=*")} - committed
+    schema = StructType(schemas.SNAPSHOT_STORE.fields + [StructField("commit", LongType())])
+    items = spark.read.schema(schema).parquet(store).where(~F.col("commit").isin(*unfinished))
+    values = F.struct(*[f.name for f in schemas.SNAPSHOT_STORE.fields if f.name not in ("coin", "current_ts")])
+    return (items.groupBy("coin", "current_ts").agg(F.max_by(values, "commit").alias("_v"))
+            .select("coin", "current_ts", "_v.*"))
 
 
 def read_store_doubles(spark: SparkSession, store: str) -> DataFrame:
@@ -50,27 +53,9 @@ def to_items(rows: DataFrame, run_ts_text) -> DataFrame:
                        to_store_decimal("sentiment_score").alias("sentiment_score"))
 
 
-def merge_items(existing: DataFrame, new_items: DataFrame) -> DataFrame:
-    """One row per (coin, current_ts), compared as raw text: the new item where a
-    key is in both, else the existing one.  ``max_by`` keeps the merge a single
-    partially-aggregated shuffle."""
-    cols = [f.name for f in schemas.SNAPSHOT_STORE.fields]
-    both = (existing.select(*cols, F.lit(0).alias("_new"))
-            .unionByName(new_items.select(*cols, F.lit(1).alias("_new"))))
-    value = F.struct(*[c for c in cols if c not in ("coin", "current_ts")])
-    return (both.groupBy("coin", "current_ts").agg(F.max_by(value, "_new").alias("_v"))
-            .select("coin", "current_ts", "_v.*"))
-
-
-def upsert(spark: SparkSession, store: str, new_items: DataFrame, existing: DataFrame | None = None) -> str:
-    """Merges ``new_items`` into the store and commits a new version; returns its path.
-
-    ``existing`` overrides the current store as the merge base (used to seed a
-    store from an export).
-    """
-    versions = _committed_versions(spark, store)
-    base = existing if existing is not None else read_store(spark, store)
-    nxt = int(versions[-1][1:]) + 1 if versions else 1
-    target = f"{store.rstrip('/')}/{_VERSION.format(nxt)}"
-    merge_items(base, new_items).write.mode("errorifexists").parquet(target)
+def upsert(spark: SparkSession, store: str, items: DataFrame) -> str:
+    """Puts ``items`` into the store, replacing equal keys; returns the folder of the commit."""
+    earlier = [_commit_number(p) for p in fs.glob(spark, f"{store}/commit=*")]
+    target = f"{store.rstrip('/')}/commit={max(earlier, default=0) + 1}"
+    items.select(*[f.name for f in schemas.SNAPSHOT_STORE.fields]).write.mode("errorifexists").parquet(target)
     return target

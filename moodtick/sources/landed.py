@@ -29,10 +29,8 @@ def _read_raw(spark: SparkSession, root: str | list[str], record: StructType, st
     reader = (reader.schema(schema).option("mode", "PERMISSIVE")
               .option("columnNameOfCorruptRecord", "corrupt_record")
               .option("recursiveFileLookup", "true"))
-    if stream:
-        reader = reader.option("maxFileAge", "3650d")
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if stream and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.json(root if isinstance(root, str) or stream else list(root))
     return df.select(
         F.regexp_extract(F.col("_metadata.file_path"), _KEY_REGEX, 1).alias("file_key"),

@@ -7,7 +7,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from moodtick.sinks import fs
 
@@ -16,7 +16,7 @@ def landed_stream(spark: SparkSession, path: str, schema: StructType,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of landed-row Parquet files (one file per landed object), taken
     oldest first by write time."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", "3650d")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
@@ -31,7 +31,7 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """All committed batches of a batch-keyed table (empty when none)."""
     if not fs.exists(spark, table):
-        return spark.createDataFrame([], schema.add("batch_id", "long"))
+        return spark.createDataFrame([], StructType(schema.fields + [StructField("batch_id", LongType())]))
     return spark.read.parquet(table)
 
 

@@ -3,14 +3,17 @@ quarantine, dirty hours, event-time sentiment and feed landing."""
 
 from __future__ import annotations
 
+from functools import partial
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from moodtick import schemas
 from moodtick.functions.coins import names_a_coin
 from moodtick.functions.hours import format_hour_path, hour_from_key, parse_iso_time
+from moodtick.operators import operations
 from moodtick.operators.posts import score_posts, tag_coin
 from moodtick.operators.sentiment import label_mean, sentiment_by_coin
 from moodtick.plans import feeds
@@ -18,7 +21,7 @@ from moodtick.plans.hourly import hourly_result, run_time_of
 from moodtick.session import staged
 from moodtick.sinks import fs, history, snapshot_store
 from moodtick.sources import landed, notices
-from moodtick.streaming.io import start, write_batch
+from moodtick.streaming.io import read_batches, start, write_batch
 
 
 def new_posts(posts_stream: DataFrame, output: str, quarantine: str, checkpoint: str,
@@ -137,24 +140,49 @@ def recompute_hours(spark: SparkSession, posts_stream: DataFrame, ticks_stream:
     return start(changes, checkpoint, handle, **trigger)
 
 
-def dirty_hours(notices_stream: DataFrame, changes: str, checkpoint: str, redelivery_window: str = "14 days",
+def dirty_hours(notices_stream: DataFrame, seen: str, changes: str, rejects: str, checkpoint: str,
                 **trigger) -> StreamingQuery:
     """Per ingest hour, the files announced so far.
 
-    Seen (message_id, object_key) pairs are remembered in checkpointed state
-    for ``redelivery_window`` of send time (the longest a queue keeps a message),
-    so a message redelivered in a later batch or after a restart counts once.
+    Usable records are kept in the table ``seen``, by day, and each batch
+    computes the hours it touched again from it.  So a message counts once
+    however late it is delivered again, and its last delivery is known.
+    Unusable messages go to ``rejects`` with a reason.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        write_batch(notices.notice_rejects(batch), rejects, batch_id)
+        records = (notices.notice_records(batch).where(F.col("ts_hour").isNotNull())
+                   .select("message_id", "object_key", "sent_at", "ts_hour",
+                           F.date_format("ts_hour", "yyyy-MM-dd").alias("day"), F.lit(batch_id).alias("batch_id")))
+        hours = [r[0] for r in records.select(F.col("ts_hour").cast("string")).distinct().collect()]
+        if not hours:
+            return
+        (records.hint("rebalance", "day").write.partitionBy("day", "batch_id").mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").parquet(seen))
+        touched = (spark.read.schema(records.schema).parquet(seen).where(F.col("day").isin({h[:10] for h in hours}))
+                   .where(F.col("ts_hour").cast("string").isin(hours)))
+        write_batch(operations.dirty_hours(operations.distinct_records(touched)), changes, batch_id)
+
+    return start(notices_stream, checkpoint, handle, **trigger)
+
+
+def submit_hour_runs(notices_stream: DataFrame, ledger: str, rejects: str, checkpoint: str,
+                     **trigger) -> StreamingQuery:
+    """Plans hourly runs as notices arrive and records them in the run ledger.
+
+    The ledger is a batch-keyed table of job runs (``write_batch``; earlier runs
+    are its batch -1).  Each batch plans against the runs of the batches before
+    it, so an hour with an active run is never submitted again and a replayed
+    batch replaces its own runs.
     """
-    records = (notices.notice_records(notices_stream).withWatermark("sent_at", redelivery_window)
-               .dropDuplicatesWithinWatermark(["message_id", "object_key"]))
-    agg = (records.where(F.col("ts_hour").isNotNull()).groupBy("ts_hour")
-           .agg(F.count(F.lit(1)).alias("notice_count"), F.collect_set("object_key").alias("object_keys"),
-                F.min("sent_at").alias("first_sent_at"), F.max("sent_at").alias("last_sent_at")))
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("object_keys", F.array_sort("object_keys")), changes, batch_id)
+        write_batch(notices.notice_rejects(batch), rejects, batch_id)
+        runs = read_batches(batch.sparkSession, ledger, schemas.JOB_RUNS).where(F.col("batch_id") < batch_id)
+        plan = operations.hours_to_run(notices.notice_records(batch), runs)
+        write_batch(operations.submitted_runs(plan), ledger, batch_id)
 
-    return start(agg, checkpoint, handle, output_mode="update", **trigger)
+    return start(notices_stream, checkpoint, handle, **trigger)
 
 
 def event_time_sentiment(posts_stream: DataFrame, ticks_stream: DataFrame, sentiment_out: str, prices_out: str,
@@ -191,8 +219,9 @@ def join_event_windows(sentiment: DataFrame, prices: DataFrame) -> DataFrame:
 
 def land_feeds(submissions_stream: DataFrame, responses_stream: DataFrame, root: str, checkpoint: str,
                **trigger) -> list[StreamingQuery]:
-    """Lands new API responses as post and tick records; file names carry the
-    batch id, so a replayed batch rewrites its own files and nothing lands twice."""
+    """Lands new API responses as post and tick records; file names
+    depend on the batch and its records only, so a replayed batch writes its own
+    files again and nothing lands twice."""
     def posts(batch: DataFrame, batch_id: int) -> None:
         feeds.land(feeds.post_records(batch), root, f"posts-batch{batch_id:08d}")
 
@@ -203,3 +232,14 @@ def land_feeds(submissions_stream: DataFrame, responses_stream: DataFrame, root:
             start(responses_stream, f"{checkpoint}/ticks", ticks, **trigger)]
 
 
+def responses_to_history(spark: SparkSession, submissions_stream: DataFrame, responses_stream: DataFrame, root: str,
+                         history_path: str, checkpoint: str, **trigger) -> None:
+    """Lands the API responses that are available and computes the hours they touch
+    again from all landed files; run it again for later responses."""
+    for landing in land_feeds(submissions_stream, responses_stream, root, f"{checkpoint}/landing", **trigger):
+        landing.awaitTermination()
+    feeds_read = {"reddit/cryptocurrency": landed.read_raw_posts, "coingecko/*": landed.read_raw_ticks}
+    streams = [read(spark, f"{root}/raw/{source}/*/*/*/*", stream=True) for source, read in feeds_read.items()]
+    readers = [hour_folder_reader(spark, root, source, stream.schema, partial(read, spark))
+               for (source, read), stream in zip(feeds_read.items(), streams)]
+    recompute_hours(spark, *streams, *readers, history_path, f"{checkpoint}/history", **trigger).awaitTermination()

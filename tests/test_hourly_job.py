@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodtick import schemas
-from moodtick.plans import hourly
-from moodtick.sinks import history, snapshot_store
+from moodtick.plans import hourly, report
+from moodtick.sinks import history, raw_json, snapshot_store
 from moodtick.sources import api, landed, notices
 from moodtick.sources.tables import read_table
 from moodtick.streaming import jobs
@@ -116,6 +116,45 @@ def test_a_price_body_with_trailing_text_gives_no_tick(spark):
     assert sorted((r.request_id, r.price_usd) for r in found) == [("a", 1.5), ("d", 1.5)]
 
 
+def test_a_redelivery_after_weeks_counts_once_and_is_the_last_one(spark):
+    root = tempfile.mkdtemp(prefix="moodtick-notices-")
+    body = '{"Records":[{"s3":{"bucket":{"name":"b"},"object":{"key":"raw/reddit/x/2025/09/01/09/a.json.gz"}}}]}'
+    for sent in ("2025-09-01 10:00:00", "2025-09-21 10:00:00"):
+        spark.createDataFrame([("m", sent, body)], "message_id string, sent_at string, body string").withColumn(
+            "sent_at", F.col("sent_at").cast("timestamp")).write.mode("append").parquet(f"{root}/notices")
+        stream = spark.readStream.schema(schemas.BUCKET_NOTICES).parquet(f"{root}/notices")
+        jobs.dirty_hours(stream, f"{root}/seen", f"{root}/changes", f"{root}/rejects", f"{root}/checkpoint").awaitTermination()
+    last = spark.read.parquet(f"{root}/changes").orderBy(F.desc("batch_id")).first()
+    assert (last.notice_count, str(last.first_sent_at), str(last.last_sent_at)) == (1, "2025-09-01 10:00:00", "2025-09-21 10:00:00")
+
+
+def test_a_replayed_landing_lands_nothing_twice(spark):
+    root = tempfile.mkdtemp(prefix="moodtick-landing-")
+    records = spark.range(500).select(F.lit("feed").alias("source"), F.lit("2025/09/01/09").alias("hour_path"),
+                                      F.format_string('{"n":%d}', "id").alias("record"))
+    no_hour = records.limit(3).withColumn("hour_path", F.lit(None).cast("string"))
+    for partitions in (7, 2):
+        files = raw_json.land_records(records.union(no_hour).repartition(partitions), root, "batch", records_per_file=100).collect()
+        assert len(files) == 6 and sum(f.records for f in files) == 503
+    assert raw_json.read_landed_records(spark, root).count() == 500
+
+
+def test_report_finds_the_format_of_a_path(spark):
+    root = tempfile.mkdtemp(prefix="moodtick-report-")
+    contents = {"lines": '{"ups":1}\n{"ups":3}\n', "document": '[\n {"ups":1},\n {"ups":3}\n]\n', "csv": 'title,ups\n"a, ""b""\nc",1\nd,3\n'}
+    for name, text in contents.items():
+        os.makedirs(f"{root}/{name}")
+        with open(f"{root}/{name}/part", "w") as out:
+            out.write(text)
+        found = report.report_from_path(spark, f"{root}/{name}", f"{root}/out").first()
+        assert (found.total_posts, found.average_upvotes, found.upvote_column_used) == (2, 2.0, "ups")
+    os.makedirs(f"{root}/other")
+    with open(f"{root}/other/part", "w") as out:
+        out.write("neither one\nnor the other\n")
+    with pytest.raises(ValueError):
+        report.report_from_path(spark, f"{root}/other", f"{root}/out")
+
+
 def test_only_decimal_text_is_a_number(spark):
     from moodtick.functions.numbers import to_double
     texts = ["12.5", " -1e3 ", ".5", "7.", "12.5d", "3f", "0x1p3", "NaN", "", "abc", None]
