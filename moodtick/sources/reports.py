@@ -40,7 +40,7 @@ def read_report_input(spark: SparkSession, path: str, fmt: str = "auto") -> Data
     first = spark.read.text(path).where(F.trim("value") != "").first()
     if first is None:
         raise ValueError(f"{path} holds neither JSON nor CSV: it is empty")
-    if fmt == "json" or first[0].lstrip("﻿ \t")[:1] in ("{", "["):
+    if fmt == "json" or first[0].lstrip("\ufeff \t")[:1] in ("{", "["):
         found = read_json(spark, path, documents=not _is_json(first[0]))
         if fmt == "json" or not set(found.columns) <= {"_corrupt_record"}:
             return found
