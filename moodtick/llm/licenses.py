@@ -8,6 +8,9 @@ same or a surer form is dropped, so "Lesser General Public License" is not also
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -15,94 +18,96 @@ from pyspark.sql.window import Window
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 WORD = GAP.replace("[", "[^", 1)
 PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
-#: Every rule needs a text with one of these.
-ANCHOR = r"[Ll][Ii][Cc][Ee][Nn][SsCc][Ee]|[Pp][Uu][Bb][Ll][Ii][Cc][\s\-,]+[Dd][Oo][Mm][Aa][Ii][Nn]"
+#: Every base phrase needs a text with this.
+ANCHOR = r"[Ll][Ii][Cc][Ee][Nn][Ss][Ee]"
+#: Every rule needs a text with one of these, in the form of ``squeezed``: after the first come the names that can do without "license".
+STATED = ["licen", "public domain", "zero clause", "bsd", "cc0", "cc by", "cecill", "historical permission", "mit no attribution"]
 GRANT = r"(?:licen[sc]ed|released|distributed|published|available|provided|dedicated|offered)\s+(?:under|to|by)\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+)?"
 CONFIDENCE = [1.0, 0.9, 0.8, 0.6]
 
-#: SPDX identifier; a word of the name, or part of one, in lower case; the name as a regular expression, where a
-#: space stands for any white space, hyphen or comma. One line for each license.
+#: SPDX identifier; a part that every wording of the name has, in the form of ``squeezed``; the name as a regular
+#: expression, where a space stands for any white space, hyphen or comma. One line for each license.
 LICENSES = r"""
-0BSD|zero|(?:BSD zero clause|zero clause BSD)(?: licen[sc]e)?
-AFL-3.0|academic|academic free licen[sc]e(?: v(?:ersion|\.)? ?3(?:\.0)?)?
+0BSD|zero clause|(?:BSD zero clause|zero clause BSD)(?: licen[sc]e)?
+AFL-3.0|academic free|academic free licen[sc]e(?: v(?:ersion|\.)? ?3(?:\.0)?)?
 AGPL-3.0|affero|(?:GNU )?affero general public licen[sc]e(?: v(?:ersion|\.)? ?3(?:\.0)?)?
 Apache-1.1|apache|apache (?:software )?licen[sc]e v?(?:ersion )?1\.1
 Apache-2.0|apache|apache (?:software )?licen[sc]e (?:v(?:ersion|\.)? ?)?2(?:\.0)?
-APSL-2.0|apple|apple public source licen[sc]e
-Artistic-1.0|artistic|artistic licen[sc]e (?:v(?:ersion)? ?)?1\.0
-Artistic-2.0|artistic|artistic licen[sc]e (?:v(?:ersion)? ?)?2(?:\.0)?
+APSL-2.0|apple public|apple public source licen[sc]e
+Artistic-1.0|artistic licen|artistic licen[sc]e (?:v(?:ersion)? ?)?1\.0
+Artistic-2.0|artistic licen|artistic licen[sc]e (?:v(?:ersion)? ?)?2(?:\.0)?
 Beerware|beer|beer ?ware licen[sc]e
-BlueOak-1.0.0|oak|blue oak model licen[sc]e
+BlueOak-1.0.0|blue oak|blue oak model licen[sc]e
 BSD-2-Clause|bsd|(?:(?:simplified|freebsd) BSD|BSD 2 clause|(?:2|two) clause BSD)(?: licen[sc]e)?
 BSD-3-Clause|bsd|(?:(?:new|modified|revised) BSD|BSD 3 clause|(?:3|three) clause BSD)(?: licen[sc]e)?
 BSD-4-Clause|bsd|(?:(?:original|old) BSD|BSD 4 clause|(?:4|four) clause BSD)(?: licen[sc]e)?
-BSL-1.0|boost|boost software licen[sc]e
-BUSL-1.1|business|business source licen[sc]e
-CC0-1.0|cc|(?:CC0|creative commons zero)(?: 1\.0)?(?: universal)?
-CC-BY-4.0|cc|CC BY (?:4\.0|international)
-CC-BY-3.0|cc|CC BY 3\.0
-CC-BY-2.0|cc|CC BY 2\.0
-CC-BY-SA-4.0|cc|CC BY SA 4\.0
-CC-BY-SA-3.0|cc|CC BY SA 3\.0
-CC-BY-SA-2.5|cc|CC BY SA 2\.5
-CC-BY-NC-4.0|cc|CC BY NC 4\.0
-CC-BY-NC-3.0|cc|CC BY NC 3\.0
-CC-BY-ND-4.0|cc|CC BY ND 4\.0
-CC-BY-NC-SA-4.0|cc|CC BY NC SA 4\.0
-CC-BY-NC-SA-3.0|cc|CC BY NC SA 3\.0
-CC-BY-NC-ND-4.0|cc|CC BY NC ND 4\.0
-CC-BY-NC-ND-3.0|cc|CC BY NC ND 3\.0
-CDDL-1.0|development|common development (?:and|&) distribution licen[sc]e(?: (?:v(?:ersion)? ?)?1\.0)?
+BSL-1.0|boost software|boost software licen[sc]e
+BUSL-1.1|business source|business source licen[sc]e
+CC0-1.0|cc0|(?:CC0|creative commons zero)(?: 1\.0)?(?: universal)?
+CC-BY-4.0|cc by|CC BY (?:4\.0|international)
+CC-BY-3.0|cc by|CC BY 3\.0
+CC-BY-2.0|cc by|CC BY 2\.0
+CC-BY-SA-4.0|cc by sa|CC BY SA 4\.0
+CC-BY-SA-3.0|cc by sa|CC BY SA 3\.0
+CC-BY-SA-2.5|cc by sa|CC BY SA 2\.5
+CC-BY-NC-4.0|cc by nc|CC BY NC 4\.0
+CC-BY-NC-3.0|cc by nc|CC BY NC 3\.0
+CC-BY-ND-4.0|cc by nd|CC BY ND 4\.0
+CC-BY-NC-SA-4.0|cc by nc sa|CC BY NC SA 4\.0
+CC-BY-NC-SA-3.0|cc by nc sa|CC BY NC SA 3\.0
+CC-BY-NC-ND-4.0|cc by nc nd|CC BY NC ND 4\.0
+CC-BY-NC-ND-3.0|cc by nc nd|CC BY NC ND 3\.0
+CDDL-1.0|common development|common development (?:and|&) distribution licen[sc]e(?: (?:v(?:ersion)? ?)?1\.0)?
 CECILL-2.1|cecill|cecill(?: free software)?(?: licen[sc]e)?(?: agreement)?
-CPAL-1.0|attribution|common public attribution licen[sc]e
-CPL-1.0|common|common public licen[sc]e
-ECL-2.0|educational|educational community licen[sc]e
-Elastic-2.0|elastic|elastic licen[sc]e
-EPL-1.0|eclipse|eclipse public licen[sc]e (?:v(?:ersion)? ?)?1(?:\.0)?
-EPL-2.0|eclipse|eclipse public licen[sc]e (?:v(?:ersion)? ?)?2(?:\.0)?
-EUPL-1.2|european|european union public licen[sc]e
-GFDL-1.3|documentation|(?:GNU )?free documentation licen[sc]e
-GPL-1.0|general|(?:GNU )?general public licen[sc]e v(?:ersion)? ?1(?:\.0)?
-GPL-2.0|general|(?:GNU )?general public licen[sc]e v(?:ersion)? ?2(?:\.0)?
-GPL-3.0|general|(?:GNU )?general public licen[sc]e v(?:ersion)? ?3(?:\.0)?
-HPND|historical|historical permission notice(?: and disclaimer)?
-ICU|icu|ICU licen[sc]e
-IJG|jpeg|independent JPEG group licen[sc]e
-IPL-1.0|ibm|IBM public licen[sc]e
-ISC|isc|ISC licen[sc]e
-LGPL-2.0|library|(?:GNU )?library general public licen[sc]e(?: v(?:ersion)? ?2(?:\.0)?)?
-LGPL-2.1|lesser|(?:GNU )?lesser general public licen[sc]e v(?:ersion)? ?2\.1
-LGPL-3.0|lesser|(?:GNU )?lesser general public licen[sc]e(?: v(?:ersion)? ?3(?:\.0)?)?
-LPPL-1.3c|latex|latex project public licen[sc]e
-MIT|mit|MIT licen[sc]e
-MIT-0|mit|MIT no attribution(?: licen[sc]e)?
-MPL-1.1|mozilla|mozilla public licen[sc]e (?:v(?:ersion)? ?)?1\.1
-MPL-2.0|mozilla|mozilla public licen[sc]e (?:v(?:ersion)? ?)?2(?:\.0)?
-MS-PL|microsoft|microsoft public licen[sc]e
-MS-RL|microsoft|microsoft reciprocal licen[sc]e
+CPAL-1.0|common public attribution|common public attribution licen[sc]e
+CPL-1.0|common public licen|common public licen[sc]e
+ECL-2.0|educational community|educational community licen[sc]e
+Elastic-2.0|elastic licen|elastic licen[sc]e
+EPL-1.0|eclipse public|eclipse public licen[sc]e (?:v(?:ersion)? ?)?1(?:\.0)?
+EPL-2.0|eclipse public|eclipse public licen[sc]e (?:v(?:ersion)? ?)?2(?:\.0)?
+EUPL-1.2|european union public|european union public licen[sc]e
+GFDL-1.3|free documentation|(?:GNU )?free documentation licen[sc]e
+GPL-1.0|general public licen|(?:GNU )?general public licen[sc]e v(?:ersion)? ?1(?:\.0)?
+GPL-2.0|general public licen|(?:GNU )?general public licen[sc]e v(?:ersion)? ?2(?:\.0)?
+GPL-3.0|general public licen|(?:GNU )?general public licen[sc]e v(?:ersion)? ?3(?:\.0)?
+HPND|historical permission|historical permission notice(?: and disclaimer)?
+ICU|icu licen|ICU licen[sc]e
+IJG|jpeg group|independent JPEG group licen[sc]e
+IPL-1.0|ibm public|IBM public licen[sc]e
+ISC|isc licen|ISC licen[sc]e
+LGPL-2.0|library general|(?:GNU )?library general public licen[sc]e(?: v(?:ersion)? ?2(?:\.0)?)?
+LGPL-2.1|lesser general|(?:GNU )?lesser general public licen[sc]e v(?:ersion)? ?2\.1
+LGPL-3.0|lesser general|(?:GNU )?lesser general public licen[sc]e(?: v(?:ersion)? ?3(?:\.0)?)?
+LPPL-1.3c|latex project|latex project public licen[sc]e
+MIT|mit licen|MIT licen[sc]e
+MIT-0|mit no attribution|MIT no attribution(?: licen[sc]e)?
+MPL-1.1|mozilla public|mozilla public licen[sc]e (?:v(?:ersion)? ?)?1\.1
+MPL-2.0|mozilla public|mozilla public licen[sc]e (?:v(?:ersion)? ?)?2(?:\.0)?
+MS-PL|microsoft public|microsoft public licen[sc]e
+MS-RL|microsoft reciprocal|microsoft reciprocal licen[sc]e
 MulanPSL-2.0|mulan|mulan permissive software licen[sc]e
 NCSA|illinois|(?:university of )?illinois(?:/NCSA)? open source licen[sc]e
-ODbL-1.0|database|(?:open data commons )?open database licen[sc]e
-ODC-By-1.0|commons|open data commons attribution licen[sc]e
-OFL-1.1|font|(?:SIL )?open font licen[sc]e
-OpenSSL|openssl|openssl licen[sc]e
-OSL-3.0|software|open software licen[sc]e
-PDDL-1.0|dedication|public domain dedication (?:and|&) licen[sc]e
-PHP-3.01|php|PHP licen[sc]e
-PostgreSQL|postgresql|postgresql licen[sc]e
-PSF-2.0|python|python software foundation licen[sc]e
-QPL-1.0|public|q public licen[sc]e
-SSPL-1.0|server|server side public licen[sc]e
-Unicode-3.0|unicode|unicode licen[sc]e
+ODbL-1.0|open database|(?:open data commons )?open database licen[sc]e
+ODC-By-1.0|open data commons|open data commons attribution licen[sc]e
+OFL-1.1|open font|(?:SIL )?open font licen[sc]e
+OpenSSL|openssl licen|openssl licen[sc]e
+OSL-3.0|open software licen|open software licen[sc]e
+PDDL-1.0|public domain|public domain dedication (?:and|&) licen[sc]e
+PHP-3.01|php licen|PHP licen[sc]e
+PostgreSQL|postgresql licen|postgresql licen[sc]e
+PSF-2.0|python software|python software foundation licen[sc]e
+QPL-1.0|q public licen|q public licen[sc]e
+SSPL-1.0|server side public|server side public licen[sc]e
+Unicode-3.0|unicode licen|unicode licen[sc]e
 Unlicense|unlicen|(?:the )?unlicen[sc]e
-UPL-1.0|universal|universal permissive licen[sc]e
-Vim|vim|vim licen[sc]e
+UPL-1.0|universal permissive|universal permissive licen[sc]e
+Vim|vim licen|vim licen[sc]e
 W3C|w3c|W3C (?:software )?(?:notice and )?licen[sc]e
-WTFPL|what|do what the f[a-z*]+ you want to public licen[sc]e
-X11|x11|X11 licen[sc]e
+WTFPL|do what the f|do what the f[a-z*]+ you want to public licen[sc]e
+X11|x11 licen|X11 licen[sc]e
 Zlib|zlib|zlib(?:/libpng)? licen[sc]e
-ZPL-2.1|zope|zope public licen[sc]e
-Public-Domain|domain|public domain
+ZPL-2.1|zope public|zope public licen[sc]e
+Public-Domain|public domain|public domain
 """
 
 
@@ -112,16 +117,22 @@ def signature_rules() -> list[tuple[str, int, str, str]]:
     for line in LICENSES.strip().splitlines():
         spdx, part, name = line.split("|", 2)
         label, code = spdx.lower(), spdx.replace(".", r"\.")
+        key = label.replace("-", " ")
         name = name.replace(" ?", r"[\s\-,]*").replace(" ", r"[\s\-,]+")
         found += [
-            (label, 0, label, rf"(?i)SPDX-License-Identifier:\s*{code}(?:-only|-or-later|\+)?(?![\w.+\-])"),
+            (label, 0, key, rf"(?i)SPDX-License-Identifier:\s*{code}(?:-only|-or-later|\+)?(?![\w.+\-])"),
             (label, 1, part, rf"(?i){GRANT}{name}(?![\w])"),
-            (label, 2, label, rf"(?i)(?:opensource|spdx|choosealicense)\.(?:org|com)/licenses/{code}(?![\w.\-]*\w)"),
+            (label, 2, key, rf"(?i)(?:opensource|spdx|choosealicense)\.(?:org|com)/licenses/{code}(?![\w.\-]*\w)"),
             (label, 3, part, rf"(?i)(?<![\w]){name}(?![\w])"),
         ]
     return found
 
 
+def squeezed(text: Column) -> Column:
+    """Lower case, with one space for any run of white space, hyphens and commas, so that keywords may have several words."""
+    return F.regexp_replace(F.lower(text), r"[\s\-,]+", " ")
+
+
 def words_in(text: Column) -> Column:
     """Number of words: the parts between gaps, without the empty ones before the first and after the last gap."""
     parts = F.array(F.split(text, f"{GAP}+", -1))
@@ -157,8 +168,9 @@ def detections(documents: DataFrame) -> DataFrame:
         F.struct(F.lit(i).alias("rule"), F.lit(label).alias("label"), F.lit(form).alias("form"), F.lit(keyword).alias("keyword"), F.lit(pattern).alias("pattern"))
         for i, (label, form, keyword, pattern) in enumerate(rules)))))
     keywords = F.array(*(F.lit(k) for k in sorted({keyword for _, _, keyword, _ in rules})))
-    held = documents.where(F.col("text").rlike(ANCHOR)).withColumn("lowered", F.lower("text"))
-    held = held.select("row_key", "text", F.explode(F.filter(keywords, lambda k: F.contains(F.col("lowered"), k))).alias("keyword"))
+    held = documents.withColumn("squeezed", squeezed(F.col("text")))
+    stated = reduce(or_, (F.contains("squeezed", F.lit(part)) for part in STATED))
+    held = held.select("row_key", "text", F.explode(F.when(stated, F.filter(keywords, lambda k: F.contains(F.col("squeezed"), k)))).alias("keyword"))
     found = held.join(F.broadcast(table), "keyword").where(F.expr("rlike(text, pattern)"))
     lengths = lambda texts: F.transform(texts, F.length)
     spans = found.select("row_key", "rule", "label", "form", F.posexplode(F.arrays_zip(
