@@ -21,12 +21,12 @@ PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general pub
 #: Every base phrase needs a text with this.
 ANCHOR = r"[Ll][Ii][Cc][Ee][Nn][Ss][Ee]"
 #: Every rule needs a text with one of these, in the form of ``squeezed``: after the first come the names that can do without "license".
-STATED = ["licen", "public domain", "zero clause", "bsd", "cc0", "cc by", "cecill", "historical permission", "mit no attribution"]
+STATED = ["licen", "public domain", "zero clause", "bsd", "cc0", "creative commons zero", "cc by", "cecill", "historical permission", "mit no attribution"]
 GRANT = r"(?:licen[sc]ed|released|distributed|published|available|provided|dedicated|offered)\s+(?:under|to|by)\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+)?"
 CONFIDENCE = [1.0, 0.9, 0.8, 0.6]
 
 #: SPDX identifier; a part that every wording of the name has, in the form of ``squeezed``; the name as a regular
-#: expression, where a space stands for any white space, hyphen or comma. One line for each license.
+#: expression, where a space stands for any white space, hyphen or comma. Wordings without a common part have lines of their own.
 LICENSES = r"""
 0BSD|zero clause|(?:BSD zero clause|zero clause BSD)(?: licen[sc]e)?
 AFL-3.0|academic free|academic free licen[sc]e(?: v(?:ersion|\.)? ?3(?:\.0)?)?
@@ -43,7 +43,8 @@ BSD-3-Clause|bsd|(?:(?:new|modified|revised) BSD|BSD 3 clause|(?:3|three) clause
 BSD-4-Clause|bsd|(?:(?:original|old) BSD|BSD 4 clause|(?:4|four) clause BSD)(?: licen[sc]e)?
 BSL-1.0|boost software|boost software licen[sc]e
 BUSL-1.1|business source|business source licen[sc]e
-CC0-1.0|cc0|(?:CC0|creative commons zero)(?: 1\.0)?(?: universal)?
+CC0-1.0|cc0|CC0(?: 1\.0)?(?: universal)?
+CC0-1.0|creative commons zero|creative commons zero(?: 1\.0)?(?: universal)?
 CC-BY-4.0|cc by|CC BY (?:4\.0|international)
 CC-BY-3.0|cc by|CC BY 3\.0
 CC-BY-2.0|cc by|CC BY 2\.0
@@ -125,7 +126,7 @@ def signature_rules() -> list[tuple[str, int, str, str]]:
             (label, 2, key, rf"(?i)(?:opensource|spdx|choosealicense)\.(?:org|com)/licenses/{code}(?![\w.\-]*\w)"),
             (label, 3, part, rf"(?i)(?<![\w]){name}(?![\w])"),
         ]
-    return found
+    return list(dict.fromkeys(found))
 
 
 def squeezed(text: Column) -> Column:

@@ -83,13 +83,27 @@ def test_a_license_named_inside_another_is_not_found_twice(spark):
 
 
 @pytest.mark.parametrize("text, label", [
-    ("Available under CC BY-SA 4.0", "cc-by-sa-4.0"), ("Distributed under the BSD 3-Clause", "bsd-3-clause"), ("Released under CC0 1.0", "cc0-1.0"), ("CeCILL, version 2", "cecill-2.1"),
+    ("Available under CC BY-SA 4.0", "cc-by-sa-4.0"), ("Distributed under the BSD 3-Clause", "bsd-3-clause"), ("Released under CC0 1.0", "cc0-1.0"), ("Licensed under Creative Commons Zero", "cc0-1.0"), ("CeCILL, version 2", "cecill-2.1"),
     ("Historical Permission Notice and Disclaimer", "hpnd"), ("Provided under MIT No\nAttribution", "mit-0"), ("in the public-domain", "public-domain")])
 def test_names_are_found_without_the_word_license(spark, text, label):
     row = licenses.scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
     assert row.labels == label and row.score > 0
 
 
+def wordings(name):
+    """Every choice of the groups in a regular expression."""
+    group = re.search(r"\(\?:([^()]*)\)(\??)", name)
+    return {name} if group is None else {w for part in [*group[1].split("|"), *[""] * len(group[2])] for w in wordings(name[: group.start()] + part + name[group.end() :])}
+
+
+def test_every_wording_holds_its_keyword():
+    for line in licenses.LICENSES.strip().splitlines():
+        _, keyword, name = line.split("|", 2)
+        for wording in wordings(name):
+            for text in (wording.replace(" ?", ""), wording.replace(" ?", " ")):
+                assert keyword in text.lower() and any(part in text.lower() for part in licenses.STATED), (keyword, wording)
+
+
 def test_base_counts():
     n_words, chars, symbols, dup_lines, repeated, *_ = quality_rules.base_counts("a b c a b c\nü |\nü |\n\n")
     assert (n_words, chars, symbols, dup_lines, repeated) == (10, 10, 2, 1, 6)
