@@ -21,10 +21,12 @@ ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 HIDDEN = {"head", "script", "style", "template", "title", "noscript", "iframe", "object", "svg", "math", "audio", "video", "canvas", "datalist", "noembed", "noframes"}
 RAW = {"script", "style", "title", "textarea", "iframe", "noembed", "noframes", "xmp"}
-VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+VOID = {"area", "base", "basefont", "bgsound", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 APART = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "pre", "blockquote", "figure", "fieldset"}
 BLOCKS = APART | {"html", "body", "div", "article", "aside", "section", "nav", "main", "header", "footer", "address", "center", "details", "dialog", "summary",
                   "dd", "dt", "figcaption", "form", "hgroup", "legend", "li", "menu", "caption", "tr", "td", "th", "thead", "tbody", "tfoot", "option", "optgroup", "search"}
+#: What can stand in a head; any other start tag ends it, and so does text.
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 ROW_GROUPS = {"thead", "tbody", "tfoot"}
 #: What a start tag ends if it is open, and the elements beyond which it does not look.
 ENDS = {
@@ -141,6 +143,8 @@ def render(html: str | None) -> str:
     at, size = 0, len(html)
 
     def emit(text: str) -> None:
+        if stack[-1].tag == "head" and unescape(text).strip(" \t\n\r\f"):
+            close(stack)
         element = stack[-1]
         if text and element.shown:
             text = unescape(text) if "&" in text else text
@@ -171,6 +175,8 @@ def render(html: str | None) -> str:
                 stack[-1].parts.append(BREAK)
             end({tag}, {"table"} if tag not in ("table", "body", "html") else set())
             continue
+        if stack[-1].tag == "head" and tag not in IN_HEAD:
+            close(stack)
         if tag in BLOCKS:
             end({"p"}, {"td", "th", "li", "button", "table", "div"})
         if tag in ENDS:
