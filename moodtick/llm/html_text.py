@@ -112,6 +112,8 @@ def close(stack: list[Element]) -> None:
             if text := laid_out(element.parts):
                 table.parts.append((text, False))
             return
+        if element.rows:
+            element.parts.append((aligned(element.rows), False))
     text = laid_out(element.parts)
     if tag in ("td", "th"):
         row = next((e for e in reversed(stack) if e.tag == "tr"), None)

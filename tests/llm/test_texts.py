@@ -205,6 +205,7 @@ def test_seats_stay_between_one_table_and_one_for_each_customer():
     ("<ul><li>a<li>b<ol><li>c</ol></ul>", "- a\n- b\n  1. c"),
     ("<table><tr><th>Name<th>N<tr><td>Barbara<td>22</table>", "Name     N\nBarbara  22"),
     ("<head><title>t</title></head><div hidden>no</div><p style='display: none'>no</p><script>'</p>'</script>yes", "yes"),
+    ("<tr><td>a<td>b</tr>c", "a  b\nc"), ("<table><tr><td>a</table><tbody><tr><td>b<td>c<tr><td>d</tbody>", "a\n\nb  c\nd"),
     ("<html><head><title>t</title><p>Hello</html>", "Hello"), ("<head><meta charset=utf-8><bgsound src=a>\n<style>p {}</style> Hello <b>you</b>", "Hello you"),
     ("<head><noscript><img src=a>no</noscript><script>no</script>\n</head>yes", "yes"),
     ("<pre>a  b\n c</pre>", "a  b\n c"), ("<div>" * 3000 + "deep", "deep"), ("a < b <unclosed", "a < b <unclosed"),
