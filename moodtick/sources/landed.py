@@ -22,13 +22,20 @@ POST_COLUMNS = ["file_key", "landed_at", "id", "title", "text", "subreddit", "ti
 _KEY_REGEX = r".*/(raw/.+)$"
 
 
+# A file stream skips files that are older than the newest one by more than ``maxFileAge``, a week
+# unless set.  Backfilled and renamed files may have any age, so by default none is too old.
+ANY_AGE = f"{2**63 - 1}ms"
+
+
 def _read_raw(spark: SparkSession, root: str | list[str], record: StructType, stream: bool = False,
-              max_files_per_trigger: int | None = None) -> DataFrame:
+              max_files_per_trigger: int | None = None, max_file_age: str = ANY_AGE) -> DataFrame:
     schema = StructType(record.fields + [StructField("corrupt_record", StringType())])
     reader = spark.readStream if stream else spark.read
     reader = (reader.schema(schema).option("mode", "PERMISSIVE")
               .option("columnNameOfCorruptRecord", "corrupt_record")
               .option("recursiveFileLookup", "true"))
+    if stream:
+        reader = reader.option("maxFileAge", max_file_age)
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.json(root if isinstance(root, str) or stream else list(root))
@@ -41,17 +48,21 @@ def _read_raw(spark: SparkSession, root: str | list[str], record: StructType, st
 
 
 def read_raw_posts(spark: SparkSession, root: str | list[str], stream: bool = False,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None, max_file_age: str = ANY_AGE) -> DataFrame:
     """Post files under ``root`` (a folder, glob or list of folders; plain or
     gzip JSON, one or many records per file) as landed rows; the landing time
-    is the file's write time."""
-    return _read_raw(spark, root, schemas.POST_RECORD, stream, max_files_per_trigger)
+    is the file's write time.
+
+    A stream remembers the names of all files it has read.  Where the folder drops
+    files after some time, ``max_file_age`` (at least that time) lets it forget them.
+    """
+    return _read_raw(spark, root, schemas.POST_RECORD, stream, max_files_per_trigger, max_file_age)
 
 
 def read_raw_ticks(spark: SparkSession, root: str | list[str], stream: bool = False,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None, max_file_age: str = ANY_AGE) -> DataFrame:
     """Tick files under ``root``; a file holding a JSON array gives one row per tick."""
-    return _read_raw(spark, root, schemas.TICK_RECORD, stream, max_files_per_trigger)
+    return _read_raw(spark, root, schemas.TICK_RECORD, stream, max_files_per_trigger, max_file_age)
 
 
 def with_ingest_hour(landed: DataFrame, name: str = "ts_hour") -> DataFrame:

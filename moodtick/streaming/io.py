@@ -10,13 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from moodtick.sinks import fs
+from moodtick.sources.landed import ANY_AGE
 
 
 def landed_stream(spark: SparkSession, path: str, schema: StructType,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, max_file_age: str = ANY_AGE) -> DataFrame:
     """A stream of landed-row Parquet files (one file per landed object), taken
-    oldest first by write time."""
-    reader = spark.readStream.schema(schema)
+    oldest first by write time; ``max_file_age`` as in ``read_raw_posts``."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

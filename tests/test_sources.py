@@ -68,6 +68,24 @@ def test_raw_posts_stream_appends_each_file_once(spark):
     assert [r.reason for r in spark.read.parquet(bad).collect()] == ["corrupt"]
 
 
+def test_streams_read_files_much_older_than_the_newest(spark):
+    from moodtick.streaming.io import landed_stream
+
+    root = tempfile.mkdtemp(prefix="moodtick-old-files-")
+    streams = {"raw": lambda: landed.read_raw_posts(spark, f"{root}/json", stream=True).select("id"),
+               "rows": lambda: landed_stream(spark, f"{root}/rows", spark.range(0).selectExpr("'' AS id").schema)}
+    for name, age in (("new", 0), ("old", 4000 * 86400)):
+        put(root, f"json/{name}.json.gz", json.dumps({"id": name}))
+        spark.sql(f"SELECT '{name}' AS id").coalesce(1).write.mode("append").parquet(f"{root}/rows")
+        for folder in ("json", "rows"):
+            newest = max((f for f in os.scandir(f"{root}/{folder}") if f.name.endswith((".gz", ".parquet"))), key=lambda f: f.stat().st_mtime_ns)
+            os.utime(newest.path, (newest.stat().st_mtime - age,) * 2)
+        for kind, stream in streams.items():
+            stream().writeStream.format("parquet").option("checkpointLocation", f"{root}/ck-{kind}").trigger(availableNow=True).start(f"{root}/out-{kind}").awaitTermination()
+    for kind in streams:
+        assert sorted(r.id for r in spark.read.parquet(f"{root}/out-{kind}").collect()) == ["new", "old"]
+
+
 def test_hourly_run_reads_only_its_hours(spark):
     import datetime as dt
 
