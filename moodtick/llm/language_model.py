@@ -1,14 +1,14 @@
 """Language-model scores by a hierarchical Pitman-Yor process, for perplexity.
 
-A word depends on how the word before it ends: each last byte is a context with a restaurant of its
-own, and all contexts share the restaurant of the whole corpus as their parent. That one falls back
-on an even choice among the known words and one unknown word. Who sits where is sampled by Gibbs
-sweeps of the Chinese restaurant process, and the predictive probabilities of several sweeps are
-averaged.
-
-All restaurants' seats for one word lie in one row, so a sweep is a pass over the vocabulary, given
-the numbers of tables in each context. Texts travel as arrays of numbers that hold within a batch,
-so a frequent word costs one row for each batch instead of one for each use.
+A word depends on the whole word before it: each word is a context with a restaurant of its own, and
+all contexts share the restaurant of the whole corpus as their parent. That one falls back on an even
+choice among the known words and one unknown word. Who sits where is sampled by Gibbs sweeps of the
+Chinese restaurant process, and the predictive probabilities of several sweeps are averaged.
+
+Pairs of words are counted within a batch of texts before they are shuffled. A pair that only one
+batch has, and at most once, has a table of its own for certain, so it takes no part in the sweeps and
+is scored where it is. What a sweep needs of both words is joined to the pairs, so no machine holds
+the vocabulary.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from moodtick import session
 from moodtick.llm import tables
 from moodtick.llm.words import lower_words_of
 
-#: The word that ends every text, and the context of a text's first word: no word has either.
-END, START = b"", b"\n"
+#: The word that ends every text; no word has it. It is also the context of a text's first word.
+END = b""
 STRENGTH = 1.0
 
 
@@ -60,26 +60,29 @@ def unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
 
 
-def with_contexts(words: list[bytes], texts: list[np.ndarray]) -> np.ndarray:
-    """word * 256 + context for every word of every text; ``texts`` hold word numbers.
+def pairs_in(texts: pa.Table, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
+    """The distinct pairs of a batch as word << 32 | word before, which pair each token is, how often learned texts have each, and the texts' lengths.
 
-    The context is the last byte of the word before.
+    ``end`` is the number of ``END``.
     """
-    last = np.frombuffer(b"".join(word[-1:] or START for word in words), np.uint8).astype(np.int64)
-    joined = np.concatenate([np.empty(0, np.int32), *texts]).astype(np.int64)
-    before = np.concatenate([[START[0]], last[joined]])[:-1]  # every text ends with END, whose own context is START
-    return joined * 256 + before
+    ids = [unpack(x.as_py()) for x in texts.column("tokens")]
+    sizes = [len(x) for x in ids]
+    joined = np.concatenate(ids).astype(np.int64)
+    before = np.concatenate([[end], joined[:-1]])  # every text ends with END
+    codes, place = np.unique(joined << 32 | before, return_inverse=True)
+    learned = np.repeat(np.array(texts.column("learn").to_pylist(), bool), sizes)
+    return codes, place, np.bincount(place[learned], minlength=len(codes)), sizes
 
 
 def numbered(documents: DataFrame, learn: str) -> DataFrame:
-    """A row for each text with its word numbers, and one for each word of a batch with its contexts.
+    """A row for each text with its word numbers, and one for each word of a batch with its count.
 
-    Numbers hold within a batch. ``contexts`` lists count * 256 + context. Counts cover the texts for which the boolean column ``learn`` is true.
+    Numbers hold within a batch, where ``END`` is 0. Counts cover the texts for which the boolean column ``learn`` is true.
     """
     session.ship_library()
     key = documents.schema["doc_id"].dataType
-    kinds = [pa.int64(), to_arrow_type(key), pa.binary(), pa.int32(), pa.binary(), pa.list_(pa.int64())]
-    names = ["batch", "doc_id", "tokens", "number", "word", "contexts"]
+    kinds = [pa.int64(), to_arrow_type(key), pa.bool_(), pa.binary(), pa.int32(), pa.binary(), pa.int64()]
+    names = ["batch", "doc_id", "learn", "tokens", "number", "word", "n"]
 
     def rows(known: dict[str, pa.Array], size: int) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([known[name].cast(kind) if name in known else pa.nulls(size, kind) for name, kind in zip(names, kinds)], names)
@@ -87,69 +90,49 @@ def numbered(documents: DataFrame, learn: str) -> DataFrame:
     def run(batches):
         first = TaskContext.get().partitionId() << 32
         for number, batch in enumerate(batches, first):
-            numbers: dict[bytes, int] = {}
-            unseen = count()
+            numbers: dict[bytes, int] = {END: 0}
+            unseen = count(1)
             ids = []
             for text in batch.column(1):
                 words = lower_words_of(text.as_py())
                 words.append(END)
                 numbers.update((word, next(unseen)) for word in set(words) if word not in numbers)
                 ids.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
-            yield rows({"batch": pa.array([number] * len(ids)), "doc_id": batch.column(0), "tokens": pa.array([pack(x) for x in ids], pa.binary())}, len(ids))
+            yield rows({"batch": pa.array([number] * len(ids)), "doc_id": batch.column(0), "learn": batch.column(2), "tokens": pa.array([pack(x) for x in ids], pa.binary())}, len(ids))
             words = list(numbers)
-            codes, place = np.unique(with_contexts(words, ids), return_inverse=True)
-            learned = np.repeat(np.array(batch.column(2).to_pylist(), bool), [len(x) for x in ids])
-            counts = np.bincount(place[learned], minlength=len(codes))
-            offsets = np.searchsorted(codes, np.arange(len(words) + 1) << 8).astype(np.int32)
+            n = np.bincount(np.concatenate([np.empty(0, np.int32), *(x for x, known in zip(ids, batch.column(2).to_pylist()) if known)]), minlength=len(words))
             for start in range(0, len(words), 1 << 16):
-                part = slice(start, start + (1 << 16))
-                ends = offsets[start : part.stop + 1]
-                of_word = lambda values: pa.ListArray.from_arrays(ends - ends[0], pa.array(values[ends[0] : ends[-1]]))
-                n = len(words[part])
-                yield rows({"batch": pa.array([number] * n), "number": pa.array(np.arange(start, start + n)), "word": pa.array(words[part], pa.binary()), "contexts": of_word(counts << 8 | codes & 255)}, n)
+                part = words[start : start + (1 << 16)]
+                yield rows({"batch": pa.array([number] * len(part)), "number": pa.array(np.arange(start, start + len(part))), "word": pa.array(part, pa.binary()), "n": pa.array(n[start : start + len(part)])}, len(part))
 
-    declared = f"batch long, doc_id {key.simpleString()}, tokens binary, number int, word binary, contexts array<long>"
+    declared = f"batch long, doc_id {key.simpleString()}, learn boolean, tokens binary, number int, word binary, n long"
     return tables.written(documents.select("doc_id", "text", learn).mapInArrow(run, declared), "numbered")
 
 
-def sweep(vocabulary: DataFrame, totals: np.ndarray, opened: np.ndarray, shared: tuple[int, int], types: int, discounts: tuple[float, float], seed: int) -> tuple[DataFrame, str]:
-    """Seats all customers of every word anew and adds the word's predictive probabilities.
+def pairs_of(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """The pairs of every batch: its code there, the ids of the word and of its context, and the learned count."""
+    def run(texts: pa.Table, words: pa.Table) -> pa.Table:
+        ids = words.column("id").to_numpy()[np.argsort(words.column("number").to_numpy())]
+        codes, _, n, _ = pairs_in(texts, 0)
+        return pa.table({"batch": pa.repeat(texts.column("batch")[0], len(codes)), "code": codes, "word": ids[codes >> 32], "context": ids[codes & 0xFFFFFFFF], "n": n})
 
-    ``vocabulary`` has a row for each word: contexts, their customers, the tables of each and the
-    word's tables in the parent, and the sum of probabilities so far. ``totals`` and ``opened`` are
-    customers and tables of each context, ``shared`` those of the parent.
-    """
     session.ship_library()
-    low, high = discounts
+    return texts.groupBy("batch").cogroup(words.groupBy("of_batch")).applyInArrow(run, "batch long, code long, word long, context long, n long")
+
+
+def seated(rows: DataFrame, customers: str, opening: str, discount: float, seed: int) -> DataFrame:
+    """``rows`` with the column ``seats``: a new draw of the tables for ``customers``."""
+    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in rows.schema if f.name not in ('seats', opening))}, seats long"
+    kept = [name for name in rows.columns if name not in ("seats", opening)]
 
     def run(batches):
         for number, batch in enumerate(batches):
             draw = np.random.default_rng([seed, TaskContext.get().partitionId(), number])
-            contexts, customers, seats = (batch.column(i).flatten().to_numpy(zero_copy_only=False).astype(np.int64) for i in (1, 2, 3))
-            sizes = np.asarray(batch.column(1).value_lengths())
-            row, total = np.repeat(np.arange(len(sizes)), sizes), batch.column(5).flatten().to_numpy(zero_copy_only=False)
-            even = (STRENGTH + high * shared[1]) / (types + 1)
-            sent = np.bincount(row, seats, len(sizes)).astype(np.int64)
-            own = seat(sent, np.full(len(sizes), even), high, draw)
-            parent = (sent - high * own + even) / (STRENGTH + shared[0])
-            opening = (STRENGTH + low * opened[contexts]) * parent[row]
-            seats = seat(customers, opening, low, draw)
-            total = total + (customers - low * seats + opening) / (STRENGTH + totals[contexts])
-            offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-            of_word = lambda values, kind: pa.ListArray.from_arrays(offsets, pa.array(values, kind))
-            yield pa.RecordBatch.from_arrays([batch.column(0), of_word(contexts, pa.int32()), of_word(customers, pa.int64()), of_word(seats, pa.int64()), pa.array(own, pa.int64()), of_word(total.astype(np.float32), pa.float32())],
-                                             ["word", "contexts", "customers", "seats", "own", "total"])
-
-    return tables.written_to(vocabulary.mapInArrow(run, vocabulary.schema), "seats")
-
-
-def by_context(vocabulary: DataFrame, column: str) -> np.ndarray:
-    """Sums of a list column for each of the 256 contexts."""
-    summed = vocabulary.select(F.explode(F.arrays_zip("contexts", column)).alias("x")).groupBy("x.contexts").agg(F.sum(f"x.{column}").alias("n")).collect()
-    found = np.zeros(256, np.int64)
-    for context, n in summed:
-        found[context] = n
-    return found
+            drawn = seat(batch.column(customers).to_numpy(), batch.column(opening).to_numpy(), discount, draw)
+            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in kept), pa.array(drawn, pa.int64())], [*kept, "seats"])
+
+    session.ship_library()
+    return rows.mapInArrow(run, schema)
 
 
 def discount_of(once: int, twice: int) -> float:
@@ -165,57 +148,65 @@ def scores(documents: DataFrame, learn: str, burn_in: int = 1, samples: int = 2)
     is empty and has its end only.
     """
     rows = numbered(documents, learn)
-    uses = rows.where("word is not null").select(F.col("batch").alias("of_batch"), "number", "word", "contexts")
-    # One shuffle, by word, serves both groupings.
-    dishes = uses.select("word", "contexts").repartition("word").select("word", F.explode("contexts").alias("x"))
-    context_of = lambda x: x.bitwiseAND(255).cast("int")
-    dishes = dishes.groupBy("word", context_of(F.col("x")).alias("context")).agg(F.sum(F.shiftright("x", 8)).alias("n"))
-    one_table = lambda n: F.least(n, F.lit(1))
-    vocabulary, current = tables.written_to(dishes.groupBy("word").agg(F.collect_list(F.struct("context", "n")).alias("d")).select(
-        "word", F.col("d.context").alias("contexts"), F.col("d.n").alias("customers"), F.transform("d.n", one_table).alias("seats"),
-        F.lit(0).cast("long").alias("own"), F.transform("d.n", lambda n: F.lit(0.0).cast("float")).alias("total")), "vocabulary")
-    count_of = lambda x: F.aggregate(x, F.lit(0).cast("long"), lambda a, b: a + b)
-    n = count_of(F.col("customers"))
-    within = lambda k: F.sum(F.size(F.filter("customers", lambda x: x == k)))
-    facts = vocabulary.select(F.sum(n), F.sum((n > 0).cast("long")), within(1), within(2), F.sum((count_of(F.col("seats")) == 1).cast("long")), F.sum((count_of(F.col("seats")) == 2).cast("long"))).first()
-    tokens, types, *few = (int(x or 0) for x in facts)
-    discounts = discount_of(*few[:2]), discount_of(*few[2:])
-    totals, own = by_context(vocabulary, "customers"), types
-    for number in range(burn_in + samples):
-        opened = by_context(vocabulary, "seats")
-        if number == burn_in:
-            vocabulary = vocabulary.withColumn("total", F.transform("total", lambda x: F.lit(0.0).cast("float")))
-        vocabulary, new = sweep(vocabulary, totals, opened, (int(opened.sum()), own), types, discounts, number)
-        tables.remove(documents.sparkSession, current)
-        current = new
-        own = int(vocabulary.agg(F.sum("own")).first()[0] or 0)
-
-    found = vocabulary.select("word", n.alias("n"), F.transform(F.arrays_zip("contexts", "total"), lambda x: F.struct(
-        x["contexts"].alias("context"), F.log10(x["total"] / samples).cast("float").alias("score"))).alias("every"))
-    last = F.when(F.length("word") == 0, F.lit(START[0])).otherwise(F.conv(F.hex(F.expr("substring(word, -1)")), 16, 10).cast("int"))
-    words = uses.withColumn("contexts", F.transform("contexts", context_of)).join(found, "word").withColumn("own", F.filter("every", lambda x: F.array_contains("contexts", x["context"]))).select(
-        "of_batch", "number", "n", F.col("own.context").alias("contexts"), F.col("own.score").alias("scores"), last.alias("last"))
-    texts = rows.where("tokens is not null").select("batch", "doc_id", "tokens")
+    texts = rows.where("tokens is not null").select("batch", "doc_id", "learn", "tokens")
+    uses = rows.where("word is not null").select(F.col("batch").alias("of_batch"), "number", "word", "n")
+    vocabulary = tables.written(uses.groupBy("word").agg(F.sum("n").alias("n")).withColumn("id", F.monotonically_increasing_id()), "vocabulary")
+    words = tables.written(uses.drop("n").join(vocabulary, "word").select("of_batch", "number", "id"), "words")
+    pairs = tables.written(pairs_of(texts, words), "pairs")
+    counted = tables.written(pairs.groupBy("word", "context").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("batches")).where("n > 0"), "counts")
+    tokens, types = (int(x or 0) for x in vocabulary.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first())
+    low = discount_of(*counted.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first())
+    alone = (F.col("n") == 1) & (F.col("batches") == 1)
+    tables_by = lambda seats, side, name: seats.groupBy(F.col(side).alias("id")).agg(F.sum("seats").alias(name))
+    single = counted.where(alone).withColumn("seats", F.lit(1))
+    fixed = tables.written(vocabulary.select("id", "n").join(tables_by(single, "word", "sent_alone"), "id", "left").join(tables_by(single, "context", "opened_alone"), "id", "left").na.fill(0), "vocabulary")
+    seats, current = counted.where(~alone).select("word", "context", "n", F.lit(1).cast("long").alias("seats"), F.array().cast("array<long>").alias("drawn")), None
+    known, high, own = fixed.select("id", "n", F.array().cast("array<long>").alias("opened_at"), F.array().cast("array<double>").alias("parent_at")), None, types
+    for number in range(burn_in + samples + 1):
+        # The parent's customers are the tables of all contexts; it is seated anew after every sweep.
+        state = fixed.select("id", "sent_alone", "opened_alone").join(tables_by(seats, "word", "sent"), "id", "left").join(tables_by(seats, "context", "opened"), "id", "left").na.fill(0)
+        state = state.select("id", (F.col("sent") + F.col("sent_alone")).alias("sent"), (F.col("opened") + F.col("opened_alone")).alias("opened"), F.lit((STRENGTH + (high or 0.5) * own) / (types + 1)).alias("opening"))
+        if high is None:
+            high = discount_of(*state.agg(F.count_if(F.col("sent") == 1), F.count_if(F.col("sent") == 2)).first())
+        state = tables.written(seated(state, "sent", "opening", high, 2 * number), "parent")
+        sent, own = (int(x or 0) for x in state.agg(F.sum("sent"), F.sum("seats")).first())
+        parent = (F.col("sent") - high * F.col("seats") + (STRENGTH + high * own) / (types + 1)) / (STRENGTH + sent)
+        state = state.select("id", "opened", parent.alias("parent"))
+        if number > burn_in:
+            known = known.join(state, "id").select("id", "n", F.concat("opened_at", F.array("opened")).alias("opened_at"), F.concat("parent_at", F.array("parent")).alias("parent_at"))
+            seats = seats.withColumn("drawn", F.concat("drawn", F.array("seats")))
+        if number < burn_in + samples:
+            opening = (STRENGTH + low * F.col("opened")) * F.col("parent")
+            ready = seats.join(state.select(F.col("id").alias("word"), "parent"), "word").join(state.select(F.col("id").alias("context"), "opened"), "context")
+            seats, new = tables.written_to(seated(ready.withColumn("opening", opening).drop("parent", "opened"), "n", "opening", low, 2 * number + 1), "seats")
+            if current:
+                tables.remove(documents.sparkSession, current)
+            current = new
+
+    # Words come with their contexts' tables and the parent's probabilities, pairs with their own tables.
+    about = words.join(known, "id").select("of_batch", F.col("number").cast("long").alias("code"), "n", F.col("opened_at").alias("seats"), F.col("parent_at").alias("parent"))
+    about = about.unionByName(pairs.select("batch", "code", "word", "context").join(seats.select("word", "context", "n", "drawn"), ["word", "context"]).select(
+        F.col("batch").alias("of_batch"), "code", "n", F.col("drawn").alias("seats"), F.lit(None).cast("array<double>").alias("parent")))
     key = documents.schema["doc_id"].dataType
     kind = to_arrow_type(key)
 
-    def add_up(texts: pa.Table, words: pa.Table) -> pa.Table:
-        order = np.argsort(words.column("number").to_numpy())
-        n, last = words.column("n").to_numpy()[order], words.column("last").to_numpy()[order]
-        base = np.log10((n + 1) / (tokens + types + 1))
-        contexts, scores = words.column("contexts").combine_chunks(), words.column("scores").combine_chunks()
-        codes = np.repeat(words.column("number").to_numpy().astype(np.int64) << 8, np.asarray(contexts.value_lengths())) + contexts.flatten().to_numpy()
-        by_code = np.argsort(codes)
-        codes, values = codes[by_code], scores.flatten().to_numpy()[by_code].astype(np.float64)
-        found = []
-        for text in texts.column("tokens"):
-            ids = unpack(text.as_py())
-            before = np.concatenate([[START[0]], last[ids[:-1]]])
-            found.append((len(ids), int((n[ids] > 0).sum()), float(base[ids].sum()), float(values[np.searchsorted(codes, ids.astype(np.int64) * 256 + before)].sum())))
-        sums = [pa.array(column, kind) for column, kind in zip(zip(*found), (pa.int64(), pa.int64(), pa.float64(), pa.float64()))]
-        return pa.Table.from_arrays([texts.column("doc_id").cast(kind), *sums], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+    def add_up(texts: pa.Table, about: pa.Table) -> pa.Table:
+        about = about.combine_chunks()
+        of_word = about.column("parent").is_valid()
+        words, shared = about.filter(of_word).sort_by("code"), about.filter(about.column("parent").is_null())
+        lists = lambda table, name: table.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, samples)
+        n, opened, parent = words.column("n").to_numpy(), lists(words, "seats"), lists(words, "parent")
+        codes, place, customers, sizes = pairs_in(texts, 0)
+        seats = np.repeat(customers[:, None], samples, 1)  # none or one, unless the pair is shared
+        at = np.searchsorted(codes, shared.column("code").to_numpy())
+        customers[at], seats[at] = shared.column("n").to_numpy(), lists(shared, "seats")
+        word, context = codes >> 32, codes & 0xFFFFFFFF
+        chance = (customers[:, None] - low * seats + (STRENGTH + low * opened[context]) * parent[word]) / (STRENGTH + n[context])[:, None]
+        starts = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
+        sums = [np.add.reduceat(values[place], starts) for values in ((n[word] > 0).astype(np.int64), np.log10((n[word] + 1) / (tokens + types + 1)), np.log10(chance.mean(1)))]
+        return pa.Table.from_arrays([texts.column("doc_id").cast(kind), *map(pa.array, (np.array(sizes, np.int64), *sums))], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     session.ship_library()
-    summed = texts.groupBy("batch").cogroup(words.groupBy("of_batch")).applyInArrow(
+    summed = texts.groupBy("batch").cogroup(about.groupBy("of_batch")).applyInArrow(
         add_up, f"doc_id {key.simpleString()}, n_tokens long, n_known long, base_score double, score double")
     return summed.withColumn("train_tokens", F.lit(tokens).cast("long"))

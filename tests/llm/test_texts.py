@@ -193,6 +193,13 @@ def test_likelihoods_by_counts_and_by_the_model(documents):
         assert row.score < 0
 
 
+def test_a_word_depends_on_the_whole_word_before(spark):
+    texts = ["red cat", "bad dog"] * 20 + ["red cat", "red dog", "bad cat", "bad dog"]
+    rows = spark.createDataFrame([(i, t, i < 40) for i, t in enumerate(texts)], "doc_id long, text string, learn boolean")
+    score = {row.doc_id: row.score for row in language_model.scores(rows, "learn").collect()}
+    assert min(score[40], score[43]) > max(score[41], score[42]) + 0.5
+
+
 def test_seats_stay_between_one_table_and_one_for_each_customer():
     customers = np.array([0, 1, 2, 50, 10**9])
     tables = language_model.seat(customers, np.full(5, 0.5), 0.5, np.random.default_rng(1))
