@@ -33,9 +33,9 @@ GROUP = ["group_lang", "group_source"]
 #: zero for most documents has no scatter of its own. One repeated line moves the repeat statistics
 #: of a short document far, so these get more room.
 STATISTICS = {"x_length": 0.15, "x_symbols": 0.35, "x_lines": 0.7, "x_repeats": 0.7, "x_upper": 0.35, "x_marks": 0.35}
-#: Squared distance beyond which a document is an outlier. For normal data with six statistics,
-#: one document in a hundred million lies beyond it.
-MAX_DISTANCE = 50.0
+#: Squared distance beyond which a document is an outlier: the 0.9999 quantile of the chi-square
+#: distribution with a degree of freedom for each of the six statistics.
+MAX_DISTANCE = 27.856
 
 
 def base_counts(text: str | None) -> tuple[int, ...]:

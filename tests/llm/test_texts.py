@@ -126,6 +126,16 @@ def test_outliers_of_a_group_are_rejected(spark):
     assert all(kept[i] for i in range(200)) and not any(kept[i] for i in range(200, 211))
 
 
+def test_repetition_alone_makes_an_outlier(spark):
+    draw = np.random.default_rng(4)
+    words = ["".join(draw.choice(list("abcdefgh"), draw.integers(3, 9))) for _ in range(2000)]
+    texts = [draw.choice(words, 120).tolist() for _ in range(201)]
+    texts[200][27:54] = texts[200][:27]  # 45 % of the words are in repeated passages
+    counted = quality_rules.with_statistics(spark.createDataFrame([(i, " ".join(t), "en", None) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string"), keep=["doc_id"])
+    rows = quality_rules.judge(counted, quality_rules.fit(counted)).collect()
+    assert not any(r.base_failed for r in rows) and [r.doc_id for r in rows if not r.kept] == [200]
+
+
 def test_no_documents_have_no_estimate(documents):
     counted = quality_rules.with_statistics(documents.limit(0), keep=["doc_id"])
     assert quality_rules.fit(counted) is None and quality_rules.judge(counted, None).count() == 0
