@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +14,16 @@ from moodtick.llm import (
     licenses,
     nearest,
     packing,
+    phrase_mining,
     quality_classifier,
     quality_rules,
     simhash,
     tables,
+    token_alignment,
+    token_files,
     url_filter,
 )
+from moodtick.session import new_work_dir
 from moodtick.sources.tables import read_table
 
 
@@ -88,3 +94,22 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, by rule or by its words; the pages' texts teach the words."""
     pages = read_table(spark, folder, "pages")
     return url_filter.judge(pages, tables.written(url_filter.word_counts(pages, "html"), "words"))
+
+
+def token_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document's tokens lie in the corpus written as token files, with a checksum of the ids read back."""
+    path = new_work_dir(spark, "token-files")
+    token_files.write(read_table(spark, folder, "documents"), path)
+    return tables.with_computed(token_files.read(spark, path), lambda ids: [(zlib.crc32(some.astype("<u4")),) for some in ids],
+                                ["ids"], "ids_crc32 long", keep=["doc_id", "start", "n_tokens"])
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how common its linked pairs are."""
+    return token_alignment.align(read_table(spark, folder, "documents"), keep=["doc_id"]).select(
+        "document.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrase_mining.collocations(read_table(spark, folder, "documents"))

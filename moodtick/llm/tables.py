@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import sys
+import types
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,3 +74,37 @@ def with_computed(df: DataFrame, rows: Callable[..., Iterable[tuple]], inputs: l
 
     carried = [F.col(f"`{name}`") for name in keep]
     return df.select(*carried, *(F.col(f"`{name}`").alias(f"in_{i}") for i, name in enumerate(inputs))).mapInArrow(run, schema)
+
+
+def lasting(key: tuple, make: Callable[[], object]) -> object:
+    """What ``make`` returns, kept for the life of this Python worker, which runs many tasks one after another.
+
+    The library may have been sent with the task, in which case its own module variables are new for
+    each task. So the object is held by a module of its own.
+    """
+    shelf = vars(sys.modules.setdefault("moodtick_lasting", types.ModuleType("moodtick_lasting"))).setdefault("objects", {})
+    if key not in shelf:
+        shelf[key] = make()
+    return shelf[key]
+
+
+def blocks(batches: Iterable[pa.RecordBatch], text: int, limit: int) -> Iterator[pa.Table]:
+    """The rows of ``batches`` in tables with about ``limit`` bytes in their column number ``text``.
+
+    A table holds more only where its last row does.
+    """
+    waiting, size = [], 0
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = 0
+        while start < batch.num_rows:
+            before = int(ends[start - 1]) if start else 0
+            end = min(batch.num_rows, int(np.searchsorted(ends, before + limit - size)) + 1)
+            waiting.append(batch.slice(start, end - start))
+            size += int(ends[end - 1]) - before
+            start = end
+            if size >= limit:
+                yield pa.Table.from_batches(waiting)
+                waiting, size = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
