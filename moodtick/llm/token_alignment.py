@@ -52,6 +52,7 @@ class Aligner:
         self.model = model = sentencepiece.SentencePieceProcessor(model_file=pieces)
         self.second = [bytes([int(model.id_to_piece(i)[1:-1], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("\u2581", " ").encode() for i in range(model.get_piece_size())]
         self.first_size, self.second_size = {i: len(data) for i, data in self.first.items()}, list(map(len, self.second))
+        self.decimal = list(map(str, range(max(max(self.first) + 1, len(self.second)))))
         self.known: dict[str, tuple[str, bytes, int] | None] = {}
 
     def pieces_of(self, words: list[str]) -> list[list[int]]:
@@ -74,13 +75,13 @@ class Aligner:
         other = {end: i for i, end in enumerate(accumulate(map(self.second_size.__getitem__, two)), 1)}
         common = sorted(ends.keys() & other.keys())
         cuts = np.array([(0, 0), *((ends[end], other[end]) for end in common)])
-        slices = list(map(tuple, np.concatenate([cuts[:-1], cuts[1:]], axis=1).tolist()))
-        a, b = list(map(str, one)), list(map(str, two))
-        texts = [f"{','.join(a[i:k])}|{','.join(b[j:l])}" for i, j, k, l in slices]
+        starts, stops = cuts[:-1].T.tolist(), cuts[1:].T.tolist()
+        a, b = list(map(self.decimal.__getitem__, one)), list(map(self.decimal.__getitem__, two))
+        texts = [f"{a[i]}|{b[j]}" if k - i == l - j == 1 else f"{','.join(a[i:k])}|{','.join(b[j:l])}" for i, j, k, l in zip(*starts, *stops)]
 
         # Every token of a slice's first side with every one of its second side.
         wide, high = np.diff(cuts, axis=0).T
-        group = np.repeat(np.arange(len(slices)), wide * high)
+        group = np.repeat(np.arange(len(texts)), wide * high)
         within = np.arange(len(group)) - np.repeat(np.cumsum(wide * high) - wide * high, wide * high)
         links = np.array(one, np.int64)[cuts[group, 0] + within // high[group]] * SIDE + np.array(two, np.int64)[cuts[group, 1] + within % high[group]]
         data = links.tobytes()
