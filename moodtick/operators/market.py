@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moodtick.functions.coins import COIN_ALIASES
 from moodtick.functions.hours import hour_of, parse_iso_time
 from moodtick.operators.posts import once_per_post, tag_coin
-from moodtick.operators.sentiment import label_mean
+from moodtick.operators.sentiment import mean_label
 
 
 def usable_prices(ticks: DataFrame) -> DataFrame:
@@ -35,8 +35,8 @@ def daily_coin_report(posts: DataFrame, ticks: DataFrame) -> DataFrame:
 
     latest = once_per_post(posts.withColumn("day", F.to_date("ts_hour")), "day")
     moods = (latest.groupBy("coin", "day")
-             .agg(F.count(F.lit(1)).alias("post_count"), F.avg("sentiment_score").alias("sentiment_score"))
-             .withColumn("sentiment_label", label_mean("sentiment_score")))
+             .agg(F.count(F.lit(1)).alias("post_count"), F.avg("sentiment_score").alias("sentiment_score"),
+                  mean_label().alias("sentiment_label")))
     return (prices.join(moods, ["coin", "day"], "full_outer")
             .select("coin", "day", "open_usd", "high_usd", "low_usd", "close_usd",
                     F.coalesce("tick_count", F.lit(0)).alias("tick_count"), "close_change",

@@ -18,23 +18,35 @@ from moodtick.operators.posts import (Scorer, lexicon_scorer, once_per_post, sco
                                      tagged_scored_posts)
 from moodtick.session import ship_library
 
-# A coin-hour whose mean score reaches +-0.2 is labelled positive / negative.
-LABEL_THRESHOLD = 0.2
-# Means are compared with this tolerance so that a mean that is exactly on the
-# threshold in exact arithmetic is not lost to binary rounding of the sum.
-LABEL_TOLERANCE = 1e-12
+# A group whose mean score reaches a fifth (or minus a fifth) is labelled positive (negative).
+LABEL_FIFTHS = 5
+# Scores are fractions of word counts.  In parts of 1/SCORE_PARTS, the least common multiple of 1 to
+# 36, every fraction with a denominator up to 36 is a whole number, so sums of any length are exact.
+# Other scores, such as a classifier's confidence, are rounded to the nearest part.
+SCORE_PARTS = 144_403_552_893_600
 # Only this many leading characters of a body are given to a model.
 MODEL_MAX_CHARS = 512
 # Text made only of white space, as Python's str.strip() sees it.
 BLANK_REGEX = r"(?U)\A[\s\x1c-\x1f]*\z"
 
 
-def label_mean(mean: Column | str, threshold: float = LABEL_THRESHOLD) -> Column:
-    """'positive' if mean >= threshold, 'negative' if <= -threshold, else (NULL too) 'neutral'."""
-    m = F.col(mean) if isinstance(mean, str) else mean
-    return (F.when(m >= F.lit(threshold - LABEL_TOLERANCE), F.lit("positive"))
-            .when(m <= F.lit(-threshold + LABEL_TOLERANCE), F.lit("negative"))
-            .otherwise(F.lit("neutral")))
+def score_parts(score: Column | str) -> Column:
+    """A score between -1 and 1 in whole parts of 1/SCORE_PARTS."""
+    return F.round((F.col(score) if isinstance(score, str) else score) * SCORE_PARTS).cast("decimal(18,0)")
+
+
+def label_of_parts(parts: Column | str, scores: Column | str) -> Column:
+    """'positive' if the mean of that many ``scores``, which have ``parts`` in sum, is at least 0.2,
+    'negative' if it is at most -0.2, else (without scores too) 'neutral'."""
+    fifths = (F.col(parts) if isinstance(parts, str) else parts) * LABEL_FIFTHS
+    whole = (F.col(scores) if isinstance(scores, str) else scores).cast("decimal(19,0)") * F.lit(SCORE_PARTS)
+    return F.when(fifths >= whole, F.lit("positive")).when(fifths <= -whole, F.lit("negative")).otherwise(F.lit("neutral"))
+
+
+def mean_label(score: Column | str = "sentiment_score") -> Column:
+    """Aggregate: the label of the exact mean of a group's scores; NULL scores do not count."""
+    score = F.col(score) if isinstance(score, str) else score
+    return F.when(F.count(score) > 0, label_of_parts(F.sum(score_parts(score)), F.count(score))).otherwise(F.lit("neutral"))
 
 
 def aggregate_sentiment(scored: DataFrame) -> DataFrame:
@@ -46,8 +58,7 @@ def aggregate_sentiment(scored: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("post_count"),
                  F.count_if(F.col("sentiment_label") == "positive").alias("positive_count"),
                  F.count_if(F.col("sentiment_label") == "negative").alias("negative_count"),
-                 F.avg("sentiment_score").alias("sentiment_score"))
-            .withColumn("sentiment_label", label_mean("sentiment_score")))
+                 F.avg("sentiment_score").alias("sentiment_score"), mean_label().alias("sentiment_label")))
 
 
 def sentiment_by_coin(posts: DataFrame, hour_col: str = "ts_hour", scorer: Scorer = lexicon_scorer) -> DataFrame:
@@ -77,12 +88,11 @@ def sentiment_by_forum(posts: DataFrame, hour_col: str = "ts_hour", scorer: Scor
                  .agg(F.count(F.lit(1)).alias("post_count"),
                       F.count_if(F.col("sentiment_label") == "positive").alias("positive_count"),
                       F.count_if(F.col("sentiment_label") == "negative").alias("negative_count"),
-                      F.sum("sentiment_score").alias("_score_sum")))
+                      F.sum("sentiment_score").alias("_score_sum"), mean_label().alias("sentiment_label")))
     coin_hour = Window.partitionBy("coin", "ts_hour")
     coin_hour_posts = F.sum("post_count").over(coin_hour)
     return (per_forum
             .withColumn("sentiment_score", F.col("_score_sum") / F.col("post_count"))
-            .withColumn("sentiment_label", label_mean("sentiment_score"))
             .withColumn("coin_hour_posts", coin_hour_posts)
             .withColumn("post_share", F.col("post_count") / F.col("coin_hour_posts"))
             .withColumn("score_contribution", F.col("_score_sum") / F.col("coin_hour_posts"))
@@ -144,9 +154,8 @@ def compare_scorers(posts: DataFrame, current: Scorer, candidate: Scorer) -> Dat
     return (score_posts(old, candidate).groupBy("coin", "ts_hour")
             .agg(F.count(F.lit(1)).alias("post_count"),
                  F.count_if(F.col("_old_label") != F.col("sentiment_label")).alias("changed_posts"),
-                 F.avg("_old_score").alias("current_score"), F.avg("sentiment_score").alias("candidate_score"))
-            .withColumn("current_label", label_mean("current_score"))
-            .withColumn("candidate_label", label_mean("candidate_score"))
+                 F.avg("_old_score").alias("current_score"), F.avg("sentiment_score").alias("candidate_score"),
+                 mean_label("_old_score").alias("current_label"), mean_label().alias("candidate_label"))
             .withColumn("label_changed", F.col("current_label") != F.col("candidate_label")))
 
 

@@ -111,7 +111,7 @@ def event_hour_sentiment_price(spark: SparkSession, folder: str) -> DataFrame:
 EVENT_HOUR_SENTIMENT_PRICE_SQL = f"""WITH posts AS (
   SELECT date_trunc('hour', {q.iso_time('timestamp')}) AS ts_hour, {q.infer_coin()} AS coin,
          {q.lexicon_score()} AS score FROM post_files WHERE corrupt_record IS NULL),
-s AS (SELECT coin, ts_hour, avg(score) AS sentiment_score, {q.mean_label('avg(score)')} AS sentiment_label
+s AS (SELECT coin, ts_hour, avg(score) AS sentiment_score, {q.mean_label('score')} AS sentiment_label
         FROM posts WHERE coin IS NOT NULL AND ts_hour IS NOT NULL GROUP BY ALL),
 p AS (SELECT coin, date_trunc('hour', event_ts) AS ts_hour, avg(price_usd) AS price_usd,
              count(*)::BIGINT AS price_sample_count FROM {q.VALID_TICKS} GROUP BY ALL)

@@ -33,12 +33,12 @@ DAILY_COIN_REPORT_SQL = f"""WITH p AS (
     FROM {USABLE_PRICES} GROUP BY ALL),
 latest AS (SELECT *, ts_hour::DATE AS day FROM {q.VALID_POSTS} WHERE id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY id, ts_hour::DATE ORDER BY landed_at DESC, file_key DESC) = 1),
-s AS (SELECT {q.infer_coin()} AS coin, day, count(*)::BIGINT AS post_count, avg({q.lexicon_score()}) AS sentiment_score
-        FROM latest WHERE {q.infer_coin()} IS NOT NULL GROUP BY ALL)
+s AS (SELECT {q.infer_coin()} AS coin, day, count(*)::BIGINT AS post_count, avg({q.lexicon_score()}) AS sentiment_score,
+             {q.mean_label(q.lexicon_score())} AS sentiment_label FROM latest WHERE {q.infer_coin()} IS NOT NULL GROUP BY ALL)
 SELECT coalesce(p.coin, s.coin) AS coin, coalesce(p.day, s.day) AS day, p.open_usd, p.high_usd, p.low_usd, p.close_usd,
        coalesce(p.tick_count, 0) AS tick_count, p.close_usd / y.close_usd - 1 AS close_change,
        coalesce(s.post_count, 0) AS post_count, s.sentiment_score,
-       CASE WHEN s.coin IS NOT NULL THEN {q.mean_label('s.sentiment_score')} END AS sentiment_label
+       s.sentiment_label
   FROM p FULL JOIN s ON p.coin = s.coin AND p.day = s.day
   LEFT JOIN p y ON y.coin IS NOT DISTINCT FROM p.coin AND y.day = p.day - 1"""
 

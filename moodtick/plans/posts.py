@@ -8,6 +8,7 @@ from moodtick.functions.lexicon import lexicon_score, sign_label
 from moodtick.operators import engagement, posts as post_ops, sentiment as sentiment_ops
 from moodtick.plans import sql_parts as q
 from moodtick.session import new_work_dir, use_utc
+from moodtick.sinks import score_store
 from moodtick.sinks.quarantine import write_quarantine
 from moodtick.sources import landed
 from moodtick.sources.tables import read_table
@@ -77,6 +78,21 @@ def score_sentiment(spark: SparkSession, folder: str,
     return post_ops.score_posts(valid_posts(spark, folder).select("file_key", "id", "text"), scorer).drop("text")
 
 
+def score_new_texts(spark: SparkSession, folder: str, store: str | None = None, version: str = "lexicon") -> DataFrame:
+    """Scores each distinct text of all hours once and returns the score store.
+
+    With the ``store`` of an earlier run, only texts that it lacks are scored.
+    """
+    store = store or new_work_dir(spark, "scores")
+    score_store.add_texts(valid_posts(spark, folder), store, version)
+    return score_store.read_scores(spark, store, version)
+
+
+SCORE_NEW_TEXTS_SQL = f"""SELECT left(text, 512) AS input_text, {q.sign_label(q.lexicon_score('any_value(text)'))} AS sentiment_label,
+       {q.lexicon_score('any_value(text)')} AS sentiment_score, min(ts_hour) AS first_hour, count(*)::BIGINT AS post_count
+  FROM {q.VALID_POSTS} WHERE trim(text, '{q.WHITE_SPACE}') <> '' GROUP BY ALL"""
+
+
 def enrich_posts(spark: SparkSession, folder: str) -> DataFrame:
     """One reusable row per landed post: hours, coin tag and stand-in sentiment."""
     return post_ops.enrich_posts(valid_posts(spark, folder))
@@ -106,11 +122,11 @@ def forum_sentiment_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 FORUM_SENTIMENT_BY_HOUR_SQL = f"""WITH g AS (
   SELECT coin, ts_hour, subreddit, count(*)::BIGINT AS post_count,
          count(*) FILTER (WHERE score > 0)::BIGINT AS positive_count,
-         count(*) FILTER (WHERE score < 0)::BIGINT AS negative_count, sum(score) AS score_sum
+         count(*) FILTER (WHERE score < 0)::BIGINT AS negative_count, sum(score) AS score_sum, {q.mean_label('score')} AS label
     FROM (SELECT ts_hour, subreddit, {q.infer_coin()} AS coin, {q.lexicon_score()} AS score FROM {q.VALID_POSTS})
    WHERE coin IS NOT NULL GROUP BY coin, ts_hour, subreddit)
 SELECT coin, ts_hour, subreddit, post_count, positive_count, negative_count, score_sum / post_count AS sentiment_score,
-       {q.mean_label('score_sum / post_count')} AS sentiment_label,
+       label AS sentiment_label,
        sum(post_count) OVER (PARTITION BY coin, ts_hour)::BIGINT AS coin_hour_posts,
        post_count / sum(post_count) OVER (PARTITION BY coin, ts_hour) AS post_share,
        score_sum / sum(post_count) OVER (PARTITION BY coin, ts_hour) AS score_contribution
@@ -131,7 +147,7 @@ scored AS (
          {q.lexicon_score('r.text')} AS score FROM latest)
 SELECT coin, ts_hour, count(*)::BIGINT AS post_count, count(*) FILTER (WHERE score > 0)::BIGINT AS positive_count,
        count(*) FILTER (WHERE score < 0)::BIGINT AS negative_count, avg(score) AS sentiment_score,
-       {q.mean_label('avg(score)')} AS sentiment_label
+       {q.mean_label('score')} AS sentiment_label
   FROM scored WHERE coin IS NOT NULL GROUP BY coin, ts_hour"""
 
 

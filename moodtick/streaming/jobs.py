@@ -15,7 +15,7 @@ from moodtick.functions.coins import names_a_coin
 from moodtick.functions.hours import format_hour_path, hour_from_key, parse_iso_time
 from moodtick.operators import operations
 from moodtick.operators.posts import score_posts, tag_coin
-from moodtick.operators.sentiment import label_mean, sentiment_by_coin
+from moodtick.operators.sentiment import mean_label, sentiment_by_coin
 from moodtick.plans import feeds
 from moodtick.plans.hourly import hourly_result, run_time_of
 from moodtick.session import staged
@@ -200,9 +200,9 @@ def event_time_sentiment(posts_stream: DataFrame, ticks_stream: DataFrame, senti
              .agg(F.count(F.lit(1)).alias("post_count"),
                   F.count_if(F.col("sentiment_label") == "positive").alias("positive_count"),
                   F.count_if(F.col("sentiment_label") == "negative").alias("negative_count"),
-                  F.avg("sentiment_score").alias("sentiment_score"))
+                  F.avg("sentiment_score").alias("sentiment_score"), mean_label().alias("sentiment_label"))
              .select("coin", F.col("w.start").alias("ts_hour"), "post_count", "positive_count", "negative_count",
-                     "sentiment_score", label_mean("sentiment_score").alias("sentiment_label")))
+                     "sentiment_score", "sentiment_label"))
     ticks = landed.valid_ticks(ticks_stream).withWatermark("event_ts", lateness)
     p_agg = (ticks.groupBy("coin", F.window("event_ts", "1 hour").alias("w"))
              .agg(F.avg("price_usd").alias("price_usd"), F.count(F.lit(1)).alias("price_sample_count"))

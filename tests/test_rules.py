@@ -71,10 +71,20 @@ def test_lexicon_scores(spark):
                                    ("negative", -1.0), ("positive", 1.0), ("negative", -1.0), ("positive", 1 / 3)]
 
 
-def test_label_threshold(spark):
-    df = spark.createDataFrame([(0.2,), (-0.2,), (0.199,), (None,), (0.1 + 0.1,)], "m double")
-    assert [r[0] for r in df.select(sentiment.label_mean("m")).collect()] == [
-        "positive", "negative", "neutral", "neutral", "positive"]
+def test_group_labels_follow_the_exact_mean(spark):
+    groups = {"tie": [1 / 3, 1 / 3, 1 / 3, 0.0, 0.0], "minus": [-1 / 7, -9 / 35], "below": [0.199], "none": [None],
+              "thirds": [1 / 3, 1 / 15], "with null": [0.2, None], "near": [1 / 5, 1 / 5, 1 / 6]}
+    rows = [(name, score) for name, scores in groups.items() for score in scores]
+    found = spark.createDataFrame(rows, "name string, s double").groupBy("name").agg(sentiment.mean_label("s")).collect()
+    assert dict(map(tuple, found)) == {"tie": "positive", "minus": "negative", "below": "neutral", "none": "neutral",
+                                       "thirds": "positive", "with null": "positive", "near": "neutral"}
+
+
+@pytest.mark.parametrize("extra, label", [(0, "positive"), (1, "neutral")])
+def test_a_tie_over_many_posts_is_exact(spark, extra, label):
+    # Of every five posts three score 1/3: the mean is exactly 0.2, and one more post without a mood lowers it.
+    posts = spark.range(5_000_000 + extra).select(F.when(F.col("id") % 5 < F.when(F.col("id") < 5_000_000, 3).otherwise(0), F.lit(1) / 3).otherwise(0.0).alias("s"))
+    assert posts.agg(sentiment.mean_label("s")).first()[0] == label
 
 
 def test_model_scorer_signs_and_skips_blank(spark):
