@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from moodtick import schemas
 from moodtick.functions.coins import names_a_coin
+from moodtick.functions.hours import hour_of
 from moodtick.functions.lexicon import NEGATIVE_WORDS, POSITIVE_WORDS
-from moodtick.operators.posts import (Scorer, lexicon_scorer, once_per_post, score_posts, tag_coin,
+from moodtick.operators.listings import union_feeds
+from moodtick.operators.posts import (Scorer, adapt_feed, lexicon_scorer, once_per_post, score_posts, tag_coin,
                                      tagged_scored_posts)
 from moodtick.session import ship_library
 
@@ -72,6 +74,15 @@ def sentiment_by_coin_dedup(posts: DataFrame, scorer: Scorer = lexicon_scorer) -
     return aggregate_sentiment(once_per_post(posts, "ts_hour", scorer=scorer))
 
 
+def sentiment_of_feeds(*feeds: DataFrame, scorer: Scorer = lexicon_scorer) -> DataFrame:
+    """Per coin and event hour over the posts of all ``feeds``, whose columns may differ
+    (``adapt_feed``); repeats count, posts without a coin or a valid time do not."""
+    posts = union_feeds(*(adapt_feed(feed, scorer) for feed in feeds))
+    tagged = tag_coin(posts.where(names_a_coin() & F.col("event_ts").isNotNull()))
+    return (aggregate_sentiment(tagged.withColumn("ts_hour", hour_of("event_ts")))
+            .withColumnRenamed("ts_hour", "event_hour"))
+
+
 def sentiment_by_forum(posts: DataFrame, hour_col: str = "ts_hour", scorer: Scorer = lexicon_scorer) -> DataFrame:
     """Per (coin, hour, forum) of tagged observations: counts, mean score and label,
     plus the forum's share of the coin-hour's posts and its contribution to the
