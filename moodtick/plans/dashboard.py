@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodtick.operators import dashboard as dash
+from moodtick.operators import dashboard as dash, moments
 from moodtick.plans import sql_parts as q
-from moodtick.session import use_utc
+from moodtick.session import new_work_dir, use_utc
 from moodtick.sources import snapshots as snap
 from moodtick.sources.tables import read_table
 
@@ -170,6 +170,18 @@ def coin_kpis(spark: SparkSession, folder: str, start=None, end=None) -> DataFra
     return dash.coin_kpis(typed(spark, folder), start, end)
 
 
+def coin_kpis_of_hours(spark: SparkSession, folder: str, start=None, end=None, store: str | None = None) -> DataFrame:
+    """As coin_kpis over whole hours, from stored hourly moments.
+
+    With the ``store`` of an earlier call no snapshot is read; without one the moments are computed first.
+    """
+    use_utc(spark)
+    if store is None:
+        store = new_work_dir(spark, "moments")
+        moments.write_moments(typed(spark, folder), store)
+    return moments.kpis_of_hours(moments.read_moments(spark, store), start, end)
+
+
 COIN_KPIS_SQL = f"""SELECT coin_key, min(coin_display) AS coin_display, count(*)::BIGINT AS snapshot_count,
        max(ts) AS latest_ts, arg_max(price_usd, (ts, coin, current_ts)) AS latest_price_usd,
        arg_max(price_sample_count, (ts, coin, current_ts)) AS latest_price_sample_count,
