@@ -15,7 +15,6 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from functools import cache
 
 import numpy as np
 import regex
@@ -51,8 +50,11 @@ def step(state: int, kind: int) -> tuple[int, bool]:
     return RUNS[kind], state not in (LEAD, RUNS[kind])
 
 
-@cache
 def automaton() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return tables.lasting(("split automaton",), make_automaton)
+
+
+def make_automaton() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All functions that runs of characters can amount to (the first nine: one character, then none),
     the number of each composition, and whether a token starts at each kind after each state."""
     functions = [tuple(step(s, kind)[0] for s in range(8)) for kind in range(9)]
@@ -70,9 +72,12 @@ def automaton() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return after, composed.astype(np.uint16), np.array([[step(s, kind)[1] for kind in range(9)] for s in range(8)])
 
 
-@cache
 def known_kinds() -> np.ndarray:
     """The kind of every code point met so far; BORDER for the others."""
+    return tables.lasting(("character kinds",), white_space_only)
+
+
+def white_space_only() -> np.ndarray:
     found = np.full(0x110000, BORDER, np.uint8)
     found[WHITE_SPACE] = WHITE
     return found

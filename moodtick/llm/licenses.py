@@ -178,7 +178,8 @@ def detections(documents: DataFrame) -> DataFrame:
         lengths(F.regexp_extract_all("text", F.col("pattern"), F.lit(0))).alias("size"), lengths(F.split("text", F.col("pattern"), -1)).alias("gap")))).where("col.size is not null")
     before = Window.partitionBy("row_key", "rule").orderBy("pos")
     end = F.sum(F.col("col.gap") + F.col("col.size")).over(before)
-    spans = spans.repartition("row_key").withColumn("end", end).withColumn("start", F.col("end") - F.col("col.size"))
+    # Equal rows share a key; their spans count once.
+    spans = spans.repartition("row_key").dropDuplicates(["row_key", "rule", "pos"]).withColumn("end", end).withColumn("start", F.col("end") - F.col("col.size"))
     wider = Window.partitionBy("row_key").orderBy("start", F.desc("end"), "form", "rule").rowsBetween(Window.unboundedPreceding, -1)
     reach = F.coalesce(*(F.when(F.col("form") == form, F.max(F.when(F.col("form") <= form, F.col("end"))).over(wider)) for form in range(len(CONFIDENCE))), F.lit(-1))
     return spans.withColumn("reach", reach).where("reach < end").select("row_key", "label", "form", "start", "end")

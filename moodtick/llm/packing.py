@@ -27,7 +27,7 @@ BLOCK_PIECES = 8192
 SEPARATOR = b" \x01 "
 #: Between a letter a-z and a comma or full stop.
 AFTER_LETTER = re.compile(rb"(?<=[a-z])(?=[.,])")
-#: Encoded words that a task remembers; it starts anew when they are more.
+#: Encoded words that a worker remembers; it starts anew when they are more.
 REMEMBERED = 400_000
 
 
@@ -79,12 +79,10 @@ def token_pieces(documents: DataFrame, tokenizer: str | None = None, capacity: i
     ``word_bpe_49k.json`` in the folder named by TOKENIZER_DIR.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    made: list[Encoder] = []
 
     def cut(texts: list[str | None]):
-        if not made:
-            made.append(Encoder(path))
-        for data in made[0].encode(texts):
+        encoder = tables.lasting(("word encoder", path), lambda: Encoder(path))
+        for data in encoder.encode(texts):
             data += bytes(4)
             yield ([{"piece": i, "start": i * capacity, "length": len(part) // 4, "ids": part}
                     for i, part in enumerate(data[a : a + 4 * capacity] for a in range(0, len(data), 4 * capacity))],)

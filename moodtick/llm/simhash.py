@@ -13,7 +13,6 @@ than the links, so groups of any size stay cheap to carry.
 
 from __future__ import annotations
 
-from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -71,8 +70,11 @@ def syndrome(values: np.ndarray) -> np.ndarray:
     return rest
 
 
-@cache
 def differences() -> tuple[np.ndarray, np.ndarray]:
+    return tables.lasting(("simhash differences", RADIUS), make_differences)
+
+
+def make_differences() -> tuple[np.ndarray, np.ndarray]:
     """Every 23-bit pattern of at most ``RADIUS`` + 1 bits, grouped by syndrome, with the groups' bounds.
 
     A value's anchors within that distance are the value with each pattern of its own syndrome flipped.

@@ -82,6 +82,13 @@ def test_a_license_named_inside_another_is_not_found_twice(spark):
     assert row.labels == "gpl,lgpl-3.0,mpl-2.0" and row.score == 1.0
 
 
+def test_equal_rows_get_the_labels_of_a_single_one(spark):
+    texts = ["Public Domain Dedication and License", "Dual: MIT License or Apache License 2.0, or the MIT License"]
+    single = {r.doc_id: r.labels for r in licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    copies = licenses.scan(spark.createDataFrame(list(enumerate(texts)) * 3, "doc_id long, text string")).collect()
+    assert len(copies) == 6 and all(r.labels == single[r.doc_id] for r in copies) and single[0] == "pddl-1.0"
+
+
 @pytest.mark.parametrize("text, label", [
     ("Available under CC BY-SA 4.0", "cc-by-sa-4.0"), ("Distributed under the BSD 3-Clause", "bsd-3-clause"), ("Released under CC0 1.0", "cc0-1.0"), ("Licensed under Creative Commons Zero", "cc0-1.0"), ("CeCILL, version 2", "cecill-2.1"),
     ("Historical Permission Notice and Disclaimer", "hpnd"), ("Provided under MIT No\nAttribution", "mit-0"), ("in the public-domain", "public-domain")])
