@@ -35,9 +35,9 @@ MARKS = b",.;:!?\n\x0b\x0c\r"
 PLAIN = bytes.maketrans(MARKS + bytes(range(65, 91)), b"," * len(MARKS) + bytes(range(97, 123)))
 NO_LANGUAGE = "und"
 
-#: A block of one language: its occurrences, and each group with its number of them. A group is a word, or two groups of the length before.
-WORDS = "block long, lang string, places array<int>, slots array<int>, words array<string>, counts array<long>"
-PHRASES = "block long, places array<int>, slots array<int>, lefts array<long>, rights array<long>, counts array<long>"
+#: A block of one language: its occurrences (the gaps between places are mostly 1 and take next to no room), and each group with its number of them. A group is a word, or two groups of the length before.
+WORDS = "block long, lang string, gaps array<int>, slots array<int>, words array<string>, counts array<long>"
+PHRASES = "block long, gaps array<int>, slots array<int>, lefts array<long>, rights array<long>, counts array<long>"
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
@@ -63,7 +63,7 @@ def occurrences(documents: DataFrame) -> DataFrame:
             texts = block.column(0).to_pylist()
             for lang in dict.fromkeys(langs):
                 places, slots, words = relation([text for text, own in zip(texts, langs) if own == lang])
-                row = {"block": number, "lang": lang, "places": places, "slots": slots, "words": words, "counts": np.bincount(slots, minlength=len(words))}
+                row = {"block": number, "lang": lang, "gaps": np.diff(places, prepend=0), "slots": slots, "words": words, "counts": np.bincount(slots, minlength=len(words))}
                 number += 1
                 yield from pa.Table.from_pylist([row], schema=schema).to_batches()
 
@@ -77,7 +77,8 @@ def extend(relation: DataFrame, frequent: DataFrame) -> DataFrame:
     def merge(block: pa.Table, known: pa.Table) -> pa.Table:
         if not block.num_rows or not known.num_rows:
             return schema.empty_table()
-        places, slots = (block.column(name).combine_chunks().flatten().to_numpy() for name in ("places", "slots"))
+        gaps, slots = (block.column(name).combine_chunks().flatten().to_numpy() for name in ("gaps", "slots"))
+        places = np.cumsum(gaps)
         ids = np.zeros(int(slots.max(initial=0)) + 1, np.int64)
         ids[known.column("slot").to_numpy()] = known.column("id").to_numpy()
         stays = ids[slots] > 0
@@ -85,16 +86,17 @@ def extend(relation: DataFrame, frequent: DataFrame) -> DataFrame:
         left = np.nonzero(places[1:] == places[:-1] + 1)[0]
         pairs, group, counts = np.unique(slots[left].astype(np.int64) * len(ids) + slots[left + 1], return_inverse=True, return_counts=True)
         first, second = np.divmod(pairs, len(ids))
-        row = {"block": block.column("block")[0].as_py(), "places": places[left], "slots": group, "lefts": ids[first], "rights": ids[second], "counts": counts}
+        row = {"block": block.column("block")[0].as_py(), "gaps": np.diff(places[left], prepend=0), "slots": group, "lefts": ids[first], "rights": ids[second], "counts": counts}
         return pa.Table.from_pylist([row], schema=schema)
 
-    return relation.select("block", "places", "slots").groupBy("block").cogroup(frequent.withColumnRenamed("block", "of_block").groupBy("of_block")).applyInArrow(merge, PHRASES)
+    return relation.select("block", "gaps", "slots").groupBy("block").cogroup(frequent.withColumnRenamed("block", "of_block").groupBy("of_block")).applyInArrow(merge, PHRASES)
 
 
 def frequent_phrases(documents: DataFrame, longest: int = 5, least: int = 100) -> tuple[DataFrame, DataFrame]:
     """All phrases (lang, phrase, length, n) of up to ``longest`` words that occur ``least`` times, and the words (lang, total) of each language."""
     session.ship_library()
-    relation = tables.written(occurrences(documents), "words")
+    spark = documents.sparkSession
+    relation, path = tables.written_to(occurrences(documents), "words")
     groups = relation.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("slot", "_g")).select("block", "lang", "slot", F.col("_g.words").alias("phrase"), F.col("_g.counts").alias("count"))
     words = groups.groupBy("lang", "phrase").agg(F.sum("count").alias("n"))
     totals = tables.written(relation.select("lang", F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b).alias("n")).groupBy("lang").agg(F.sum("n").alias("total")), "totals")
@@ -102,7 +104,9 @@ def frequent_phrases(documents: DataFrame, longest: int = 5, least: int = 100) -
     levels = [tables.written(words.where(F.col("n") >= least).select(number, "lang", "phrase", F.col("phrase").alias("last"), "n"), "phrases-1")]
     found = groups.join(levels[0], ["lang", "phrase"]).select("block", "slot", "id")
     for length in range(2, longest + 1):
-        relation = tables.written(extend(relation, found), f"occurrences-{length}")
+        longer, next_path = tables.written_to(extend(relation, found), f"occurrences-{length}")
+        tables.remove(spark, path)  # all that was read from it is written
+        relation, path = longer, next_path
         groups = (relation.select("block", F.posexplode(F.arrays_zip("lefts", "rights", "counts")).alias("slot", "_g"))
                   .select("block", "slot", F.col("_g.lefts").alias("left"), F.col("_g.rights").alias("right"), F.col("_g.counts").alias("count")))
         counted = groups.groupBy("left", "right").agg(F.sum("count").alias("n")).where(F.col("n") >= least)
@@ -111,6 +115,7 @@ def frequent_phrases(documents: DataFrame, longest: int = 5, least: int = 100) -
                  .join(shorter.select(F.col("id").alias("right"), "last"), "right"))
         levels.append(tables.written(named.select(number, "left", "right", "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "last", "n"), f"phrases-{length}"))
         found = groups.join(levels[-1], ["left", "right"]).select("block", "slot", "id")
+    tables.remove(spark, path)
     phrases = [level.select("lang", "phrase", F.lit(length).alias("length"), "n") for length, level in enumerate(levels, 1)]
     return reduce(DataFrame.unionByName, phrases), totals
 
