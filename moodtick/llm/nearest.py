@@ -2,8 +2,8 @@
 
 Vectors are dealt into shards of bounded size. A shard's graph has layers with ever fewer vectors;
 each layer is one flat array of neighbours, a row for each vector. Points are inserted in batches,
-and a batch searches the graph side by side. The graphs are written as a table, so any number of
-query blocks read them; the results of all shards are merged.
+and a batch searches the graph side by side. The graphs are written as a table. Queries come in
+blocks, every pair of a block and a shard is a task of its own, and the results of all shards are merged.
 """
 
 from __future__ import annotations
@@ -18,7 +18,11 @@ from moodtick import session
 from moodtick.llm import tables
 
 SHARD_ROWS = 8192
-QUERY_ROWS = 1024
+#: Queries that a shard's graph is sent along with; a task searches for ``SIDE_BY_SIDE`` of them at a time.
+QUERY_ROWS = 8192
+SIDE_BY_SIDE = 1024
+#: More pairs of blocks and shards than this share their tasks.
+MOST_TASKS = 20_000
 LINKS = 12
 BREADTH = 64
 
@@ -138,43 +142,47 @@ def usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.col("embedding").isNotNull() & F.coalesce(sound, F.lit(False)) & F.exists("embedding", lambda x: x != 0))
 
 
-def index(vectors: DataFrame, k: int) -> DataFrame:
+def index(vectors: DataFrame, k: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """The graphs: a row for each shard, with its vectors, its ids and its flat neighbour arrays.
 
     Equal vectors are one point of the graph, which holds their ``k`` + 1 smallest ids: no result
-    can need more of them.
+    can need more of them. A shard has about ``shard_rows`` points.
     """
     session.ship_library()
     by_id = Window.partitionBy("embedding").orderBy("vec_id")
     points = usable(vectors).select("vec_id", "embedding").withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= k + 1)
     points = tables.written(points.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "points")
-    shards = -(-points.count() // SHARD_ROWS)
+    shards = -(-points.count() // shard_rows)
     dealt = points.withColumns({"size": F.size("embedding"), "shard": F.pmod(F.xxhash64("embedding"), F.lit(max(1, shards)))})
 
     def graph_of(table: pa.Table) -> pa.Table:
         table = table.sort_by([("first", "ascending")])
         original = np.array(table.column("embedding").to_pylist(), np.float64)
         graph = build((original / np.linalg.norm(original, axis=1, keepdims=True)).astype(np.float32))
-        return pa.table({"size": table.column("size")[:1], "points": [table.num_rows], "top": [graph.top], "vectors": [original.tobytes()],
+        return pa.table({"size": table.column("size")[:1], "shard": table.column("shard")[:1], "points": [table.num_rows], "top": [graph.top], "vectors": [original.tobytes()],
                          "ids": [table.column("ids").to_pylist()], "layers": [[layer.astype(np.int32).tobytes() for layer in graph.layers]]})
 
     # A task for each graph: by size alone, small shards would be put together.
     built = dealt.withColumn("first", F.col("ids")[0]).repartition(max(1, shards), "size", "shard").groupBy("size", "shard").applyInArrow(
-        graph_of, "size int, points long, top long, vectors binary, ids array<array<long>>, layers array<binary>")
+        graph_of, "size int, shard long, points long, top long, vectors binary, ids array<array<long>>, layers array<binary>")
     return tables.written(built, "graphs")
 
 
-def search(graphs: DataFrame, queries: DataFrame, k: int = 5, breadth: int = 3 * BREADTH) -> DataFrame:
+def search(graphs: DataFrame, queries: DataFrame, k: int = 5, breadth: int = 3 * BREADTH, query_rows: int = QUERY_ROWS) -> DataFrame:
     """The ``k`` nearest vectors found for each query: query_id, rank from 1, vec_id and cosine score.
 
-    Every block of queries meets every shard. Scores are computed in double precision from the
+    Every block of about ``query_rows`` queries meets every shard. Scores are computed in double precision from the
     original vectors; ties go to the smaller vec_id, and a query is no candidate of its own.
     Queries and vectors of different lengths have no angle and do not meet.
     """
     session.ship_library()
     asked = usable(queries).select("vec_id", "embedding", F.size("embedding").alias("size"))
-    blocks = -(-asked.count() // QUERY_ROWS)
-    asked = asked.groupBy("size", F.pmod(F.xxhash64("vec_id"), F.lit(max(1, blocks))).alias("block")).agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
+    blocks = max(1, -(-asked.count() // query_rows))
+    shards = 1 + int(graphs.agg(F.max("shard")).first()[0] or 0)
+    asked = asked.groupBy("size", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")).agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
+    pair, tasks = ["size", "shard", "block"], min(blocks * shards, MOST_TASKS)
+    sent = asked.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long")))).repartition(tasks, *pair)
+    met = graphs.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))).repartition(tasks, *pair)
 
     def run(batches):
         for batch in batches:
@@ -184,7 +192,8 @@ def search(graphs: DataFrame, queries: DataFrame, k: int = 5, breadth: int = 3 *
                 graph = Graph(points.astype(np.float32), [np.frombuffer(x, np.int32).reshape(row["points"], -1) for x in row["layers"]], row["top"])
                 wanted = np.array([q["embedding"] for q in row["queries"]], np.float64)
                 wanted /= np.linalg.norm(wanted, axis=1, keepdims=True)
-                found, near = graph.nearest(wanted.astype(np.float32), breadth)
+                parts = [graph.nearest(wanted[i : i + SIDE_BY_SIDE].astype(np.float32), breadth) for i in range(0, len(wanted), SIDE_BY_SIDE)]
+                found, near = (np.concatenate(part) for part in zip(*parts))
                 results = []
                 for i, query in enumerate(row["queries"]):
                     hits = found[i][near[i] > -np.inf]
@@ -195,5 +204,5 @@ def search(graphs: DataFrame, queries: DataFrame, k: int = 5, breadth: int = 3 *
                                                  pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    found = asked.join(graphs, "size").mapInArrow(run, "query_id long, vec_id long, score double")
+    found = sent.join(met, pair).mapInArrow(run, "query_id long, vec_id long, score double")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
