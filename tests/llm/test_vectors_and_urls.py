@@ -1,15 +1,20 @@
+import math
+from itertools import product
+
 import numpy as np
+import pytest
 
 from moodtick.llm import nearest, url_filter
 
 
-def test_neighbours_are_nearly_all_found_and_ranked(spark):
+@pytest.mark.parametrize("shard_rows, query_rows", [(nearest.SHARD_ROWS, nearest.QUERY_ROWS), (300, 10)])
+def test_neighbours_are_nearly_all_found_and_ranked(spark, shard_rows, query_rows):
     draw = np.random.default_rng(1)
     centers = draw.normal(size=(20, 16))
     vectors = [*(centers[i % 20] + 0.5 * draw.normal(size=16) for i in range(1500)), *([np.ones(16)] * 30)]
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)] + [(9001, None), (9002, [0.0] * 16), (9003, [float("nan")] * 16), (9004, [None] + [1.0] * 15), (9050, [1.0, 2.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
-    found = nearest.search(nearest.index(table, 5), table.where("vec_id % 50 = 0"), 5).toPandas()
+    found = nearest.search(nearest.index(table, 5, shard_rows), table.where("vec_id % 50 = 0"), 5, query_rows=query_rows).toPandas()
     unit = np.array(vectors, np.float32).astype(np.float64)
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     hits = 0
@@ -32,7 +37,7 @@ def test_an_empty_table_has_no_neighbours(spark):
 def test_rules_and_words_decide_on_urls(spark):
     urls = ["http://A.Example.NET/en/x?y", "http://example.net/de/", "https://example.org/fr/#a", "https://cheappills.example.com/buy", "http://goodfood.example.com/eat",
             "http://goodfood.example.com/eat", None, "no scheme", "x://", "http://notnet/", "http://net"] + [f"http://goodfood{i}.example.com/eat" for i in range(9)]
-    table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    table = spark.createDataFrame([(i, url, None) for i, url in enumerate(urls)], "page_id long, url string, html string")
     counts = spark.createDataFrame([("cheap", 50), ("pills", 40), ("good", 60), ("food", 70), ("example", 10), ("com", 90)], "word string, n long")
     found = {r.page_id: r for r in url_filter.judge(table, counts).collect()}
     assert len(found) == len(urls)
@@ -46,3 +51,26 @@ def test_the_likeliest_split_wins():
     counts = {"now": 5, "here": 5, "nowhere": 50, "in": 100}
     assert url_filter.best_split("nowherein", counts, 160) == ["nowhere", "in"]
     assert url_filter.best_split("", counts, 160) == []
+
+
+def test_the_company_of_telling_words_decides(spark):
+    """Made-up hosts: "win" and "bonus" are on no list."""
+    told = "<p>Casino and poker!</p><b>Slots</b>"
+    rows = [*[("http://casinowin.example.com/a", None)] * 20, *[("http://bonusland.example.com/a", told)] * 20, *[(f"http://goodfood.example.com/{i}", "<p>casino") for i in range(300)],
+            ("http://bigwin.example.com/a", None), ("http://bonus.example.com/a", None), ("http://goodfood.example.com/ads", None), ("http://poker.example.com/a", None)]
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string")
+    counts = spark.createDataFrame([(word, 50) for word in ("casino", "win", "bonus", "land", "good", "food", "big", "poker", "example")], "word string, n long")
+    found = {r.page_id: r.verdict for r in url_filter.judge(pages, counts).collect()}
+    assert [found[i] for i in (0, 20, 40, 340, 341, 342, 343)] == ["block", "block", "allow", "block", "block", "allow", "block"]
+
+
+def test_no_split_is_likelier_than_the_one_chosen():
+    counts = {"a": 9, "ab": 5, "b": 3, "ba": 7, "aba": 2, "bab": 1}
+    total = sum(counts.values())
+    worth = lambda words: sum(math.log(counts[w] / total) if w in counts else math.log(10 / total) - 2.3 * len(w) for w in words)
+    for name in map("".join, product("abc", repeat=6)):
+        splits = []
+        for cuts in product((False, True), repeat=5):
+            ends = [i + 1 for i, cut in enumerate(cuts) if cut]
+            splits.append([name[a:b] for a, b in zip([0, *ends], [*ends, 6])])
+        assert worth(url_filter.best_split(name, counts, total)) == pytest.approx(max(map(worth, splits)))
