@@ -1,7 +1,8 @@
 """License scan by ordered signature rules, in DataFrame operations only.
 
 Each license has a rule for each way to state it, from the surest to the weakest: an SPDX tag, a
-grant ("licensed under ..."), an address, a mention of its name. A rule's regular expression runs
+grant ("licensed under ..."), an address, a mention of its name. Notices that grant a license without
+its name, and the addresses of license texts, have signatures of their own. A rule's regular expression runs
 only on texts that hold its keyword. Detections may overlap: one that lies inside another of the
 same or a surer form is dropped, so "Lesser General Public License" is not also read as the GPL.
 """
@@ -21,8 +22,10 @@ PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general pub
 #: Every base phrase needs a text with this.
 ANCHOR = r"[Ll][Ii][Cc][Ee][Nn][Ss][Ee]"
 #: Every rule needs a text with one of these, in the form of ``squeezed``: after the first come the names that can do without "license".
-STATED = ["licen", "public domain", "zero clause", "bsd", "cc0", "creative commons zero", "cc by", "cecill", "historical permission", "mit no attribution"]
+STATED = ["licen", "public domain", "zero clause", "bsd", "cc0", "creative commons zero", "cc by", "cecill", "historical permission", "mit no attribution",
+          "gpl", "hereby granted", "permission to use", "redistribution", "free software foundation", "neither the name", "creativecommons.org", "mozilla.org/mpl"]
 GRANT = r"(?:licen[sc]ed|released|distributed|published|available|provided|dedicated|offered)\s+(?:under|to|by)\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+)?"
+BETWEEN = r"[\s,*#/;]+"
 CONFIDENCE = [1.0, 0.9, 0.8, 0.6]
 
 #: SPDX identifier; a part that every wording of the name has, in the form of ``squeezed``; the name as a regular
@@ -30,6 +33,7 @@ CONFIDENCE = [1.0, 0.9, 0.8, 0.6]
 LICENSES = r"""
 0BSD|zero clause|(?:BSD zero clause|zero clause BSD)(?: licen[sc]e)?
 AFL-3.0|academic free|academic free licen[sc]e(?: v(?:ersion|\.)? ?3(?:\.0)?)?
+AGPL-3.0|agpl|(?:GNU )?AGPL(?: ?v(?:ersion|\.)?)?(?: ?3(?:\.0)?)?
 AGPL-3.0|affero|(?:GNU )?affero general public licen[sc]e(?: v(?:ersion|\.)? ?3(?:\.0)?)?
 Apache-1.1|apache|apache (?:software )?licen[sc]e v?(?:ersion )?1\.1
 Apache-2.0|apache|apache (?:software )?licen[sc]e (?:v(?:ersion|\.)? ?)?2(?:\.0)?
@@ -38,6 +42,7 @@ Artistic-1.0|artistic licen|artistic licen[sc]e (?:v(?:ersion)? ?)?1\.0
 Artistic-2.0|artistic licen|artistic licen[sc]e (?:v(?:ersion)? ?)?2(?:\.0)?
 Beerware|beer|beer ?ware licen[sc]e
 BlueOak-1.0.0|blue oak|blue oak model licen[sc]e
+BSD|bsd|BSD(?: style)? licen[sc]e
 BSD-2-Clause|bsd|(?:(?:simplified|freebsd) BSD|BSD 2 clause|(?:2|two) clause BSD)(?: licen[sc]e)?
 BSD-3-Clause|bsd|(?:(?:new|modified|revised) BSD|BSD 3 clause|(?:3|three) clause BSD)(?: licen[sc]e)?
 BSD-4-Clause|bsd|(?:(?:original|old) BSD|BSD 4 clause|(?:4|four) clause BSD)(?: licen[sc]e)?
@@ -68,6 +73,9 @@ EPL-1.0|eclipse public|eclipse public licen[sc]e (?:v(?:ersion)? ?)?1(?:\.0)?
 EPL-2.0|eclipse public|eclipse public licen[sc]e (?:v(?:ersion)? ?)?2(?:\.0)?
 EUPL-1.2|european union public|european union public licen[sc]e
 GFDL-1.3|free documentation|(?:GNU )?free documentation licen[sc]e
+GPL|gpl|(?:GNU )?GPL
+GPL-2.0|gpl|(?:GNU )?GPL(?: ?v(?:ersion|\.)?)? ?2(?:\.0)?
+GPL-3.0|gpl|(?:GNU )?GPL(?: ?v(?:ersion|\.)?)? ?3(?:\.0)?
 GPL-1.0|general public licen|(?:GNU )?general public licen[sc]e v(?:ersion)? ?1(?:\.0)?
 GPL-2.0|general public licen|(?:GNU )?general public licen[sc]e v(?:ersion)? ?2(?:\.0)?
 GPL-3.0|general public licen|(?:GNU )?general public licen[sc]e v(?:ersion)? ?3(?:\.0)?
@@ -76,6 +84,8 @@ ICU|icu licen|ICU licen[sc]e
 IJG|jpeg group|independent JPEG group licen[sc]e
 IPL-1.0|ibm public|IBM public licen[sc]e
 ISC|isc licen|ISC licen[sc]e
+LGPL-2.1|lgpl|(?:GNU )?LGPL(?: ?v(?:ersion|\.)?)? ?2\.1
+LGPL-3.0|lgpl|(?:GNU )?LGPL(?: ?v(?:ersion|\.)?)? ?3(?:\.0)?
 LGPL-2.0|library general|(?:GNU )?library general public licen[sc]e(?: v(?:ersion)? ?2(?:\.0)?)?
 LGPL-2.1|lesser general|(?:GNU )?lesser general public licen[sc]e v(?:ersion)? ?2\.1
 LGPL-3.0|lesser general|(?:GNU )?lesser general public licen[sc]e(?: v(?:ersion)? ?3(?:\.0)?)?
@@ -111,6 +121,45 @@ ZPL-2.1|zope public|zope public licen[sc]e
 Public-Domain|public domain|public domain
 """
 
+#: Form, label, keyword and wording of notices and addresses. A space stands for white space, commas and the marks that
+#: begin a line of comment in source code.
+SIGNATURES = r"""
+1|mit|hereby granted|permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files
+1|bsl-1.0|hereby granted|permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation
+1|ofl-1.1|hereby granted|permission is hereby granted free of charge to any person obtaining a copy of the font software
+1|isc|permission to use|permission to use copy modify and(?:/or)? distribute this software for any purpose with or without fee is hereby granted
+1|hpnd|permission to use|permission to use copy modify and distribute this software and its documentation for any purpose(?: and)? without fee is hereby granted
+1|bsd|redistribution|redistribution and use in source and binary forms with or without modification are permitted
+1|bsd-3-clause|neither the name|neither the names? of [^.;]{1,200}? may be used to endorse or promote products derived from this software
+1|apache-2.0|apache licen|licensed under the apache license version 2\.0 \(the "?license"?\);? you may not use this file except in compliance
+1|gpl-2.0|free software foundation|(?<!(?:lesser|library|affero)[\s,*#/]{1,9})general public license as published by the free software foundation[;:]?(?: either)? version 2(?![.\d])
+1|gpl-3.0|free software foundation|(?<!(?:lesser|library|affero)[\s,*#/]{1,9})general public license as published by the free software foundation[;:]?(?: either)? version 3(?![.\d])
+1|lgpl-2.1|free software foundation|lesser general public license as published by the free software foundation[;:]?(?: either)? version 2\.1
+1|lgpl-3.0|free software foundation|lesser general public license as published by the free software foundation[;:]?(?: either)? version 3
+1|agpl-3.0|free software foundation|affero general public license as published by the free software foundation[;:]?(?: either)? version 3
+1|unlicense|public domain|this is free and unencumbered software released into the public domain
+2|apache-2.0|apache.org/licenses|apache\.org/licenses/license-2\.0
+2|gpl-2.0|gnu.org/licenses|gnu\.org/licenses/(?:old-licenses/)?gpl-2\.0
+2|gpl-3.0|gnu.org/licenses|gnu\.org/licenses/gpl-3\.0
+2|lgpl-2.1|gnu.org/licenses|gnu\.org/licenses/(?:old-licenses/)?lgpl-2\.1
+2|lgpl-3.0|gnu.org/licenses|gnu\.org/licenses/lgpl-3\.0
+2|agpl-3.0|gnu.org/licenses|gnu\.org/licenses/agpl-3\.0
+2|mpl-2.0|mozilla.org/mpl|mozilla\.org/mpl/2\.0
+2|cc0-1.0|creativecommons.org|creativecommons\.org/publicdomain/zero/1\.0
+2|cc-by-4.0|creativecommons.org|creativecommons\.org/licenses/by/4\.0
+2|cc-by-sa-3.0|creativecommons.org|creativecommons\.org/licenses/by-sa/3\.0
+2|cc-by-sa-4.0|creativecommons.org|creativecommons\.org/licenses/by-sa/4\.0
+2|cc-by-nc-4.0|creativecommons.org|creativecommons\.org/licenses/by-nc/4\.0
+2|cc-by-nc-sa-4.0|creativecommons.org|creativecommons\.org/licenses/by-nc-sa/4\.0
+2|cc-by-nc-nd-4.0|creativecommons.org|creativecommons\.org/licenses/by-nc-nd/4\.0
+3|cc-by|cc by|cc-by(?![\w])
+3|cc-by-sa|cc by sa|cc[\s-]by-sa(?![\w])
+3|cc-by-nc|cc by nc|cc[\s-]by-nc(?![\w])
+3|cc-by-nd|cc by nd|cc[\s-]by-nd(?![\w])
+3|cc-by-nc-sa|cc by nc sa|cc[\s-]by-nc-sa(?![\w])
+3|cc-by-nc-nd|cc by nc nd|cc[\s-]by-nc-nd(?![\w])
+"""
+
 
 def signature_rules() -> list[tuple[str, int, str, str]]:
     """(label, form, keyword, regular expression) of every rule, the surest form of each license first."""
@@ -126,6 +175,9 @@ def signature_rules() -> list[tuple[str, int, str, str]]:
             (label, 2, key, rf"(?i)(?:opensource|spdx|choosealicense)\.(?:org|com)/licenses/{code}(?![\w.\-]*\w)"),
             (label, 3, part, rf"(?i)(?<![\w]){name}(?![\w])"),
         ]
+    for line in SIGNATURES.strip().splitlines():
+        form, label, keyword, wording = line.split("|", 3)
+        found.append((label, int(form), keyword, rf"(?i)(?<![\w]){wording.replace(' ', BETWEEN)}"))
     return list(dict.fromkeys(found))
 
 
