@@ -72,11 +72,14 @@ UPPER = bytes(range(65, 91))
 def with_statistics(documents: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """``documents`` (lang, source, text) with base counts, ``base_failed``, the group and its statistics.
 
-    Null languages and sources form groups of their own.
+    Null languages and sources form groups of their own. All columns are kept by default; one that has
+    the name of a column made here or by ``judge`` is replaced.
     """
+    made = [*COUNTS, *GROUP, *STATISTICS, "base_failed", "center", "inverse", "distance", "kept"]
+    keep = tables.others(documents, *made) if keep is None else keep
     counted = tables.with_computed(
         documents.withColumns({"group_lang": F.to_json(F.struct("lang")), "group_source": F.to_json(F.struct("source"))}),
-        lambda texts: map(base_counts, texts), ["text"], ", ".join(f"{name} long" for name in COUNTS), keep=[*(keep or documents.columns), *GROUP])
+        lambda texts: map(base_counts, texts), ["text"], ", ".join(f"{name} long" for name in COUNTS), keep=[*keep, *GROUP])
     words = F.greatest(F.col("n_words"), F.lit(1))
     log_share = lambda name, whole: F.log1p(100.0 * F.col(name) / whole)
     return counted.withColumns({

@@ -186,9 +186,12 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, keep: list[str
 
     Documents whose fingerprints differ in at most ``MAX_BITS`` bits are linked; ``component_id`` is
     the smallest doc_id reachable over links, the document itself included (null when none of them
-    has an id). Texts without words share fingerprint zero and are linked like any others.
+    has an id). Texts without words share fingerprint zero and are linked like any others. All columns
+    are kept by default; one that has the name of a new column is replaced.
     """
-    keep = documents.columns if keep is None else keep
+    if keep is None:
+        carried = F.struct(*(F.col(f"`{name}`") for name in tables.others(documents, "fingerprint", "component_id"))).alias("document")
+        return grouped(documents.select(carried, "doc_id", "text"), shingle_words, ["document", "doc_id"]).select("document.*", "fingerprint", "component_id")
     return grouped(documents, shingle_words, keep).select(*keep, "fingerprint", "component_id")
 
 

@@ -49,16 +49,23 @@ def values_of(column: pa.Array) -> list:
     return column.to_pylist()
 
 
+def others(df: DataFrame, *made: str) -> list[str]:
+    """The columns of ``df`` but those named like one that an operator makes (in any case of letters)."""
+    taken = {name.lower() for name in made}
+    return [name for name in df.columns if name.lower() not in taken]
+
+
 def with_computed(df: DataFrame, rows: Callable[..., Iterable[tuple]], inputs: list[str], outputs: str, keep: list[str] | None = None) -> DataFrame:
     """``df`` with columns that a Python function computes from slices of its rows.
 
     ``rows`` gets one list for each of ``inputs`` and returns a tuple for each row, with the
     columns that ``outputs`` declares ("a long, b string"). ``keep`` names the columns to carry
-    along (all by default); they stay in Arrow and never become Python objects.
+    along; they stay in Arrow and never become Python objects. By default these are all columns but
+    those that the computed ones replace, because they have their names.
     """
     session.ship_library()
-    keep = df.columns if keep is None else keep
     added = T.StructType.fromDDL(outputs)
+    keep = others(df, *added.names) if keep is None else keep
     schema = T.StructType([df.schema[name] for name in keep] + added.fields)
     arrow, types = to_arrow_schema(schema), list(to_arrow_schema(added).types)
     n = len(keep)

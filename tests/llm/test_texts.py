@@ -97,6 +97,19 @@ def test_names_are_found_without_the_word_license(spark, text, label):
     assert row.labels == label and row.score > 0
 
 
+# Openings of public license notices, partly as comments in source code.
+@pytest.mark.parametrize("text, labels", [
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software and associated documentation files (the \"Software\"), to deal", "mit"),
+    ("Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that", "bsd"),
+    ("Licensed under the Apache License, Version 2.0 (the \"License\");\n// you may not use this file except in compliance with the License.", "apache,apache-2.0"),
+    ("under the terms of the GNU General Public License as published by\nthe Free Software Foundation; either version 2 of the License, or", "gpl,gpl-2.0"),
+    ("the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of", "gpl,lgpl-3.0"),
+    ("This is GPLv3 code", "gpl-3.0"), ("under the BSD license", "bsd"), ("Photo: CC-BY-SA", "cc-by-sa"), ("Send a cc by mail", ""),
+    ("see https://creativecommons.org/publicdomain/zero/1.0/", "cc0-1.0"), ("the LGPL v2.1 and the AGPL", "agpl-3.0,lgpl-2.1")])
+def test_notices_and_short_names(spark, text, labels):
+    assert licenses.scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().labels == labels
+
+
 def wordings(name):
     """Every choice of the groups in a regular expression."""
     group = re.search(r"\(\?:([^()]*)\)(\??)", name)
@@ -226,7 +239,7 @@ def test_seats_stay_between_one_table_and_one_for_each_customer():
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("plain &amp; simple", "plain & simple"),
     ("<p>One<p>Two <b>bold</b><br>next", "One\n\nTwo bold\nnext"),
-    ("<ul><li>a<li>b<ol><li>c</ol></ul>", "- a\n- b\n  1. c"),
+    ("<ul><li>a<li>b<ol><li>c</ol></ul>", "- a\n- b\n  1. c"), ("<ol class=x start='7'><li>a<li>b</ol>", "7. a\n8. b"),
     ("<table><tr><th>Name<th>N<tr><td>Barbara<td>22</table>", "Name     N\nBarbara  22"),
     ("<head><title>t</title></head><div hidden>no</div><p style='display: none'>no</p><script>'</p>'</script>yes", "yes"),
     ("<tr><td>a<td>b</tr>c", "a  b\nc"), ("<table><tr><td>a</table><tbody><tr><td>b<td>c<tr><td>d</tbody>", "a\n\nb  c\nd"),
@@ -238,6 +251,25 @@ def test_visible_text(html, text):
     assert html_text.render(html) == text
 
 
+@pytest.mark.parametrize("html", [
+    "<table>" + "<tr><td>a<td>b" * 2000 + "<tr><td>" + "wide " * 4000 + "<td>c</table>",
+    "<table><tr>" + "<td>cell" * 2000 + "<td>" + "line<br>" * 3000 + "</table>",
+    "<blockquote>x" * 3000, "<ul><li>x" * 3000, "<table><tr><td>a<td>b<tr><td>" * 300 + "x"])
+def test_a_text_is_never_much_longer_than_its_page(html):
+    text = html_text.render(html)
+    assert len(text) <= 4 * len(html)
+    assert sorted(re.findall("[a-wyz]+", text)) == sorted(re.findall("[a-wyz]+", re.sub("<[^>]*>", " ", html))) and text.count("x") == re.sub("<[^>]*>", "", html).count("x")
+
+
+def test_computed_columns_replace_those_of_the_same_name(spark):
+    rows = spark.createDataFrame([(1, "a b c", "<p>x", "old", "old", 7, "en", "web", "old", "old")],
+                                 "doc_id long, text string, html string, ids string, Offsets string, fingerprint long, lang string, source string, n_words string, kept string")
+    assert html_text.extract(rows).first().text == "x"
+    assert byte_bpe.decode(byte_bpe.encode(rows)).first().decoded == b"a b c"
+    assert simhash.near_duplicates(rows).first().component_id == 1
+    assert quality_rules.judge(quality_rules.with_statistics(rows), None).select("n_words", "kept").first() == (3, False)
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "<p>x"), (2, None), (2, None)], "page_id long, html string")
     assert sorted(map(tuple, html_text.extract(pages, keep=["page_id"]).collect())) == [(1, "x"), (2, ""), (2, "")]
