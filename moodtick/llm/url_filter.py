@@ -106,9 +106,10 @@ def bucket(word: Column) -> Column:
 
 def told_by_text(html: Column, telling: list[str]) -> Column:
     """Whether the text between a page's tags has ``TOLD_BY_TEXT`` different telling words; false for null."""
-    text = F.regexp_replace(F.lower(html), r"(?s)<(script|style)\b.*?</\1|<[^>]*>", " ")
-    found = F.regexp_extract_all(text, F.lit(rf"(?<!\p{{L}})(?:{'|'.join(telling)})(?!\p{{L}})"), F.lit(0))
-    return F.coalesce(F.size(F.array_distinct(found)) >= TOLD_BY_TEXT, F.lit(False))
+    page = F.lower(html)
+    enough = lambda text: F.size(F.array_distinct(F.regexp_extract_all(text, F.lit(rf"\b(?:{'|'.join(telling)})\b"), F.lit(0)))) >= TOLD_BY_TEXT
+    # Few pages have the words at all, so few have their tags removed.
+    return F.when(enough(page), enough(F.regexp_replace(page, r"(?s)<(script|style)\b.*?</\1|<[^>]*>", " "))).otherwise(False)
 
 
 def judge(pages: DataFrame, counts: DataFrame, rules: list[tuple[str, str]] = RULES, telling: list[str] = TELLING) -> DataFrame:
