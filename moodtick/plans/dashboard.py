@@ -98,8 +98,8 @@ DEFAULT_COIN = "bitcoin"
 
 
 def filter_coin_range(spark: SparkSession, folder: str, coin: str = DEFAULT_COIN, start=None, end=None) -> DataFrame:
-    """Snapshots of one coin inside a UTC range (both ends included, swapped if reversed)."""
-    return dash.filter_coin_range(typed(spark, folder), coin, start, end)
+    """Snapshots of one coin inside a UTC range (both ends included, swapped if reversed), oldest first."""
+    return dash.order_series(dash.filter_coin_range(typed(spark, folder), coin, start, end), "ts", "current_ts")
 
 
 FILTER_COIN_RANGE_SQL = f"SELECT * FROM {TYPED_SNAPSHOTS} WHERE coin_key = '{DEFAULT_COIN}'"

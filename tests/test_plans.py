@@ -19,6 +19,11 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     assert "landed_at" not in text.split("ReadSchema")[1].split("\n")[0]
 
 
+def test_a_coins_snapshots_come_in_time_order(spark, data_dir):
+    times = [(row.ts, row.current_ts) for row in dashboard.filter_coin_range(spark, f"{data_dir}/sf0.01").collect()]
+    assert len(times) > 1 and times == sorted(times)
+
+
 def test_top_k_limits_before_shuffle(spark, data_dir):
     df = dashboard.top_sentiment(spark, f"{data_dir}/sf0.01")
     df.collect()
