@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from moodtick import schemas
 from moodtick.plans import operations
+from moodtick.streaming import jobs
 from moodtick.streaming.final_hours import end_of_input, final_hours
 from moodtick.streaming.io import landed_stream
 from moodtick.streaming.retries import message_outcomes, planned_hours, retry_notices
@@ -83,3 +84,15 @@ def test_notices_wait_for_their_hour_and_repaired_ones_return_once(spark, tmp_pa
     assert operations.submit_once(planned_hours(outcomes), f"{tmp_path}/ledger").count() == 3
     assert operations.submit_once(planned_hours(outcomes), f"{tmp_path}/ledger").count() == 0
     assert spark.read.parquet(f"{tmp_path}/out/settled").where("message_id = 'broken'").count() == 2
+
+
+def test_noticed_files_are_taken_once(spark, tmp_path):
+    posts = landed_post(spark, 1, "rally").union(landed_post(spark, 2, "crash")).union(landed_post(spark, 3, "never announced"))
+    for i, keys in enumerate([["1"], ["1", "2", "gone"], ["2"]]):
+        notices = [(f"{i}-{key}", after(i), notice(10, key)) for key in keys]
+        land(spark.createDataFrame(notices, schemas.BUCKET_NOTICES), tmp_path / "landing", i, i)
+    stream = landed_stream(spark, f"{tmp_path}/landing/*", schemas.BUCKET_NOTICES, 1)
+    jobs.noticed_posts(stream, lambda keys: posts.join(keys, "file_key", "left_semi"), f"{tmp_path}/posts", f"{tmp_path}/quarantine",
+                       f"{tmp_path}/checkpoint").awaitTermination()
+    taken = spark.read.parquet(f"{tmp_path}/posts").select("text", "batch_id").collect()
+    assert sorted(map(tuple, taken)) == [("crash", 1), ("rally", 0)]
