@@ -30,6 +30,8 @@ from moodtick.llm import tables
 from moodtick.llm.words import to_bytes
 
 BLOCK_BYTES = 16 << 20
+#: Blocks that a file holds at most: Spark writes and reads so few long rows of a file as one batch in memory.
+FILE_BLOCKS = 4
 #: Marks that end a piece of text, all written as the first of them, and A-Z in lower case.
 MARKS = b",.;:!?\n\x0b\x0c\r"
 PLAIN = bytes.maketrans(MARKS + bytes(range(65, 91)), b"," * len(MARKS) + bytes(range(97, 123)))
@@ -92,23 +94,31 @@ def extend(relation: DataFrame, frequent: DataFrame) -> DataFrame:
     return relation.select("block", "gaps", "slots").groupBy("block").cogroup(frequent.withColumnRenamed("block", "of_block").groupBy("of_block")).applyInArrow(merge, PHRASES)
 
 
+def groups_of(relation: DataFrame, *keep: str, **parts: str) -> DataFrame:
+    """A row (block, slot, count) for every group of every block, with what it is made of: columns of ``parts``, by their new names.
+
+    Each is taken from its array in place. Zipped arrays would become an object for every group of a block at once.
+    """
+    numbered = relation.select("block", *keep, *parts, F.posexplode("counts").alias("slot", "count"))
+    return numbered.select("block", *keep, "slot", *(F.get(name, F.col("slot")).alias(new) for name, new in parts.items()), "count")
+
+
 def frequent_phrases(documents: DataFrame, longest: int = 5, least: int = 100) -> tuple[DataFrame, DataFrame]:
     """All phrases (lang, phrase, length, n) of up to ``longest`` words that occur ``least`` times, and the words (lang, total) of each language."""
     session.ship_library()
     spark = documents.sparkSession
-    relation, path = tables.written_to(occurrences(documents), "words")
-    groups = relation.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("slot", "_g")).select("block", "lang", "slot", F.col("_g.words").alias("phrase"), F.col("_g.counts").alias("count"))
+    relation, path = tables.written_to(occurrences(documents), "words", FILE_BLOCKS)
+    groups = groups_of(relation, "lang", words="phrase")
     words = groups.groupBy("lang", "phrase").agg(F.sum("count").alias("n"))
     totals = tables.written(relation.select("lang", F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b).alias("n")).groupBy("lang").agg(F.sum("n").alias("total")), "totals")
     number = (F.monotonically_increasing_id() + 1).alias("id")
     levels = [tables.written(words.where(F.col("n") >= least).select(number, "lang", "phrase", F.col("phrase").alias("last"), "n"), "phrases-1")]
     found = groups.join(levels[0], ["lang", "phrase"]).select("block", "slot", "id")
     for length in range(2, longest + 1):
-        longer, next_path = tables.written_to(extend(relation, found), f"occurrences-{length}")
+        longer, next_path = tables.written_to(extend(relation, found), f"occurrences-{length}", FILE_BLOCKS)
         tables.remove(spark, path)  # all that was read from it is written
         relation, path = longer, next_path
-        groups = (relation.select("block", F.posexplode(F.arrays_zip("lefts", "rights", "counts")).alias("slot", "_g"))
-                  .select("block", "slot", F.col("_g.lefts").alias("left"), F.col("_g.rights").alias("right"), F.col("_g.counts").alias("count")))
+        groups = groups_of(relation, lefts="left", rights="right")
         counted = groups.groupBy("left", "right").agg(F.sum("count").alias("n")).where(F.col("n") >= least)
         shorter = levels[-1]
         named = (counted.join(shorter.select(F.col("id").alias("left"), "lang", "phrase"), "left")

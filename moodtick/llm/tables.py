@@ -29,10 +29,10 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return written_to(df, name)[0]
 
 
-def written_to(df: DataFrame, name: str) -> tuple[DataFrame, str]:
-    """As ``written``, with the new folder's path for ``remove``."""
+def written_to(df: DataFrame, name: str, file_rows: int = 0) -> tuple[DataFrame, str]:
+    """As ``written``, with the new folder's path for ``remove``; files of at most ``file_rows`` rows, if given."""
     path = session.new_work_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").option("maxRecordsPerFile", file_rows).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path), path
 
 

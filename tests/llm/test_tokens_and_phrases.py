@@ -116,6 +116,12 @@ def test_counts_reach_across_blocks(spark, monkeypatch):
     assert token_alignment.align(rows.limit(0)).count() == 0
 
 
+def test_files_hold_few_long_rows(spark):
+    rows, _ = tables.written_to(spark.range(10).coalesce(1), "rows", 4)
+    files = rows.groupBy(F.input_file_name()).count().collect()
+    assert sorted(row["count"] for row in files) == [2, 4, 4]
+
+
 def plain_collocations(rows, longest, least, top):
     words, places = Counter(), Counter()
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
