@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
@@ -20,13 +22,16 @@ from pyspark.sql import functions as F
 
 from moodtick import session
 from moodtick.llm import tables
+from moodtick.llm.token_words import byte_letters
 from moodtick.llm.words import to_bytes
 
 CAPACITY = 2048
 BLOCK_PIECES = 8192
 SEPARATOR = b" \x01 "
-#: Between a letter a-z and a comma or full stop.
-AFTER_LETTER = re.compile(rb"(?<=[a-z])(?=[.,])")
+#: A comma or full stop after a letter a-z. The mark comes first, so that a search skips to the next one.
+AFTER_LETTER = re.compile(rb"[.,](?<=[a-z].)")
+#: Words of letters that the tokenizer neither changes nor cuts before it merges their bytes.
+PLAIN = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+")
 #: Encoded words that a worker remembers; it starts anew when they are more.
 REMEMBERED = 400_000
 
@@ -36,7 +41,8 @@ class Encoder:
 
     The tokenizer ignores case, drops white space and never joins tokens across it, nor across a
     letter and a comma or full stop. So words are lower-cased, parted from these marks, encoded once
-    and remembered. New words are encoded together, between separators with an id of their own.
+    and remembered. New words of plain letters are merged right away, others are encoded together,
+    between separators with an id of their own.
     """
 
     def __init__(self, path: str):
@@ -44,6 +50,7 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.merge, self.letters = self.tokenizer.model.tokenize, byte_letters()
         self.known: dict[bytes, bytes] = {}
         (self.separator,) = self.ids(SEPARATOR)
 
@@ -51,21 +58,28 @@ class Encoder:
         text = data.decode("utf-8", "replace")
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def learn(self, words: list[bytes]) -> None:
-        plain = [w for w in words if b"\x01" not in w]
-        for start in range(0, len(plain), 2000):
-            part = plain[start : start + 2000]
+    def learn(self, words: Iterable[bytes]) -> None:
+        mixed = []
+        for word in words:
+            if word.isalpha() or PLAIN.fullmatch(word.decode("utf-8", "replace")):
+                written = word.decode("latin-1").translate(self.letters)
+                self.known[word] = array("I", [token.id for token in self.merge(written)]).tobytes()
+            else:
+                mixed.append(word)
+        joined = [w for w in mixed if b"\x01" not in w]
+        for start in range(0, len(joined), 2000):
+            part = joined[start : start + 2000]
             ids = self.ids(SEPARATOR.join(part))
             cuts = np.concatenate([[-1], np.nonzero(ids == self.separator)[0], [len(ids)]])
             data = ids.tobytes()
             self.known.update((w, data[4 * (a + 1) : 4 * b]) for w, a, b in zip(part, cuts.tolist(), cuts[1:].tolist()))
-        self.known.update((w, self.ids(w).tobytes()) for w in words if b"\x01" in w)
+        self.known.update((w, self.ids(w).tobytes()) for w in mixed if b"\x01" in w)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [AFTER_LETTER.sub(b" ", to_bytes(text).lower()).split() for text in texts]
+        split = [AFTER_LETTER.sub(rb" \g<0>", to_bytes(text).lower()).split() for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        self.learn([w for w in set().union(*split) if w not in self.known])
+        self.learn(set().union(*split).difference(self.known))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 

@@ -14,7 +14,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from moodtick.llm import phrase_mining, tables, token_alignment, token_files
+from moodtick.llm import packing, phrase_mining, tables, token_alignment, token_files
 
 TEXTS = ["the cat sat on the mat, and the dog. " * 9, "the cat sat on the mat, and the dog. " * 9, "It's 12½ o'clock,\n\n  don't 漢字 'rest  ", "x" * 900, " a  b\tc ", "a", "", None, "   ",
          "É́ \x01 <|endoftext|> <s> é", "▁ is no space", "one\ntwo\nThree.\nFour", "word, " * 3000]
@@ -122,6 +122,21 @@ def test_files_hold_few_long_rows(spark):
     assert sorted(row["count"] for row in files) == [2, 4, 4]
 
 
+def test_plain_words_are_merged_without_the_rest_of_the_tokenizer(monkeypatch):
+    tokenizer = Tokenizer.from_file(f"{FOLDER}/word_bpe_49k.json")
+    tokenizer.encode_special_tokens = True
+    encoder, seen = packing.Encoder(f"{FOLDER}/word_bpe_49k.json"), []
+    whole = encoder.ids
+    monkeypatch.setattr(encoder, "ids", lambda data: seen.append(data) or whole(data))
+    texts = ["The strangest Straße, déjà vu. naïve ÿ", "thinglying aireoiai.", "a, b. c"]
+    more = ["É́ don't 3.5, e\u0301 ﬁ ²x ÷ é, é. !., a..b a.b,c ...c", "İstanbul ǅ \x01 a\x01b <|endoftext|> 漢字", *TEXTS]
+    for some, mixed in ((texts, False), (more, True)):
+        seen.clear()
+        found = [np.frombuffer(data, "<u4").tolist() for data in encoder.encode(some)]
+        assert found == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in some]
+        assert any(data.translate(None, b"\x01., ") for data in seen) == mixed
+
+
 def plain_collocations(rows, longest, least, top):
     words, places = Counter(), Counter()
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
