@@ -95,15 +95,16 @@ class Aligner:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = [word for word in words if word not in self.known]
-        self.words.learn(new)
         for start in range(0, len(new), 4096):
             some = new[start : start + 4096]
+            self.words.learn(some)
             found = [(word, memoryview(self.words.known[word]).cast("I").tolist(), second) for word, second in zip(some, self.pieces_of(some))]
             if not self.spelled(chain.from_iterable(x for _, x, _ in found), chain.from_iterable(x for *_, x in found), some):
                 self.known.update(dict.fromkeys(some))
                 found = [(word, x, y) for word, x, y in found if self.spelled(x, y, [word])]
             if found:
                 self.align(*map(list, zip(*found)))
+            self.words.forget()  # the words are known here now
 
     def documents(self, texts: list[str | None]) -> Iterator[tuple[str, np.ndarray, int, int, int]]:
         """For each text its groups, linked pairs and numbers of first tokens, second tokens and groups.
@@ -135,8 +136,11 @@ def aligned(documents: DataFrame, keep: list[str], byte_level: str, pieces: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = tables.lasting(("aligner", byte_level, pieces), lambda: Aligner(byte_level, pieces))
         for number, block in enumerate(tables.blocks(batches, 0, BLOCK_BYTES)):
-            rows = list(aligner.documents(block.column(0).to_pylist()))
-            groups, links, *sizes = zip(*rows)
+            rows = []
+            for start in range(0, block.num_rows, tables.SLICE_ROWS):
+                for text, *found in aligner.documents(block.column(0).slice(start, tables.SLICE_ROWS).to_pylist()):
+                    rows.append((text if texts else None, sha256(text.encode()).hexdigest() if text else "", *found))
+            groups, digests, links, *sizes = zip(*rows)
             n_links = np.array([len(x) for x in links])
             pairs, slot = np.unique(np.concatenate(links), return_inverse=True)
             # Each pair of a document once, with the number of its links there.
@@ -147,7 +151,7 @@ def aligned(documents: DataFrame, keep: list[str], byte_level: str, pieces: str,
             once = [pa.array([values.tolist(), *[None] * (len(rows) - 1)], kind) for values, kind in
                     ((pairs, pa.list_(pa.int64())), (np.bincount(slot, minlength=len(pairs)), pa.list_(pa.int32())))]
             columns = [block.column(1), pa.array([TaskContext.get().partitionId() << 32 | number] * len(rows)), *map(pa.array, sizes), pa.array(n_links),
-                       pa.array(groups if texts else [None] * len(rows), pa.string()), pa.array([sha256(text.encode()).hexdigest() if text else "" for text in groups]), *lists, *once]
+                       pa.array(groups, pa.string()), pa.array(digests), *lists, *once]
             yield from pa.table(columns, names=arrow.names).cast(arrow).combine_chunks().to_batches()
 
     return source.mapInArrow(run, schema)

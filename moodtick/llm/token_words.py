@@ -76,6 +76,12 @@ class WordTokens:
                 else:
                     known[word] = b"".join(map(part, INNER_CUT.split(f" {word}")))
 
+    def forget(self) -> None:
+        """Forgets the words, for callers that keep their own; parts stay until they are more than the words remembered."""
+        self.known.clear()
+        if len(self.parts) > REMEMBERED:
+            self.parts.clear()
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of every text; none for a null or empty one."""
         split = [words_of(text or "") for text in texts]

@@ -108,6 +108,14 @@ def test_groups_links_and_counts_equal_brute_force(documents, byte_level):
     assert sum(row.n_a == 0 for row in found) == 3
 
 
+def test_aligned_words_are_held_once():
+    aligner = token_alignment.Aligner(f"{FOLDER}/byte_bpe_50k.json", f"{FOLDER}/piece_bpe_32k.model")
+    first = [(text, links.tolist(), *sizes) for text, links, *sizes in aligner.documents(TEXTS)]
+    assert len(aligner.known) > 20 and not aligner.words.known
+    aligner.known.clear()
+    assert [(text, links.tolist(), *sizes) for text, links, *sizes in aligner.documents(TEXTS)] == first
+
+
 def test_counts_reach_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(token_alignment, "BLOCK_BYTES", 10)
     rows = spark.createDataFrame([(i, "some words") for i in range(20)], "doc_id long, text string").coalesce(1)
