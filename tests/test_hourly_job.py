@@ -160,3 +160,14 @@ def test_only_decimal_text_is_a_number(spark):
     texts = ["12.5", " -1e3 ", ".5", "7.", "12.5d", "3f", "0x1p3", "NaN", "", "abc", None]
     table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     assert [r[0] for r in table.orderBy("i").select(to_double("t")).collect()] == [12.5, -1000.0, 0.5, 7.0] + [None] * 7
+
+
+def test_hours_are_looked_up_at_once(spark, tmp_path, monkeypatch):
+    land(str(tmp_path), [post(hour, f"post {hour}") for hour in HOURS])
+    patterns, glob_dirs = [], jobs.fs.glob_dirs
+    monkeypatch.setattr(jobs.fs, "glob_dirs", lambda spark, pattern: patterns.append(pattern) or glob_dirs(spark, pattern))
+    read_hours = jobs.hour_folder_reader(spark, str(tmp_path), "reddit/*", schemas.POST_FILES, partial(landed.read_raw_posts, spark))
+    found = read_hours(["2025/09/01/09", "2025/09/01/11", "2025/09/01/12"])  # nothing landed at 12
+    assert sorted(row.text for row in found.select("text").collect()) == ["post 09", "post 11"]
+    assert len(patterns) == 1
+    assert read_hours([]).isEmpty() and read_hours(["2025/09/01/12"]).isEmpty()
