@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 from glob import glob
 from hashlib import sha256
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from moodtick.llm import packing, phrase_mining, tables, token_alignment, token_files
+from moodtick.llm import packing, phrase_mining, tables, token_alignment, token_files, token_words
 
 TEXTS = ["the cat sat on the mat, and the dog. " * 9, "the cat sat on the mat, and the dog. " * 9, "It's 12½ o'clock,\n\n  don't 漢字 'rest  ", "x" * 900, " a  b\tc ", "a", "", None, "   ",
          "É́ \x01 <|endoftext|> <s> é", "▁ is no space", "one\ntwo\nThree.\nFour", "word, " * 3000]
@@ -145,6 +146,25 @@ def test_plain_words_are_merged_without_the_rest_of_the_tokenizer(monkeypatch):
         assert any(data.translate(None, b"\x01., ") for data in seen) == mixed
 
 
+def test_plain_words_are_merged_many_at_a_time(byte_level, monkeypatch):
+    coder, calls = token_words.WordTokens(f"{FOLDER}/byte_bpe_50k.json"), []
+    merger = coder.merger
+    monkeypatch.setattr(coder, "merger", SimpleNamespace(encode_batch_fast=lambda texts, **options: calls.append(texts) or merger.encode_batch_fast(texts, **options)))
+    made_up = " ".join(a + b + c + end for a in "aéßñ" for b in "bcdfg" for c in "eioÿ漢" for end in ("", ",", "."))
+    texts = [made_up, "Straße, ÿ ÿÿ. x\0y \0 ..., a.b,c", *TEXTS]
+    numbers = lambda: [np.frombuffer(data, "<u4").tolist() for data in coder.encode(texts)]
+    expected = [byte_level(text or "") for text in texts]
+    assert numbers() == expected and 0 < len(calls) < 5
+    monkeypatch.setattr(token_words, "REMEMBERED", 10)
+    coder.known["unused"] = b""
+    calls.clear()
+    assert numbers() == expected and "unused" not in coder.known and len(calls) < 3  # words in use are still known
+    coder.known.clear()
+    coder.parts.clear()
+    coder.gap = None  # as for a vocabulary without the letter that keeps words apart
+    assert numbers() == expected
+
+
 def plain_collocations(rows, longest, least, top):
     words, places = Counter(), Counter()
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
